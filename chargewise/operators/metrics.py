@@ -75,23 +75,26 @@ def failures_by_hour_province(orders: DataFrame) -> DataFrame:
 def metrics_rollup(orders: DataFrame) -> DataFrame:
     """All seven metrics in one result at the three grains.
 
-    The total row is always present, also for empty input: it comes from a
-    global aggregate over the rollup's own total, which reuses the rollup's
-    exchange rather than scanning again.
+    One ``rollup`` pass over the orders. The total row must exist even for
+    empty input, so a zero seed is added to the (small) rollup output and
+    the groups are summed once more; the input is never scanned twice.
     """
     rolled = (orders.rollup("hour", "province_code")
               .agg(F.grouping_id().cast("int").alias("grain"), *_measures())
               .select(*ROLLUP_COLUMNS))
-    detail = rolled.where(F.col("grain") != 3)
-    total = (rolled.where(F.col("grain") == 3)
-             .agg(F.lit(3).alias("grain"),
-                  F.lit(None).cast("string").alias("hour"),
-                  F.lit(None).cast("int").alias("province_code"),
-                  F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
-                  F.coalesce(F.sum("successes"), F.lit(0)).cast("bigint").alias("successes"),
-                  F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"),
-                  _money(F.col("money")).alias("money")))
-    return detail.unionByName(total)
+    seed = orders.sparkSession.range(1).select(
+        F.lit(3).alias("grain"), F.lit(None).cast("string").alias("hour"),
+        F.lit(None).cast("int").alias("province_code"),
+        *[F.lit(0).cast("bigint").alias(c) for c in ("orders", "successes", "failures")],
+        F.lit(0).cast(MONEY_TYPE).alias("money"))
+    return (rolled.unionByName(seed)
+            .groupBy("grain", "hour", "province_code")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("orders", "successes", "failures")],
+                 F.sum("money").cast(MONEY_TYPE).alias("money"))
+            .select(*ROLLUP_COLUMNS))
+
+
+METRIC_INPUT_COLUMNS = ["hour", "province_code", "fee", "is_success"]
 
 
 def counter_rows(rollup: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -111,16 +111,18 @@ def classified_records(messages: DataFrame, settings: ChargeSettings = DEFAULT_S
 
 
 def accepted_orders(messages: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS,
-                    carry: list[str] | None = None) -> DataFrame:
+                    carry: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Accepted orders, one per distinct topic position.
 
-    The filter runs before the copy-removing shuffle, so only accepted
-    orders' narrow columns are exchanged.
+    ``columns`` names the order columns the caller needs (all by default);
+    only those and the position cross the copy-removing shuffle. The filter
+    runs before that shuffle, so only accepted orders are exchanged.
     """
     carry = carry or []
+    wanted = [c for c in (columns or ORDER_COLUMNS) if c not in POSITION]
     rows = (classify(parse_records(messages, carry), settings)
             .where(F.col("disposition") == ACCEPTED)
-            .select(*ORDER_COLUMNS, *[c for c in carry if c not in ORDER_COLUMNS]))
+            .select(*POSITION, *wanted, *[c for c in carry if c not in wanted]))
     return distinct_positions(rows)
 
 

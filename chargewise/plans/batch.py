@@ -29,12 +29,21 @@ POSITION = validate.POSITION
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.charge_messages(spark, base_dir)
+    """The landed records, spread over the cores when the scan is too narrow to parse in parallel."""
+    return tables.spread(tables.charge_messages(spark, base_dir))
 
 
 def _orders(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS,
-            carry: list[str] | None = None) -> DataFrame:
-    return validate.accepted_orders(_messages(spark, base_dir), settings, carry)
+            carry: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    return validate.accepted_orders(_messages(spark, base_dir), settings, carry, columns)
+
+
+_METRIC_INPUT = metric_ops.METRIC_INPUT_COLUMNS
+
+
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed records as scanned, for queries that do not parse payloads."""
+    return tables.charge_messages(spark, base_dir)
 
 
 def _dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,12 +55,12 @@ def _dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key and value bytes as text, one row per topic position."""
-    return position_ops.decode_messages(_messages(spark, base_dir))
+    return position_ops.decode_messages(_raw(spark, base_dir))
 
 
 def dedup_landed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed records without identical copies, with the copy count."""
-    return position_ops.dedup_landed_records(_messages(spark, base_dir))
+    return position_ops.dedup_landed_records(_raw(spark, base_dir))
 
 
 def parse_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,41 +160,41 @@ def order_fact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.total_orders(_orders(spark, base_dir))
+    return metric_ops.total_orders(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def total_successes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.total_successes(_orders(spark, base_dir))
+    return metric_ops.total_successes(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def total_money(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.total_money(_orders(spark, base_dir))
+    return metric_ops.total_money(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.orders_by_hour(_orders(spark, base_dir))
+    return metric_ops.orders_by_hour(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def orders_by_hour_province(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.orders_by_hour_province(_orders(spark, base_dir))
+    return metric_ops.orders_by_hour_province(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def money_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.money_by_hour(_orders(spark, base_dir))
+    return metric_ops.money_by_hour(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def failures_by_hour_province(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.failures_by_hour_province(_orders(spark, base_dir))
+    return metric_ops.failures_by_hour_province(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def metrics_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven metrics at three grains in one aggregation."""
-    return metric_ops.metrics_rollup(_orders(spark, base_dir))
+    return metric_ops.metrics_rollup(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def counter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven metrics as key-value counter rows."""
-    return metric_ops.counter_rows(metric_ops.metrics_rollup(_orders(spark, base_dir)))
+    return metric_ops.counter_rows(metric_ops.metrics_rollup(_orders(spark, base_dir, columns=_METRIC_INPUT)))
 
 
 # Reports
@@ -193,7 +202,7 @@ def counter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and money per notification hour."""
-    return report_ops.hourly_report(_orders(spark, base_dir))
+    return report_ops.hourly_report(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +215,7 @@ def province_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_province_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.daily_province_summary(_orders(spark, base_dir))
+    return report_ops.daily_province_summary(_orders(spark, base_dir, columns=_METRIC_INPUT))
 
 
 def failure_code_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,7 +255,7 @@ def late_orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return position_ops.offset_ranges(_messages(spark, base_dir))
+    return position_ops.offset_ranges(_raw(spark, base_dir))
 
 
 def offset_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,18 +273,18 @@ def ledger_rewinds(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_from_offsets(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Records at or after the consumer group's saved positions."""
     starts = ledger_src.start_positions(tables.offset_commits(spark, base_dir), settings.group_id)
-    return position_ops.scan_from_offsets(_messages(spark, base_dir), starts, settings.broadcast_max_rows)
+    return position_ops.scan_from_offsets(_raw(spark, base_dir), starts, settings.broadcast_max_rows)
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = ledger_src.offset_ledger(tables.offset_commits(spark, base_dir))
-    return position_ops.consumer_lag(ledger, position_ops.offset_ranges(_messages(spark, base_dir)))
+    return position_ops.consumer_lag(ledger, position_ops.offset_ranges(_raw(spark, base_dir)))
 
 
 def resumed_messages(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Landed records a consumer group has not yet processed (all columns)."""
     starts = ledger_src.start_positions(tables.offset_commits(spark, base_dir), settings.group_id)
-    return (_messages(spark, base_dir)
+    return (_raw(spark, base_dir)
             .join(for_join(starts, settings.broadcast_max_rows), ["topic", "partition"], "inner")
             .where(F.col("offset") >= F.col("start_offset"))
             .drop("start_offset"))

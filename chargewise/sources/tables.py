@@ -30,6 +30,20 @@ def charge_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CHARGE_MESSAGES)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A landed file written as one large row group is read by one task, which
+    would then parse every payload alone. Spreading it first lets every core
+    parse. Scans that already have enough partitions (any large input) are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def offset_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, OFFSET_COMMITS)
 
