@@ -41,6 +41,16 @@ def _orders(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAU
 _METRIC_INPUT = metric_ops.METRIC_INPUT_COLUMNS
 
 
+def spreaded_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed records, ready for payload parsing on every core."""
+    return _messages(spark, base_dir)
+
+
+def report_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted orders with the columns the hourly and failure reports read."""
+    return _orders(spark, base_dir, columns=_METRIC_INPUT)
+
+
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed records as scanned, for queries that do not parse payloads."""
     return tables.charge_messages(spark, base_dir)

@@ -25,10 +25,22 @@ def reference_sql_names() -> list[str]:
     return sorted(names)
 
 
+def _definitions(name: str) -> str:
+    return "\n".join(line for line in _read(name).splitlines() if not line.startswith("--")).strip()
+
+
 def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for a query."""
-    prelude = "\n".join(line for line in _read("_prelude").splitlines() if not line.startswith("--"))
-    body = _read(name).strip().rstrip(";")
+    """The complete DuckDB statement for a query.
+
+    A body whose first line is ``-- over: resumed_messages`` classifies only
+    the records after the consumer group's saved positions.
+    """
+    raw = _read(name).strip().rstrip(";")
+    prelude = _definitions("_prelude")
+    if raw.startswith("-- over: resumed_messages"):
+        prelude = _definitions("_resumed_messages") + ",\n" + prelude.replace(
+            "FROM charge_messages", "FROM resumed_messages")
+    body = "\n".join(line for line in raw.splitlines() if not line.startswith("-- over:")).strip()
     if body.upper().startswith("WITH "):
         return f"WITH {prelude},\n{body[5:]}"
     return f"WITH {prelude}\n{body}"

@@ -69,9 +69,8 @@ def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: Charge
                                             settings.group_id).checkpoint(eager=True)
         if not starts.isEmpty():
             stream = from_start_positions(stream, starts, settings.broadcast_max_rows)
-    outputs = MetricsOutputs(f"{run}/out").create(spark)
-    dictionary = _dictionary_once(spark, base_dir)
-    metrics = start_metrics_stream(stream, outputs, dictionary, settings, RUN_TO_END, export=export)
+    outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
+    metrics = start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export)
     rejects = start_rejects_stream(stream, outputs, settings, RUN_TO_END)
     _await(metrics, rejects)
     return outputs
@@ -98,19 +97,19 @@ def stream_running_totals(spark: SparkSession, base_dir: str,
                           settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The seven metrics as running totals, latest value per group."""
     outputs = _run_metrics(spark, base_dir, "stream-running-totals", settings)
-    return outputs.rollup.current(spark)
+    return outputs.rollup(spark)
 
 
 def stream_hourly(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-hour orders and money maintained by the stream."""
     outputs = _run_metrics(spark, base_dir, "stream-hourly", settings)
-    return outputs.hourly.current(spark).select("hour", "orders", "money")
+    return outputs.hourly(spark).select("hour", "orders", "money")
 
 
 def stream_late_data(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-hour orders and how many of them arrived after their hour ended."""
     outputs = _run_metrics(spark, base_dir, "stream-late-data", settings)
-    return outputs.hourly.current(spark).select("hour", "orders", "late_orders")
+    return outputs.hourly(spark).select("hour", "orders", "late_orders")
 
 
 def stream_resume(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -124,8 +123,7 @@ def stream_resume(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     messages = tables.charge_messages(spark, base_dir)
     bounds = messages.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    outputs = MetricsOutputs(f"{run}/out").create(spark)
-    dictionary = _dictionary_once(spark, base_dir)
+    outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     source = f"{run}/topic"
     if lo is None:
         return outputs.counters.current(spark)
@@ -133,10 +131,10 @@ def stream_resume(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     first = _stage(spark, base_dir, f"{source}/first", settings, F.col("timestamp") < F.lit(middle))
     pattern = f"{source}/*"
     stream = _stream(spark, first, pattern)
-    _await(start_metrics_stream(stream, outputs, dictionary, settings, RUN_TO_END))
+    _await(start_metrics_stream(stream, outputs, settings, RUN_TO_END))
     _stage(spark, base_dir, f"{source}/second", settings, F.col("timestamp") >= F.lit(middle))
     stream = _stream(spark, first, pattern)
-    _await(start_metrics_stream(stream, outputs, dictionary, settings, RUN_TO_END))
+    _await(start_metrics_stream(stream, outputs, settings, RUN_TO_END))
     return outputs.counters.current(spark)
 
 
@@ -164,16 +162,15 @@ def replay_idempotent_publish(spark: SparkSession, base_dir: str,
     """
     run = new_run_dir(spark, "replay-idempotent-publish")
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
-    outputs = MetricsOutputs(f"{run}/out").create(spark)
-    dictionary = _dictionary_once(spark, base_dir)
+    outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     failing = _FailOnce(batch_id=1)
-    query = start_metrics_stream(_stream(spark, archive), outputs, dictionary, settings, RUN_TO_END,
+    query = start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END,
                                  after_publish=failing)
     try:
         query.awaitTermination()
     except StreamingQueryException:
         pass
-    _await(start_metrics_stream(_stream(spark, archive), outputs, dictionary, settings, RUN_TO_END))
+    _await(start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END))
     return outputs.counters.current(spark)
 
 

@@ -29,24 +29,18 @@ from chargewise.operators.validate import ACCEPTED, REJECT_REASONS, classify, pa
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import CounterStore, TableCounterStore
 from chargewise.sinks.versioned import VersionedTable
-from chargewise.sources.dictionary import for_join
 
 LEDGER_GRAIN = -1
 
-ROLLUP_SCHEMA = T.StructType([
+CHANGE_SCHEMA = T.StructType([
     T.StructField("grain", T.IntegerType()), T.StructField("hour", T.StringType()),
-    T.StructField("province_code", T.IntegerType()), T.StructField("orders", T.LongType()),
+    T.StructField("province_code", T.IntegerType()), T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("orders", T.LongType()),
     T.StructField("successes", T.LongType()), T.StructField("failures", T.LongType()),
-    T.StructField("money", T.DecimalType(28, 2)),
-])
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("hour", T.StringType()), T.StructField("orders", T.LongType()),
     T.StructField("money", T.DecimalType(28, 2)), T.StructField("late_orders", T.LongType()),
+    T.StructField("until_offset", T.LongType()),
 ])
-FAILURE_SCHEMA = T.StructType([
-    T.StructField("hour", T.StringType()), T.StructField("province_code", T.IntegerType()),
-    T.StructField("province_name", T.StringType()), T.StructField("failures", T.LongType()),
-])
+CHANGE_KEYS = ["grain", "hour", "province_code", "topic", "partition"]
 LEDGER_SCHEMA = T.StructType([
     T.StructField("group_id", T.StringType()), T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()), T.StructField("field", T.StringType()),
@@ -61,22 +55,24 @@ REJECT_SCHEMA = T.StructType([
 
 @dataclass
 class MetricsOutputs:
-    """Where the job publishes: counters, rollup, reports, ledger and rejects."""
+    """Where the job publishes, and the views read back from it.
+
+    Per micro-batch the job writes two things, in order: the counters (the
+    published store) and then the batch's changed groups, which include the
+    ledger cells holding the end offsets read. The rollup, the hourly and
+    failure reports and the ledger are views over the changed groups: the
+    latest emitted row of each group.
+    """
 
     root: str
+    group_id: str = DEFAULT_SETTINGS.group_id
     counters: TableCounterStore = field(init=False)
-    rollup: VersionedTable = field(init=False)
-    hourly: VersionedTable = field(init=False)
-    failures: VersionedTable = field(init=False)
-    ledger: VersionedTable = field(init=False)
+    changes: VersionedTable = field(init=False)
 
     def __post_init__(self):
         r = self.root.rstrip("/")
         self.counters = TableCounterStore(f"{r}/counters")
-        self.rollup = VersionedTable(f"{r}/rollup", ROLLUP_SCHEMA, ["grain", "hour", "province_code"])
-        self.hourly = VersionedTable(f"{r}/hourly_report", HOURLY_SCHEMA, ["hour"])
-        self.failures = VersionedTable(f"{r}/failure_report", FAILURE_SCHEMA, ["hour", "province_code"])
-        self.ledger = VersionedTable(f"{r}/ledger", LEDGER_SCHEMA, ["group_id", "topic", "partition"])
+        self.changes = VersionedTable(f"{r}/changes", CHANGE_SCHEMA, CHANGE_KEYS)
 
     @property
     def rejects_path(self) -> str:
@@ -87,16 +83,26 @@ class MetricsOutputs:
 
     def create(self, spark: SparkSession) -> MetricsOutputs:
         self.counters.create(spark)
-        for table in (self.rollup, self.hourly, self.failures, self.ledger):
-            table.create(spark)
+        self.changes.create(spark)
         return self
 
+    def rollup(self, spark: SparkSession) -> DataFrame:
+        return rollup_rows(self.changes.current(spark))
+
+    def hourly(self, spark: SparkSession) -> DataFrame:
+        """Hourly orders, money (0.00 without a success) and late orders."""
+        return (self.changes.current(spark).where(F.col("grain") == 1)
+                .select("hour", "orders", F.coalesce(F.col("money"), F.lit(0)).cast(MONEY_TYPE).alias("money"),
+                        "late_orders"))
+
+    def failure_report(self, spark: SparkSession, dictionary: DataFrame) -> DataFrame:
+        return (self.rollup(spark).where((F.col("grain") == 0) & (F.col("failures") > 0))
+                .join(dictionary, "province_code", "left")
+                .select("hour", "province_code", "province_name", "failures"))
+
     def current_ledger(self, spark: SparkSession) -> DataFrame:
-        """Latest saved end offset per (group, topic, partition); never moves backwards."""
-        return (self.ledger.history(spark)
-                .groupBy("group_id", "topic", "partition")
-                .agg(F.max_by(F.struct("field", "until_offset"), F.col("until_offset")).alias("v"))
-                .select("group_id", "topic", "partition", "v.field", "v.until_offset"))
+        """Latest saved end offset per topic partition (never moves backwards)."""
+        return ledger_rows(self.changes.current(spark), self.group_id)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
@@ -168,10 +174,14 @@ def ledger_rows(changed: DataFrame, group_id: str) -> DataFrame:
 
 @dataclass
 class MetricsBatchHandler:
-    """Publishes one micro-batch of changed groups, counters before positions."""
+    """Publishes one micro-batch of changed groups: counters first, positions after.
+
+    ``counter_store`` is an extra store to publish to (for example a
+    key-value server); ``export`` receives each batch's changed rows in
+    rollup form (for example a relational upsert of the reports).
+    """
 
     outputs: MetricsOutputs
-    dictionary: DataFrame
     settings: ChargeSettings = DEFAULT_SETTINGS
     counter_store: CounterStore | None = None
     export: Callable[[DataFrame, int], None] | None = None
@@ -181,26 +191,18 @@ class MetricsBatchHandler:
         changed = changed.persist()
         try:
             rollup = rollup_rows(changed)
-            self.outputs.rollup.write(rollup, batch_id)
             counters = counter_rows(rollup, self.settings)
             self.outputs.counters.publish(counters, batch_id)
             if self.counter_store is not None:
                 self.counter_store.publish(counters, batch_id)
-            hourly = (changed.where(F.col("grain") == 1)
-                      .select("hour", "orders", F.coalesce(F.col("money"), F.lit(0)).cast(MONEY_TYPE).alias("money"),
-                              "late_orders"))
-            self.outputs.hourly.write(hourly, batch_id)
-            failures = (rollup.where((F.col("grain") == 0) & (F.col("failures") > 0))
-                        .select("hour", "province_code", "failures")
-                        .join(for_join(self.dictionary, self.settings.broadcast_max_rows),
-                              "province_code", "left")
-                        .select("hour", "province_code", "province_name", "failures"))
-            self.outputs.failures.write(failures, batch_id)
             if self.export is not None:
                 self.export(counters, batch_id)
             if self.after_publish is not None:
                 self.after_publish(batch_id)
-            self.outputs.ledger.write(ledger_rows(changed, self.settings.group_id), batch_id)
+            self.outputs.changes.write(
+                changed.select(*CHANGE_KEYS, "orders", "successes", "failures",
+                               F.col("money").cast(MONEY_TYPE).alias("money"), "late_orders", "until_offset"),
+                batch_id)
         finally:
             changed.unpersist()
 
@@ -209,7 +211,7 @@ def _trigger(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
-def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs, dictionary: DataFrame,
+def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs,
                          settings: ChargeSettings = DEFAULT_SETTINGS, trigger: dict | None = None,
                          counter_store: CounterStore | None = None,
                          export: Callable[[DataFrame, int], None] | None = None,
@@ -217,7 +219,7 @@ def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs, dictionar
                          name: str = "metrics") -> StreamingQuery:
     """Starts the metrics query over a stream of topic records."""
     trigger = trigger or {"processingTime": settings.trigger_interval}
-    handler = MetricsBatchHandler(outputs, dictionary, settings, counter_store, export, after_publish)
+    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish)
     totals = running_totals(classified_stream(messages, settings))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", outputs.checkpoint(name))
