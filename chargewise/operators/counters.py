@@ -122,8 +122,10 @@ def counter_snapshot_merge(snapshot: DataFrame, new_rows: DataFrame,
     """
     p = settings.key_prefix
     is_money = F.col("key").isin(f"{p}money", f"{p}moneyPH")
-    amount = F.when(is_money, _cents(F.col("value"))).otherwise(
-        number_text(F.col("value")).cast("decimal(38,0)")).cast("decimal(38,2)")
+    # Each branch is cast to DECIMAL(38,2) on its own: a CASE over (38,2) and
+    # (38,0) would widen to (38,0) and drop the cents.
+    amount = F.when(is_money, _cents(F.col("value")).cast("decimal(38,2)")).otherwise(
+        number_text(F.col("value")).cast("decimal(38,0)").cast("decimal(38,2)"))
     both = (snapshot.select("key", "field", amount.alias("stored"), F.lit(None).cast("decimal(38,2)").alias("added"))
             .unionByName(new_rows.select("key", "field", F.lit(None).cast("decimal(38,2)").alias("stored"),
                                          amount.alias("added"))))

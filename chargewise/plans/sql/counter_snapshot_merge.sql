@@ -9,8 +9,9 @@ WITH fresh AS (
             FROM orders WHERE NOT is_success GROUP BY hour, province_code
 ), stored AS (
   SELECT DISTINCT key, field,
-         CASE WHEN key IN ('RTC:money', 'RTC:moneyPH') THEN round(TRY_CAST(value AS DECIMAL(38,18)), 2)
-              ELSE CAST(TRY_CAST(value AS DECIMAL(38,18)) AS DECIMAL(38,0)) END AS v
+         CASE WHEN key IN ('RTC:money', 'RTC:moneyPH')
+              THEN CAST(round(TRY_CAST(value AS DECIMAL(38,18)), 2) AS DECIMAL(38,2))
+              ELSE CAST(CAST(TRY_CAST(value AS DECIMAL(38,18)) AS DECIMAL(38,0)) AS DECIMAL(38,2)) END AS v
   FROM counter_snapshot
 ), merged AS (
   SELECT key, field, sum(coalesce(v, 0)) AS total FROM (SELECT * FROM stored UNION ALL SELECT * FROM fresh) GROUP BY 1, 2
