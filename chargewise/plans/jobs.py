@@ -19,6 +19,7 @@ from chargewise.operators.validate import (ACCEPTED, REJECT_REASONS, accepted_or
 from chargewise.plans import batch
 from chargewise.session import new_run_dir
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
+from chargewise.sinks.counter_store import TableCounterStore
 from chargewise.sinks.relational import merge_by_key, read_table_or, replace_table
 from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
@@ -95,28 +96,32 @@ def charge_metrics_backfill(spark: SparkSession, base_dir: str,
 
 def export_reports(spark: SparkSession, hourly: DataFrame, failures: DataFrame,
                    hourly_target: str, failure_target: str, seed_hourly: DataFrame,
-                   settings: ChargeSettings = DEFAULT_SETTINGS) -> None:
+                   staging: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> None:
     """Keyed merge of the hourly and failure reports into their target tables.
 
-    Written rows get the current time in ``updated_at``; rows the export
-    does not touch keep theirs. Unknown province names are stored as the
-    placeholder name, since relational targets often declare names NOT NULL.
+    The new rows are first written to a staging table (as a relational
+    export stages rows before its MERGE), then merged by key. Written rows
+    get the current time in ``updated_at``; rows the export does not touch
+    keep theirs. Unknown province names are stored as the placeholder name,
+    since relational targets often declare names NOT NULL.
     """
     now = F.current_timestamp()
+    (hourly.select("hour", "orders", F.col("money").cast("decimal(28,2)").alias("money"), now.alias("updated_at"))
+     .write.mode("errorifexists").parquet(f"{staging}/hourly"))
+    (failures.select("hour", "province_code",
+                     F.coalesce(F.col("province_name"), F.lit(settings.unknown_province_name)).alias("province_name"),
+                     "failures", now.alias("updated_at"))
+     .write.mode("errorifexists").parquet(f"{staging}/failures"))
+    staged_hourly = spark.read.parquet(f"{staging}/hourly")
+    staged_failures = spark.read.parquet(f"{staging}/failures")
+
     seed = seed_hourly.select("hour", "orders", F.col("money").cast("decimal(28,2)").alias("money"), "updated_at")
     current_hourly = read_table_or(spark, hourly_target, seed).select(*seed.columns)
-    staged_hourly = hourly.select("hour", "orders", F.col("money").cast("decimal(28,2)").alias("money"),
-                                  now.alias("updated_at"))
     merged_hourly = merge_by_key(current_hourly, staged_hourly, ["hour"], ["orders", "money", "updated_at"],
                                  flag="written")
     replace_table(merged_hourly, hourly_target)
 
-    staged_failures = failures.select(
-        "hour", "province_code",
-        F.coalesce(F.col("province_name"), F.lit(settings.unknown_province_name)).alias("province_name"),
-        "failures", now.alias("updated_at"))
-    empty = staged_failures.limit(0)
-    current_failures = read_table_or(spark, failure_target, empty)
+    current_failures = read_table_or(spark, failure_target, staged_failures.limit(0))
     merged_failures = merge_by_key(current_failures.select(*staged_failures.columns), staged_failures,
                                    ["hour", "province_code"], ["province_name", "failures", "updated_at"])
     replace_table(merged_failures, failure_target)
@@ -136,11 +141,24 @@ def relational_report_export(spark: SparkSession, base_dir: str,
     failures = report_ops.failure_report(orders, dictionary, settings)
     store = tables.hourly_report_store(spark, base_dir)
     hourly_target, failure_target = f"{run}/hourly_report", f"{run}/failure_report"
-    for _ in range(2):
-        export_reports(spark, hourly, failures, hourly_target, failure_target, store, settings)
+    for attempt in range(2):
+        export_reports(spark, hourly, failures, hourly_target, failure_target, store,
+                       f"{run}/staging-{attempt}", settings)
     return spark.read.parquet(hourly_target).select("hour", "orders", "money", "written")
 
 
+def counter_snapshot_merge(spark: SparkSession, base_dir: str,
+                           settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Continues the stored counters with the landed records and publishes the result.
+
+    The merged rows are upserted into a counter store keyed by (key, field);
+    returns the store's content.
+    """
+    store = TableCounterStore(f"{new_run_dir(spark, 'counter-snapshot-merge')}/counters").create(spark)
+    store.publish(batch.counter_snapshot_merge(spark, base_dir), 0)
+    return store.current(spark)
+
+
 def resume_from_ledger_job(spark: SparkSession, base_dir: str, target: str,
                            settings: ChargeSettings = DEFAULT_SETTINGS) -> None:
     """Hourly report over the records the group has not processed, into a new target.

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import KeyValueClient, KeyValueCounterStore
+from chargewise.sources.dictionary import province_dictionary, read_dictionary_text
 from chargewise.sources.ledger import start_positions
 from chargewise.sources.topic import kafka_starting_offsets, read_kafka_stream
 from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, start_rejects_stream
@@ -35,6 +36,7 @@ class LiveJobConfig:
     output_root: str
     partitions: int
     ledger_commits: str | None = None
+    dictionary_path: str | None = None
     key_value_client: Callable[[], KeyValueClient] | None = None
     kafka_options: dict | None = None
 
@@ -72,6 +74,9 @@ def run_live_job(spark: SparkSession, config: LiveJobConfig,
     outputs = MetricsOutputs(config.output_root, settings.group_id).create(spark)
     store = KeyValueCounterStore(config.key_value_client) if config.key_value_client else None
     trigger = {"processingTime": settings.trigger_interval}
-    metrics = start_metrics_stream(stream, outputs, settings, trigger, counter_store=store, name="live-metrics")
+    dictionary = (province_dictionary(read_dictionary_text(spark, config.dictionary_path)).checkpoint(eager=True)
+                  if config.dictionary_path else None)
+    metrics = start_metrics_stream(stream, outputs, settings, trigger, counter_store=store,
+                                   report_dictionary=dictionary, name="live-metrics")
     rejects = start_rejects_stream(stream, outputs, settings, trigger, name="live-rejects")
     return LiveJob(metrics, rejects, outputs)

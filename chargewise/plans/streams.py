@@ -60,7 +60,7 @@ def _await(*queries) -> None:
 
 
 def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: ChargeSettings,
-                 resume: bool = False, export=None) -> MetricsOutputs:
+                 resume: bool = False, export=None, reports: bool = False) -> MetricsOutputs:
     run = new_run_dir(spark, name)
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     stream = _stream(spark, archive)
@@ -70,7 +70,9 @@ def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: Charge
         if not starts.isEmpty():
             stream = from_start_positions(stream, starts, settings.broadcast_max_rows)
     outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
-    metrics = start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export)
+    dictionary = _dictionary_once(spark, base_dir) if reports else None
+    metrics = start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export,
+                                   report_dictionary=dictionary)
     rejects = start_rejects_stream(stream, outputs, settings, RUN_TO_END)
     _await(metrics, rejects)
     return outputs
@@ -80,9 +82,10 @@ def realtime_charge_metrics(spark: SparkSession, base_dir: str,
                             settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The live job over the landed topic: counters after every record is read.
 
-    Resumes from the consumer group's saved positions when it has any.
+    Resumes from the consumer group's saved positions when it has any, and
+    exports the hourly and failure reports every micro-batch.
     """
-    outputs = _run_metrics(spark, base_dir, "realtime-charge-metrics", settings, resume=True)
+    outputs = _run_metrics(spark, base_dir, "realtime-charge-metrics", settings, resume=True, reports=True)
     return outputs.counters.current(spark)
 
 

@@ -23,8 +23,11 @@ class VersionedTable:
         self.keys = keys
 
     def create(self, spark: SparkSession) -> VersionedTable:
-        """Make the folder exist so the table reads as empty before any batch."""
-        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
+        """Make the folder exist so the table reads as empty before any batch.
+
+        A table that already exists (a restarted job) is left as it is.
+        """
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(
             f"{self.path}/{BATCH_COLUMN}=-1")
         return self
 

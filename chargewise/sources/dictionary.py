@@ -40,13 +40,23 @@ def _tokens(lines: DataFrame) -> DataFrame:
     )
 
 
+MALFORMED_METRIC = "malformed_dictionary_lines"
+
+
 def province_dictionary(lines: DataFrame) -> DataFrame:
-    """One (province_code, province_name) per code, the later line winning."""
+    """One (province_code, province_name) per code, the later line winning.
+
+    Malformed lines are dropped and counted while the query runs: the counts
+    are attached as the observed metric ``malformed_dictionary_lines``
+    (lines read, lines dropped), reported to query listeners and the event
+    log without an extra job. ``malformed_line_counts`` breaks them down.
+    """
     tokens = _tokens(lines)
-    valid = tokens.where(F.col("province_code").isNotNull()
-                         & F.col("province_name").isNotNull()
-                         & (F.col("province_name") != ""))
-    return (valid.groupBy("province_code")
+    ok = (F.col("province_code").isNotNull() & F.col("province_name").isNotNull()
+          & (F.col("province_name") != ""))
+    observed = tokens.observe(MALFORMED_METRIC, F.count(F.lit(1)).alias("lines"),
+                              F.count_if(~ok).alias("dropped"))
+    return (observed.where(ok).groupBy("province_code")
             .agg(F.max_by("province_name", "line_no").alias("province_name")))
 
 

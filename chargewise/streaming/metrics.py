@@ -29,6 +29,7 @@ from chargewise.operators.validate import ACCEPTED, REJECT_REASONS, classify, pa
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import CounterStore, TableCounterStore
 from chargewise.sinks.versioned import VersionedTable
+from chargewise.sources.dictionary import for_join
 
 LEDGER_GRAIN = -1
 
@@ -46,6 +47,12 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("field", T.StringType()),
     T.StructField("until_offset", T.LongType()),
 ])
+REPORT_SCHEMA = T.StructType([
+    T.StructField("report", T.StringType()), T.StructField("hour", T.StringType()),
+    T.StructField("province_code", T.IntegerType()), T.StructField("province_name", T.StringType()),
+    T.StructField("orders", T.LongType()), T.StructField("money", T.DecimalType(28, 2)),
+    T.StructField("failures", T.LongType()),
+])
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -68,11 +75,13 @@ class MetricsOutputs:
     group_id: str = DEFAULT_SETTINGS.group_id
     counters: TableCounterStore = field(init=False)
     changes: VersionedTable = field(init=False)
+    reports: VersionedTable = field(init=False)
 
     def __post_init__(self):
         r = self.root.rstrip("/")
         self.counters = TableCounterStore(f"{r}/counters")
         self.changes = VersionedTable(f"{r}/changes", CHANGE_SCHEMA, CHANGE_KEYS)
+        self.reports = VersionedTable(f"{r}/reports", REPORT_SCHEMA, ["report", "hour", "province_code"])
 
     @property
     def rejects_path(self) -> str:
@@ -84,8 +93,19 @@ class MetricsOutputs:
     def create(self, spark: SparkSession) -> MetricsOutputs:
         self.counters.create(spark)
         self.changes.create(spark)
+        self.reports.create(spark)
         return self
 
+    def exported_hourly(self, spark: SparkSession) -> DataFrame:
+        """The hourly report as exported batch by batch."""
+        return (self.reports.current(spark).where(F.col("report") == "hourly")
+                .select("hour", "orders", "money"))
+
+    def exported_failures(self, spark: SparkSession) -> DataFrame:
+        """The failure report as exported batch by batch."""
+        return (self.reports.current(spark).where(F.col("report") == "failure")
+                .select("hour", "province_code", "province_name", "failures"))
+
     def rollup(self, spark: SparkSession) -> DataFrame:
         return rollup_rows(self.changes.current(spark))
 
@@ -172,13 +192,29 @@ def ledger_rows(changed: DataFrame, group_id: str) -> DataFrame:
                     "until_offset"))
 
 
+def report_rows(rollup: DataFrame, names: DataFrame) -> DataFrame:
+    """A batch's changed hourly and failure report rows, in one table shape."""
+    hourly = rollup.where(F.col("grain") == 1).select(
+        F.lit("hourly").alias("report"), "hour", F.lit(None).cast("int").alias("province_code"),
+        F.lit(None).cast("string").alias("province_name"), "orders", "money",
+        F.lit(None).cast("bigint").alias("failures"))
+    failures = (rollup.where((F.col("grain") == 0) & (F.col("failures") > 0))
+                .select("hour", "province_code", "failures")
+                .join(names, "province_code", "left")
+                .select(F.lit("failure").alias("report"), "hour", "province_code", "province_name",
+                        F.lit(None).cast("bigint").alias("orders"),
+                        F.lit(None).cast(MONEY_TYPE).alias("money"), "failures"))
+    return hourly.unionByName(failures)
+
+
 @dataclass
 class MetricsBatchHandler:
     """Publishes one micro-batch of changed groups: counters first, positions after.
 
+    ``report_names`` (a province dictionary already sized for the join) turns
+    on the per-batch export of the hourly and failure reports;
     ``counter_store`` is an extra store to publish to (for example a
-    key-value server); ``export`` receives each batch's changed rows in
-    rollup form (for example a relational upsert of the reports).
+    key-value server); ``export`` receives each batch's counter rows.
     """
 
     outputs: MetricsOutputs
@@ -186,6 +222,7 @@ class MetricsBatchHandler:
     counter_store: CounterStore | None = None
     export: Callable[[DataFrame, int], None] | None = None
     after_publish: Callable[[int], None] | None = None
+    report_names: DataFrame | None = None
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
@@ -197,6 +234,8 @@ class MetricsBatchHandler:
                 self.counter_store.publish(counters, batch_id)
             if self.export is not None:
                 self.export(counters, batch_id)
+            if self.report_names is not None:
+                self.outputs.reports.write(report_rows(rollup, self.report_names), batch_id)
             if self.after_publish is not None:
                 self.after_publish(batch_id)
             self.outputs.changes.write(
@@ -216,10 +255,17 @@ def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs,
                          counter_store: CounterStore | None = None,
                          export: Callable[[DataFrame, int], None] | None = None,
                          after_publish: Callable[[int], None] | None = None,
+                         report_dictionary: DataFrame | None = None,
                          name: str = "metrics") -> StreamingQuery:
-    """Starts the metrics query over a stream of topic records."""
+    """Starts the metrics query over a stream of topic records.
+
+    With ``report_dictionary`` the hourly and failure reports are exported
+    every micro-batch; the dictionary is sized for the join once, here.
+    """
     trigger = trigger or {"processingTime": settings.trigger_interval}
-    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish)
+    names = (for_join(report_dictionary, settings.broadcast_max_rows)
+             if report_dictionary is not None else None)
+    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names)
     totals = running_totals(classified_stream(messages, settings))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", outputs.checkpoint(name))

@@ -59,7 +59,7 @@ def test_export_replaces_unknown_names_with_the_placeholder(spark, scratch_dir):
     store = spark.createDataFrame([("2023123123", 4, None, dt.datetime(2024, 1, 1))],
                                   "hour string, orders bigint, money decimal(18,2), updated_at timestamp")
     jobs.export_reports(spark, reports.hourly_report(orders), reports.failure_report(orders, dictionary),
-                        f"{scratch_dir}/hourly", f"{scratch_dir}/failures", store)
+                        f"{scratch_dir}/hourly", f"{scratch_dir}/failures", store, f"{scratch_dir}/staging")
     names = {r.province_code: r.province_name for r in spark.read.parquet(f"{scratch_dir}/failures").collect()}
     assert names == {200: "Beta", 999: "UNKNOWN"}
     kept = spark.read.parquet(f"{scratch_dir}/hourly").where(F.col("hour") == "2023123123").first()

@@ -230,3 +230,16 @@ def test_key_value_store_publishes_from_executors(spark, scratch_dir):
     with open(published, encoding="utf-8") as f:
         lines = sorted(f.read().splitlines())
     assert lines == ["RTC:money\t\t220.50", "RTC:orders\t\t8"]
+
+
+def test_reports_are_exported_each_batch(spark, scratch_dir):
+    dictionary = province_dictionary(golden.dictionary_lines_df(spark)).checkpoint(eager=True)
+    outputs = _run_two_files(spark, scratch_dir, report_dictionary=dictionary)
+    hourly = {r.hour: (r.orders, r.money) for r in outputs.exported_hourly(spark).collect()}
+    assert hourly == {h: (n, golden.MONEY_BY_HOUR.get(h, Decimal("0.00")))
+                      for h, n in golden.ORDERS_BY_HOUR.items()}
+    failures = {(r.hour, r.province_code): (r.province_name, r.failures)
+                for r in outputs.exported_failures(spark).collect()}
+    assert failures == {("2024010110", 200): ("Beta", 1), ("2024010112", 999): (None, 1)}
+    batches = {r[BATCH_COLUMN] for r in outputs.reports.history(spark).collect()}
+    assert batches == {0, 1}
