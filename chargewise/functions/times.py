@@ -27,7 +27,7 @@ def day_bucket(hour: Column) -> Column:
 
 
 def _digits(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
+    return F.substring(text, start, length).try_cast("int")
 
 
 def _day_millis(text: Column) -> Column:

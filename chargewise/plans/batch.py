@@ -38,7 +38,9 @@ def _orders(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAU
     return validate.accepted_orders(_messages(spark, base_dir), settings, carry, columns)
 
 
+# Order columns each family of queries reads; only these cross the copy-removing shuffle.
 _METRIC_INPUT = metric_ops.METRIC_INPUT_COLUMNS
+_DURATION_INPUT = ["is_success", "notify_time", "request_id"]
 
 
 def spreaded_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,12 +104,13 @@ def project_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classify_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
     """Success or failure of each accepted order."""
-    return _orders(spark, base_dir).select(*POSITION, "result_code", "is_success")
+    return _orders(spark, base_dir, columns=["result_code", "is_success"]).select(
+        *POSITION, "result_code", "is_success")
 
 
 def realised_fee(spark: SparkSession, base_dir: str) -> DataFrame:
     """The money each accepted order brought in."""
-    return fact_ops.with_realised_fee(_orders(spark, base_dir)).select(
+    return fact_ops.with_realised_fee(_orders(spark, base_dir, columns=["is_success", "fee"])).select(
         *POSITION, "is_success", "realised_fee")
 
 
@@ -136,12 +139,14 @@ def ingest_rejects_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def epoch_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Notification and request times as epoch milliseconds."""
-    return fact_ops.with_epoch_millis(_orders(spark, base_dir)).select(*POSITION, "notify_ms", "request_ms")
+    orders = _orders(spark, base_dir, columns=["notify_time", "request_id"])
+    return fact_ops.with_epoch_millis(orders).select(*POSITION, "notify_ms", "request_ms")
 
 
 def order_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request-to-notification time of successful orders."""
-    return fact_ops.with_duration(_orders(spark, base_dir)).select(*POSITION, "is_success", "duration_ms")
+    orders = _orders(spark, base_dir, columns=_DURATION_INPUT)
+    return fact_ops.with_duration(orders).select(*POSITION, "is_success", "duration_ms")
 
 
 def province_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,14 +156,14 @@ def province_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted orders with their province name."""
-    named = with_province_name(_orders(spark, base_dir), _dictionary(spark, base_dir))
+    named = with_province_name(_orders(spark, base_dir, columns=["province_code"]), _dictionary(spark, base_dir))
     return named.select(*POSITION, "province_code", "province_name")
 
 
 def order_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One fact per accepted order."""
-    named = with_province_name(_orders(spark, base_dir), _dictionary(spark, base_dir))
-    return fact_ops.order_facts(named)
+    orders = _orders(spark, base_dir, columns=[*_DURATION_INPUT, "fee", "province_code"])
+    return fact_ops.order_facts(with_province_name(orders, _dictionary(spark, base_dir)))
 
 
 def order_fact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,11 +222,12 @@ def hourly_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failures per hour and province with names."""
-    return report_ops.failure_report(_orders(spark, base_dir), _dictionary(spark, base_dir))
+    return report_ops.failure_report(_orders(spark, base_dir, columns=_METRIC_INPUT), _dictionary(spark, base_dir))
 
 
 def province_success_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.province_success_rate(_orders(spark, base_dir), _dictionary(spark, base_dir))
+    return report_ops.province_success_rate(_orders(spark, base_dir, columns=_METRIC_INPUT),
+                                            _dictionary(spark, base_dir))
 
 
 def daily_province_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,36 +235,39 @@ def daily_province_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failure_code_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.failure_code_breakdown(_orders(spark, base_dir))
+    return report_ops.failure_code_breakdown(_orders(spark, base_dir, columns=["hour", "result_code", "is_success"]))
 
 
 def cross_hour_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.cross_hour_orders(_orders(spark, base_dir))
+    return report_ops.cross_hour_orders(_orders(spark, base_dir, columns=["hour", "request_id"]))
 
 
 def unmapped_province_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.unmapped_province_orders(_orders(spark, base_dir), _dictionary(spark, base_dir))
+    return report_ops.unmapped_province_orders(_orders(spark, base_dir, columns=_METRIC_INPUT),
+                                               _dictionary(spark, base_dir))
 
 
 def resent_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.resent_requests(_orders(spark, base_dir, carry=["timestamp"]))
+    return report_ops.resent_requests(_orders(spark, base_dir, carry=["timestamp"], columns=["request_id", "is_success"]))
 
 
 def hourly_distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.hourly_distinct_requests(_orders(spark, base_dir))
+    return report_ops.hourly_distinct_requests(_orders(spark, base_dir, columns=["hour", "request_id"]))
 
 
 def delivery_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.delivery_delay_quantiles(_orders(spark, base_dir, carry=["timestamp"]))
+    return report_ops.delivery_delay_quantiles(
+        _orders(spark, base_dir, carry=["timestamp"], columns=["hour", "notify_time"]))
 
 
 def duration_quantiles_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report_ops.duration_quantiles_by_province(_orders(spark, base_dir), _dictionary(spark, base_dir))
+    orders = _orders(spark, base_dir, columns=[*_DURATION_INPUT, "province_code"])
+    return report_ops.duration_quantiles_by_province(orders, _dictionary(spark, base_dir))
 
 
 def late_orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per hour and those that arrived after their hour ended."""
-    return report_ops.late_orders_by_hour(_orders(spark, base_dir, carry=["timestamp"]))
+    return report_ops.late_orders_by_hour(_orders(spark, base_dir, carry=["timestamp"], columns=["hour"]))
 
 
 # Offsets and the ledger
