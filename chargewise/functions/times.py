@@ -67,6 +67,17 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_millis(F.floor(F.unix_millis(ts) / MILLIS_PER_HOUR) * MILLIS_PER_HOUR)
 
 
+def pattern_millis(text: Column, pattern: str) -> Column:
+    """Epoch milliseconds of a time written in a caller's datetime pattern.
+
+    The text is read in the session time zone; NULL when it does not parse.
+    Compact patterns without separators before the fraction (such as the
+    notification times) do not parse this way and go through
+    ``compact_millis`` instead.
+    """
+    return F.unix_millis(F.try_to_timestamp(text, F.lit(pattern)))
+
+
 def compact_timestamp(text: Column) -> Column:
     """The notification time as a TIMESTAMP, NULL when it is not a valid time."""
     return F.timestamp_millis(compact_millis(text))

@@ -134,6 +134,11 @@ def ingest_rejects_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_ops.ingest_rejects_by_hour(_messages(spark, base_dir))
 
 
+def landing_copy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identical landed copies per topic partition and arrival day."""
+    return quality_ops.landing_copy_rate(_raw(spark, base_dir))
+
+
 # Times, durations and facts
 
 

@@ -243,3 +243,19 @@ def test_reports_are_exported_each_batch(spark, scratch_dir):
     assert failures == {("2024010110", 200): ("Beta", 1), ("2024010112", 999): (None, 1)}
     batches = {r[BATCH_COLUMN] for r in outputs.reports.history(spark).collect()}
     assert batches == {0, 1}
+
+
+def test_continuous_trigger_picks_up_new_files_until_stopped(spark, scratch_dir):
+    source = f"{scratch_dir}/topic"
+    _land(spark, source, FILE_ONE, "one")
+    outputs = MetricsOutputs(f"{scratch_dir}/out").create(spark)
+    query = start_metrics_stream(_source(spark, source), outputs, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert _counters(spark, outputs)[("RTC:orders", "")] == "6"
+        _land(spark, source, FILE_TWO, "two")
+        query.processAllAvailable()
+        assert _counters(spark, outputs)[("RTC:orders", "")] == "8"
+        assert query.isActive
+    finally:
+        query.stop()
