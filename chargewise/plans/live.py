@@ -39,6 +39,14 @@ class LiveJobConfig:
     dictionary_path: str | None = None
     key_value_client: Callable[[], KeyValueClient] | None = None
     kafka_options: dict | None = None
+    rocksdb_state: bool = True
+
+
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass
@@ -69,7 +77,16 @@ def live_source(spark: SparkSession, config: LiveJobConfig,
 
 def run_live_job(spark: SparkSession, config: LiveJobConfig,
                  settings: ChargeSettings = DEFAULT_SETTINGS) -> LiveJob:
-    """Starts the live metrics job; returns the running queries."""
+    """Starts the live metrics job; returns the running queries.
+
+    State lives in RocksDB by default, so it can outgrow executor memory
+    (one row per hour and province, kept for ever) and commits only the
+    changed rows each micro-batch. The provider must stay the same across
+    restarts of one checkpoint.
+    """
+    if config.rocksdb_state:
+        for key, value in ROCKSDB_STATE.items():
+            spark.conf.set(key, value)
     stream = live_source(spark, config, settings)
     outputs = MetricsOutputs(config.output_root, settings.group_id).create(spark)
     store = KeyValueCounterStore(config.key_value_client) if config.key_value_client else None
