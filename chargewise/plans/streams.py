@@ -35,6 +35,10 @@ from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, s
 from chargewise.streaming.windows import WINDOW_SCHEMA, start_custom_metrics, start_watermarked_hourly
 
 RUN_TO_END = {"availableNow": True}
+# Replays that model the live job read one capped file per topic partition per
+# trigger (the intake cap); replays whose result does not depend on batch
+# boundaries read this many, in fewer and larger micro-batches.
+REPLAY_FILES_PER_PARTITION = 10
 
 
 def _stage(spark: SparkSession, base_dir: str, path: str, settings: ChargeSettings,
@@ -45,8 +49,9 @@ def _stage(spark: SparkSession, base_dir: str, path: str, settings: ChargeSettin
     return stage_topic_archive(messages, path, settings.max_records_per_partition_per_batch)
 
 
-def _stream(spark: SparkSession, archive: ArchiveInfo, path: str | None = None) -> DataFrame:
-    return read_archive_stream(spark, path or archive.path, max(archive.partitions, 1))
+def _stream(spark: SparkSession, archive: ArchiveInfo, path: str | None = None, capped: bool = True) -> DataFrame:
+    files = max(archive.partitions, 1) * (1 if capped else REPLAY_FILES_PER_PARTITION)
+    return read_archive_stream(spark, path or archive.path, files)
 
 
 def _dictionary_once(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,10 +65,10 @@ def _await(*queries) -> None:
 
 
 def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: ChargeSettings,
-                 resume: bool = False, export=None, reports: bool = False) -> MetricsOutputs:
+                 resume: bool = False, export=None, reports: bool = False, capped: bool = True) -> MetricsOutputs:
     run = new_run_dir(spark, name)
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
-    stream = _stream(spark, archive)
+    stream = _stream(spark, archive, capped=capped)
     if resume:
         starts = ledger_src.start_positions(tables.offset_commits(spark, base_dir),
                                             settings.group_id).checkpoint(eager=True)
@@ -99,19 +104,19 @@ def offset_ledger_write(spark: SparkSession, base_dir: str,
 def stream_running_totals(spark: SparkSession, base_dir: str,
                           settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The seven metrics as running totals, latest value per group."""
-    outputs = _run_metrics(spark, base_dir, "stream-running-totals", settings)
+    outputs = _run_metrics(spark, base_dir, "stream-running-totals", settings, capped=False)
     return outputs.rollup(spark)
 
 
 def stream_hourly(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-hour orders and money maintained by the stream."""
-    outputs = _run_metrics(spark, base_dir, "stream-hourly", settings)
+    outputs = _run_metrics(spark, base_dir, "stream-hourly", settings, capped=False)
     return outputs.hourly(spark).select("hour", "orders", "money")
 
 
 def stream_late_data(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-hour orders and how many of them arrived after their hour ended."""
-    outputs = _run_metrics(spark, base_dir, "stream-late-data", settings)
+    outputs = _run_metrics(spark, base_dir, "stream-late-data", settings, capped=False)
     return outputs.hourly(spark).select("hour", "orders", "late_orders")
 
 
@@ -142,7 +147,7 @@ def stream_resume(spark: SparkSession, base_dir: str, settings: ChargeSettings =
 
 
 class _FailOnce:
-    """Raises after the given batch's counters are written, the first time only."""
+    """Raises after the given batch's counters are published, the first time only."""
 
     def __init__(self, batch_id: int):
         self.batch_id = batch_id
@@ -181,7 +186,7 @@ def stream_ingest(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     """Validated accepted orders from the topic read from the earliest position."""
     run = new_run_dir(spark, "stream-ingest")
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
-    _await(start_order_intake(_stream(spark, archive), f"{run}/out", f"{run}/checkpoints/ingest",
+    _await(start_order_intake(_stream(spark, archive, capped=False), f"{run}/out", f"{run}/checkpoints/ingest",
                               settings, RUN_TO_END))
     orders, _ = order_tables(f"{run}/out")
     return orders.history(spark).where(F.col(BATCH_COLUMN) >= 0).drop(BATCH_COLUMN)
@@ -202,7 +207,7 @@ def order_fact_stream(spark: SparkSession, base_dir: str, settings: ChargeSettin
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     outputs = FactOutputs(f"{run}/out").create(spark)
     dictionary = _dictionary_once(spark, base_dir)
-    _await(start_fact_stream(_stream(spark, archive), outputs, dictionary, settings, RUN_TO_END))
+    _await(start_fact_stream(_stream(spark, archive, capped=False), outputs, dictionary, settings, RUN_TO_END))
     return outputs.summary.current(spark)
 
 
@@ -212,7 +217,7 @@ def watermarked_hourly_stream(spark: SparkSession, base_dir: str, lateness: str
     run = new_run_dir(spark, "watermarked-hourly")
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     table = VersionedTable(f"{run}/out/windows", WINDOW_SCHEMA, ["window_start", "window_end", "hour"]).create(spark)
-    _await(start_watermarked_hourly(_stream(spark, archive), table, f"{run}/checkpoints/windows",
+    _await(start_watermarked_hourly(_stream(spark, archive, capped=False), table, f"{run}/checkpoints/windows",
                                     lateness, settings, RUN_TO_END))
     return table.current(spark)
 
@@ -235,7 +240,7 @@ def custom_metrics(spark: SparkSession, base_dir: str, settings: ChargeSettings
         T.StructField("money", T.DecimalType(28, 2)),
     ])
     table = VersionedTable(f"{run}/out/metrics", schema, ["day", "province_code"]).create(spark)
-    _await(start_custom_metrics(_stream(spark, archive), daily_province_metric_set, table,
+    _await(start_custom_metrics(_stream(spark, archive, capped=False), daily_province_metric_set, table,
                                 f"{run}/checkpoints/custom", settings, RUN_TO_END))
     return table.current(spark)
 
