@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.functions.times import MILLIS_PER_HOUR, day_bucket, hour_start_millis
+from chargewise.functions.times import MILLIS_PER_HOUR, compact_millis, day_bucket, hour_start_millis
 from chargewise.operators.enrich import with_province_name
-from chargewise.operators.facts import with_duration, with_epoch_millis
+from chargewise.operators.facts import with_duration
 from chargewise.operators.metrics import MONEY_TYPE, failures_by_hour_province
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sources.dictionary import for_join
@@ -112,7 +112,7 @@ def delivery_delay_quantiles(orders: DataFrame) -> DataFrame:
     Expects the landing ``timestamp``; delay is arrival minus notification in
     milliseconds, over orders with a valid notification time.
     """
-    timed = with_epoch_millis(orders).where(F.col("notify_ms").isNotNull())
+    timed = orders.withColumn("notify_ms", compact_millis(F.col("notify_time"))).where(F.col("notify_ms").isNotNull())
     delay = F.unix_millis("timestamp") - F.col("notify_ms")
     q = F.percentile_approx(delay, [0.5, 0.99], QUANTILE_ACCURACY)
     return (timed.groupBy(day_bucket(F.col("hour")).alias("day"))
