@@ -22,7 +22,6 @@ from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 
 MONEY_TYPE = "decimal(28,2)"
 ROLLUP_COLUMNS = ["grain", "hour", "province_code", "orders", "successes", "failures", "money"]
-COUNTER_COLUMNS = ["key", "field", "value"]
 
 
 def _money(amount: Column) -> Column:

@@ -9,8 +9,7 @@ from chargewise.functions.payload import parse_payload, payload_text
 from chargewise.functions.times import hour_bucket
 from chargewise.operators.validate import POSITION, distinct_positions
 from chargewise.sources.dictionary import for_join
-
-MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+from chargewise.sources.topic import MESSAGE_COLUMNS
 
 
 def dedup_landed_records(messages: DataFrame) -> DataFrame:
