@@ -110,3 +110,50 @@ def upsert_rows(rows: DataFrame, connect: Callable[[], object], table: str, keys
             connection.close()
 
     rows.select(*fields).foreachPartition(write_partition)
+
+
+# Keyed merge from a staging table into a target, per SQL dialect.
+_MERGE_FROM_STAGING = {
+    "mysql": ("INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} "
+              "ON DUPLICATE KEY UPDATE {updates}"),
+    "postgres": ("INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} "
+                 "ON CONFLICT ({keys}) DO UPDATE SET {excluded}"),
+    "ansi": ("MERGE INTO {table} t USING {staging} s ON ({on}) "
+             "WHEN MATCHED THEN UPDATE SET {assign} "
+             "WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({values})"),
+}
+
+
+def merge_from_staging_statement(dialect: str, table: str, staging: str, keys: list[str],
+                                 columns: list[str]) -> str:
+    """The statement that merges a staging table into the target by key."""
+    cols = [*keys, *columns]
+    return _MERGE_FROM_STAGING[dialect].format(
+        table=table, staging=staging, cols=", ".join(cols), keys=", ".join(keys),
+        updates=", ".join(f"{c} = VALUES({c})" for c in columns),
+        excluded=", ".join(f"{c} = excluded.{c}" for c in columns),
+        on=" AND ".join(f"t.{k} = s.{k}" for k in keys),
+        assign=", ".join(f"{c} = s.{c}" for c in columns),
+        values=", ".join(f"s.{c}" for c in cols))
+
+
+def jdbc_stage_and_merge(rows: DataFrame, url: str, table: str, keys: list[str], columns: list[str],
+                         connect: Callable[[], object], dialect: str = "mysql",
+                         properties: dict[str, str] | None = None) -> None:
+    """Export rows to a database table by staging them with Spark's JDBC writer, then merging.
+
+    The executors write the rows in parallel to ``<table>_staging``
+    (replaced each time); then one merge statement, run through ``connect``
+    (a DB-API connection on the driver, sending only the statement), applies
+    them to the target by key. Running it again with the same rows leaves
+    the same target.
+    """
+    staging = f"{table}_staging"
+    rows.select(*keys, *columns).write.jdbc(url, staging, mode="overwrite", properties=properties or {})
+    connection = connect()
+    try:
+        cursor = connection.cursor()
+        cursor.execute(merge_from_staging_statement(dialect, table, staging, keys, columns))
+        connection.commit()
+    finally:
+        connection.close()

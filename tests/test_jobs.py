@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import counters, metrics, reports, validate
 from chargewise.plans import batch, jobs
-from chargewise.sinks.relational import merge_by_key, upsert_statement, write_upsert_partition
+from chargewise.sinks.relational import (merge_by_key, merge_from_staging_statement, upsert_statement,
+                                         write_upsert_partition)
 from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
 
@@ -118,3 +119,14 @@ def test_counter_invariants_on_a_consistent_snapshot(spark):
     checks = {r.check: r.holds for r in counters.counter_invariants(rows).collect()}
     assert checks == {"orders_vs_hourly": True, "hourly_vs_province": True, "orders_vs_outcomes": True,
                       "money_vs_hourly": True}
+
+
+def test_merge_from_staging_statements():
+    assert merge_from_staging_statement("mysql", "failure_report", "failure_report_staging",
+                                        ["hour", "province_code"], ["failures"]) == (
+        "INSERT INTO failure_report (hour, province_code, failures) SELECT hour, province_code, failures "
+        "FROM failure_report_staging ON DUPLICATE KEY UPDATE failures = VALUES(failures)")
+    assert merge_from_staging_statement("ansi", "hourly", "hourly_staging", ["hour"], ["orders"]) == (
+        "MERGE INTO hourly t USING hourly_staging s ON (t.hour = s.hour) "
+        "WHEN MATCHED THEN UPDATE SET orders = s.orders "
+        "WHEN NOT MATCHED THEN INSERT (hour, orders) VALUES (s.hour, s.orders)")
