@@ -14,6 +14,8 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,25 @@ def _await(*queries) -> None:
         q.awaitTermination()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Start streams with as many state partitions as the cluster has cores.
+
+    A stateful query keeps the shuffle partition count it first started
+    with for the life of its checkpoint, and adaptive execution does not
+    coalesce stateful shuffles. Each replay here starts a fresh checkpoint,
+    so it is sized to the cluster instead of the session default; the
+    session setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: ChargeSettings,
                  resume: bool = False, export=None, reports: bool = False, capped: bool = True) -> MetricsOutputs:
     run = new_run_dir(spark, name)
@@ -76,9 +97,10 @@ def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: Charge
             stream = from_start_positions(stream, starts, settings.broadcast_max_rows)
     outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     dictionary = _dictionary_once(spark, base_dir) if reports else None
-    metrics = start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export,
-                                   report_dictionary=dictionary)
-    rejects = start_rejects_stream(stream, outputs, settings, RUN_TO_END)
+    with _state_partitions(spark):
+        metrics = start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export,
+                                       report_dictionary=dictionary)
+        rejects = start_rejects_stream(stream, outputs, settings, RUN_TO_END)
     _await(metrics, rejects)
     return outputs
 
@@ -138,11 +160,10 @@ def stream_resume(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     middle = lo + (hi - lo) / 2
     first = _stage(spark, base_dir, f"{source}/first", settings, F.col("timestamp") < F.lit(middle))
     pattern = f"{source}/*"
-    stream = _stream(spark, first, pattern)
-    _await(start_metrics_stream(stream, outputs, settings, RUN_TO_END))
+    with _state_partitions(spark):
+        _await(start_metrics_stream(_stream(spark, first, pattern), outputs, settings, RUN_TO_END))
     _stage(spark, base_dir, f"{source}/second", settings, F.col("timestamp") >= F.lit(middle))
-    stream = _stream(spark, first, pattern)
-    _await(start_metrics_stream(stream, outputs, settings, RUN_TO_END))
+    _await(start_metrics_stream(_stream(spark, first, pattern), outputs, settings, RUN_TO_END))
     return outputs.counters.current(spark)
 
 
@@ -172,8 +193,9 @@ def replay_idempotent_publish(spark: SparkSession, base_dir: str,
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     failing = _FailOnce(batch_id=1)
-    query = start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END,
-                                 after_publish=failing)
+    with _state_partitions(spark):
+        query = start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END,
+                                     after_publish=failing)
     try:
         query.awaitTermination()
     except StreamingQueryException:
@@ -186,8 +208,9 @@ def stream_ingest(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     """Validated accepted orders from the topic read from the earliest position."""
     run = new_run_dir(spark, "stream-ingest")
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
-    _await(start_order_intake(_stream(spark, archive, capped=False), f"{run}/out", f"{run}/checkpoints/ingest",
-                              settings, RUN_TO_END))
+    with _state_partitions(spark):
+        _await(start_order_intake(_stream(spark, archive, capped=False), f"{run}/out", f"{run}/checkpoints/ingest",
+                                  settings, RUN_TO_END))
     orders, _ = order_tables(f"{run}/out")
     return orders.history(spark).where(F.col(BATCH_COLUMN) >= 0).drop(BATCH_COLUMN)
 
@@ -207,7 +230,8 @@ def order_fact_stream(spark: SparkSession, base_dir: str, settings: ChargeSettin
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     outputs = FactOutputs(f"{run}/out").create(spark)
     dictionary = _dictionary_once(spark, base_dir)
-    _await(start_fact_stream(_stream(spark, archive, capped=False), outputs, dictionary, settings, RUN_TO_END))
+    with _state_partitions(spark):
+        _await(start_fact_stream(_stream(spark, archive, capped=False), outputs, dictionary, settings, RUN_TO_END))
     return outputs.summary.current(spark)
 
 
@@ -217,8 +241,9 @@ def watermarked_hourly_stream(spark: SparkSession, base_dir: str, lateness: str
     run = new_run_dir(spark, "watermarked-hourly")
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     table = VersionedTable(f"{run}/out/windows", WINDOW_SCHEMA, ["window_start", "window_end", "hour"]).create(spark)
-    _await(start_watermarked_hourly(_stream(spark, archive, capped=False), table, f"{run}/checkpoints/windows",
-                                    lateness, settings, RUN_TO_END))
+    with _state_partitions(spark):
+        _await(start_watermarked_hourly(_stream(spark, archive, capped=False), table, f"{run}/checkpoints/windows",
+                                        lateness, settings, RUN_TO_END))
     return table.current(spark)
 
 
@@ -240,8 +265,9 @@ def custom_metrics(spark: SparkSession, base_dir: str, settings: ChargeSettings
         T.StructField("money", T.DecimalType(28, 2)),
     ])
     table = VersionedTable(f"{run}/out/metrics", schema, ["day", "province_code"]).create(spark)
-    _await(start_custom_metrics(_stream(spark, archive, capped=False), daily_province_metric_set, table,
-                                f"{run}/checkpoints/custom", settings, RUN_TO_END))
+    with _state_partitions(spark):
+        _await(start_custom_metrics(_stream(spark, archive, capped=False), daily_province_metric_set, table,
+                                    f"{run}/checkpoints/custom", settings, RUN_TO_END))
     return table.current(spark)
 
 
