@@ -9,10 +9,12 @@ from decimal import Decimal
 
 import golden
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chargewise.operators import facts, validate
+from chargewise.operators import facts, metrics, validate
 from chargewise.operators.enrich import with_province_name
 from chargewise.sinks.counter_store import KeyValueCounterStore, write_counter_partition
 from chargewise.sinks.versioned import BATCH_COLUMN
@@ -259,3 +261,16 @@ def test_continuous_trigger_picks_up_new_files_until_stopped(spark, scratch_dir)
         assert query.isActive
     finally:
         query.stop()
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(min_value=0, max_value=3), min_size=16, max_size=16))
+def test_any_batch_split_gives_the_batch_totals(spark, tmp_path_factory, assignment):
+    folder = str(tmp_path_factory.mktemp("split"))
+    for part in sorted(set(assignment)):
+        _land(spark, f"{folder}/topic", [i for i, a in enumerate(assignment) if a == part], f"p{part}")
+    outputs = MetricsOutputs(f"{folder}/out").create(spark)
+    start_metrics_stream(_source(spark, f"{folder}/topic"), outputs, trigger=RUN).awaitTermination()
+    streamed = sorted(tuple(r) for r in outputs.counters.current(spark).collect())
+    expected = metrics.counter_rows(metrics.metrics_rollup(validate.accepted_orders(golden.messages_df(spark))))
+    assert streamed == sorted(tuple(r) for r in expected.collect())
