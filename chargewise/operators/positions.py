@@ -69,3 +69,4 @@ def consumer_lag(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
                         ["topic", "partition"], "inner")
             .select("group_id", "topic", "partition", F.col("until_offset").alias("saved_offset"),
                     "end_offset", (F.col("end_offset") - F.col("until_offset")).alias("lag")))
+

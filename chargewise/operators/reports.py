@@ -144,3 +144,27 @@ def late_orders_by_hour(orders: DataFrame) -> DataFrame:
     late = F.when(hour_end.isNotNull(), (F.unix_millis("timestamp") >= hour_end).cast("bigint"))
     return (orders.groupBy("hour")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(late).cast("bigint").alias("late_orders")))
+
+
+def hourly_report_drift(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Hours where the stored hourly report disagrees with a recomputation.
+
+    One row per hour present on either side whose orders or money differ
+    (a missing side counts as NULL; stored NULL money differs from any
+    recomputed money). One aggregation by hour over the union of both sides.
+    """
+    both = (recomputed.select("hour", F.col("orders").alias("orders"), F.col("money").cast(MONEY_TYPE).alias("money"),
+                              F.lit(True).alias("fresh"))
+            .unionByName(stored.select("hour", "orders", F.col("money").cast(MONEY_TYPE).alias("money"),
+                                       F.lit(False).alias("fresh"))))
+    side = (both.groupBy("hour")
+            .agg(F.max(F.when(F.col("fresh"), F.col("orders"))).alias("recomputed_orders"),
+                 F.max(F.when(~F.col("fresh"), F.col("orders"))).alias("stored_orders"),
+                 F.max(F.when(F.col("fresh"), F.col("money"))).alias("recomputed_money"),
+                 F.max(F.when(~F.col("fresh"), F.col("money"))).alias("stored_money"),
+                 F.max(F.col("fresh")).alias("in_recomputed"), F.max(~F.col("fresh")).alias("in_stored")))
+    differs = (~F.col("in_recomputed") | ~F.col("in_stored")
+               | ~F.col("recomputed_orders").eqNullSafe(F.col("stored_orders"))
+               | ~F.col("recomputed_money").eqNullSafe(F.col("stored_money")))
+    return side.where(differs).select("hour", "stored_orders", "recomputed_orders", "stored_money",
+                                      "recomputed_money")

@@ -275,6 +275,12 @@ def late_orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_ops.late_orders_by_hour(_orders(spark, base_dir, carry=["timestamp"], columns=["hour"]))
 
 
+def hourly_report_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours where the stored relational hourly report differs from the landed records."""
+    return report_ops.hourly_report_drift(report_ops.hourly_report(_orders(spark, base_dir, columns=_METRIC_INPUT)),
+                                          tables.hourly_report_store(spark, base_dir))
+
+
 # Offsets and the ledger
 
 
