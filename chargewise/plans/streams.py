@@ -275,15 +275,15 @@ def custom_export(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     """Calls a user-supplied export once per micro-batch with its changed counter rows.
 
     The example export appends each batch's rows to an export log; the result
-    is one row per call: batch_id, changed counter rows, and the batch's
-    order delta on the all-time order counter.
+    is one row per call: batch_id, the number of changed counter rows, and the
+    all-time order total published by that batch.
     """
     run = new_run_dir(spark, "custom-export")
     log = VersionedTable(f"{run}/export-log", COUNTER_SCHEMA, ["key", "field"]).create(spark)
-    _run_metrics(spark, base_dir, "custom-export-job", settings,
+    _run_metrics(spark, base_dir, "custom-export-job", settings, capped=False,
                  export=lambda rows, batch_id: log.write(rows, batch_id))
     history = log.history(spark).where(F.col(BATCH_COLUMN) >= 0)
     return (history.groupBy(F.col(BATCH_COLUMN).alias("batch_id"))
             .agg(F.count(F.lit(1)).alias("changed_rows"),
-                 F.max(F.when(F.col("key") == f"{settings.key_prefix}orders", F.col("value").cast("bigint")))
+                 F.max(F.when(F.col("key") == f"{settings.key_prefix}orders", F.col("value").try_cast("bigint")))
                  .alias("orders_total")))
