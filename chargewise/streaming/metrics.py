@@ -64,11 +64,12 @@ REJECT_SCHEMA = T.StructType([
 class MetricsOutputs:
     """Where the job publishes, and the views read back from it.
 
-    Per micro-batch the job writes two things, in order: the counters (the
-    published store) and then the batch's changed groups, which include the
-    ledger cells holding the end offsets read. The rollup, the hourly and
-    failure reports and the ledger are views over the changed groups: the
-    latest emitted row of each group.
+    Per micro-batch the job writes, in order: the counters (the published
+    store), the exported hourly and failure report rows (when report export
+    is on), and last the batch's changed groups, which include the ledger
+    cells holding the end offsets read. The rollup, the hourly report and the
+    ledger are views over the changed groups: the latest emitted row of each
+    group.
     """
 
     root: str
