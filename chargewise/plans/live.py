@@ -60,18 +60,19 @@ class LiveJob:
         self.rejects.stop()
 
 
-def _starting_offsets(spark: SparkSession, commits_path: str | None, group_id: str) -> str:
+def starting_offsets(spark: SparkSession, commits_path: str | None, group_id: str) -> str:
+    """The Kafka ``startingOffsets`` for a group: its saved positions, else ``earliest``."""
     if not commits_path:
         return "earliest"
     starts = start_positions(spark.read.parquet(commits_path), group_id)
-    return "earliest" if starts.isEmpty() else kafka_starting_offsets(starts)
+    return "earliest" if starts.isEmpty() else kafkastarting_offsets(starts)
 
 
 def live_source(spark: SparkSession, config: LiveJobConfig,
                 settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     cap = settings.max_records_per_partition_per_batch * config.partitions
     return read_kafka_stream(spark, config.bootstrap_servers, config.topic,
-                             _starting_offsets(spark, config.ledger_commits, settings.group_id),
+                             starting_offsets(spark, config.ledger_commits, settings.group_id),
                              cap, config.kafka_options)
 
 

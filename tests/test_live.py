@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from chargewise.plans.live import _starting_offsets
+from chargewise.plans.live import starting_offsets
 from chargewise.sources.topic import kafka_starting_offsets
 
 
-def test_saved_positions_become_starting_offsets(spark, scratch_dir):
+def test_saved_positions_becomestarting_offsets(spark, scratch_dir):
     t = dt.datetime(2026, 3, 1)
     commits = spark.createDataFrame(
         [(1, "charge-rt", "topup-notify-0", "120", t), (2, "charge-rt", "topup-notify-0", "150", t + dt.timedelta(1)),
@@ -18,13 +18,13 @@ def test_saved_positions_become_starting_offsets(spark, scratch_dir):
         "write_id bigint, group_id string, field string, until_offset string, written_at timestamp")
     path = f"{scratch_dir}/offset_commits.parquet"
     commits.write.parquet(path)
-    offsets = json.loads(_starting_offsets(spark, path, "charge-rt"))
+    offsets = json.loads(starting_offsets(spark, path, "charge-rt"))
     assert offsets == {"topup-notify": {"0": 150, "3": 42}}
-    assert _starting_offsets(spark, path, "nobody") == "earliest"
-    assert _starting_offsets(spark, None, "charge-rt") == "earliest"
+    assert starting_offsets(spark, path, "nobody") == "earliest"
+    assert starting_offsets(spark, None, "charge-rt") == "earliest"
 
 
 def test_starting_offsets_json_groups_by_topic(spark):
     starts = spark.createDataFrame([("a-b", 0, 5), ("a-b", 1, 7), ("c", 2, 9)],
                                    "topic string, partition int, start_offset bigint")
-    assert json.loads(kafka_starting_offsets(starts)) == {"a-b": {"0": 5, "1": 7}, "c": {"2": 9}}
+    assert json.loads(kafkastarting_offsets(starts)) == {"a-b": {"0": 5, "1": 7}, "c": {"2": 9}}
