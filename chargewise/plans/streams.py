@@ -34,6 +34,7 @@ from chargewise.sources.topic import (ArchiveInfo, from_start_positions, read_ar
 from chargewise.streaming.facts import FactOutputs, start_fact_stream
 from chargewise.streaming.ingest import intake_sizes, order_tables, start_intake_report, start_order_intake
 from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, start_rejects_stream
+from chargewise.streaming.progress import RETENTION_CONF, progress_frame
 from chargewise.streaming.windows import WINDOW_SCHEMA, start_custom_metrics, start_watermarked_hourly
 
 RUN_TO_END = {"availableNow": True}
@@ -66,6 +67,17 @@ def _await(*queries) -> None:
         q.awaitTermination()
 
 
+@contextmanager
+def _keep_progress(spark: SparkSession, batches: int):
+    """Keep the progress reports of at least ``batches`` micro-batches on the query."""
+    previous = spark.conf.get(RETENTION_CONF)
+    spark.conf.set(RETENTION_CONF, str(max(int(previous), batches)))
+    try:
+        yield
+    finally:
+        spark.conf.set(RETENTION_CONF, previous)
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession):
     """Start streams with as many state partitions as the cluster has cores.
@@ -105,6 +117,23 @@ def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: Charge
     return outputs
 
 
+def stream_progress(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Micro-batch figures of the live job over the landed topic under the intake cap.
+
+    One row per non-empty micro-batch: records read, records per second,
+    batch duration and the rows the running totals hold in state, which grow
+    with the hours and provinces seen and never shrink.
+    """
+    run = new_run_dir(spark, "stream-progress")
+    archive = _stage(spark, base_dir, f"{run}/archive", settings)
+    outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
+    files = spark.read.parquet(archive.path).inputFiles()
+    with _state_partitions(spark), _keep_progress(spark, len(files) + 10):
+        query = start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END)
+    query.awaitTermination()
+    return progress_frame(spark, query)
+
+
 def realtime_charge_metrics(spark: SparkSession, base_dir: str,
                             settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The live job over the landed topic: counters after every record is read.

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import golden
 import pytest
+import support
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import facts, metrics, validate
 from chargewise.operators.enrich import with_province_name
+from chargewise.plans.streams import stream_progress
 from chargewise.sinks.counter_store import KeyValueCounterStore, write_counter_partition
 from chargewise.sinks.versioned import BATCH_COLUMN
 from chargewise.sources.dictionary import province_dictionary
@@ -274,3 +276,14 @@ def test_any_batch_split_gives_the_batch_totals(spark, tmp_path_factory, assignm
     streamed = sorted(tuple(r) for r in outputs.counters.current(spark).collect())
     expected = metrics.counter_rows(metrics.metrics_rollup(validate.accepted_orders(golden.messages_df(spark))))
     assert streamed == sorted(tuple(r) for r in expected.collect())
+
+
+def test_stream_progress_accounts_for_every_position(spark):
+    folder = support.data_dir("sf0.001")
+    rows = sorted(stream_progress(spark, folder).collect())
+    positions = spark.read.parquet(f"{folder}/charge_messages.parquet").select(
+        "topic", "partition", "offset").distinct().count()
+    assert sum(r.input_rows for r in rows) == positions
+    assert len({r.batch_id for r in rows}) == len(rows)
+    states = [r.state_rows for r in rows]
+    assert states == sorted(states) and states[-1] > 0
