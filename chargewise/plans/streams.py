@@ -128,10 +128,11 @@ def stream_progress(spark: SparkSession, base_dir: str, settings: ChargeSettings
     archive = _stage(spark, base_dir, f"{run}/archive", settings)
     outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     files = spark.read.parquet(archive.path).inputFiles()
-    with _state_partitions(spark), _keep_progress(spark, len(files) + 10):
-        query = start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END)
-    query.awaitTermination()
-    return progress_frame(spark, query)
+    with _keep_progress(spark, len(files) + 10):
+        with _state_partitions(spark):
+            query = start_metrics_stream(_stream(spark, archive), outputs, settings, RUN_TO_END)
+        query.awaitTermination()
+        return progress_frame(spark, query)
 
 
 def realtime_charge_metrics(spark: SparkSession, base_dir: str,
