@@ -74,12 +74,13 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
     ``starting_offsets`` is ``earliest`` or the JSON made by
     ``kafka_starting_offsets``; with it the source reads only the listed
-    partitions, like an assignment with saved positions.
+    partitions, like an assignment with saved positions. Offsets lost to
+    retention fail the query (Spark's default) rather than silently
+    undercounting; ``extra_options`` can relax that.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if starting_offsets == "earliest":
         reader = reader.option("subscribe", topic)
     else:
