@@ -6,6 +6,7 @@ folder. Reads list only the columns a job uses so the scan prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 CHARGE_MESSAGES = "charge_messages"
@@ -38,10 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     parse. Scans that already have enough partitions (any large input) are
     returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # Sessions without the RDD API (Spark Connect) read the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def offset_commits(spark: SparkSession, base_dir: str) -> DataFrame:
