@@ -287,3 +287,31 @@ def test_stream_progress_accounts_for_every_position(spark):
     assert len({r.batch_id for r in rows}) == len(rows)
     states = [r.state_rows for r in rows]
     assert states == sorted(states) and states[-1] > 0
+
+
+class PipelinedClient:
+    """A made-up client with a pipeline that applies queued writes on execute."""
+
+    def __init__(self):
+        self.store, self.queued, self.flushes = {}, [], 0
+
+    def pipeline(self, transaction=False):
+        return self
+
+    def set(self, key, value):
+        self.queued.append(((key, ""), value))
+
+    def hset(self, key, field, value):
+        self.queued.append(((key, field), value))
+
+    def execute(self):
+        self.store.update(self.queued)
+        self.queued, self.flushes = [], self.flushes + 1
+
+
+def test_key_value_publish_uses_the_pipeline_in_batches():
+    rows = [{"key": "RTC:orderPH", "field": f"20240101{h:02d}", "value": str(h)} for h in range(5)]
+    client = PipelinedClient()
+    assert write_counter_partition(iter(rows), client, batch_size=2) == 5
+    assert client.flushes == 3 and not client.queued
+    assert client.store[("RTC:orderPH", "2024010104")] == "4"
