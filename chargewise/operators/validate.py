@@ -119,7 +119,7 @@ def accepted_orders(messages: DataFrame, settings: ChargeSettings = DEFAULT_SETT
     runs before that shuffle, so only accepted orders are exchanged.
     """
     carry = carry or []
-    wanted = [c for c in (columns or ORDER_COLUMNS) if c not in POSITION]
+    wanted = [c for c in (ORDER_COLUMNS if columns is None else columns) if c not in POSITION]
     rows = (classify(parse_records(messages, carry), settings)
             .where(F.col("disposition") == ACCEPTED)
             .select(*POSITION, *wanted, *[c for c in carry if c not in wanted]))

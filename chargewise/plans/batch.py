@@ -41,6 +41,7 @@ def _orders(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAU
 # Order columns each family of queries reads; only these cross the copy-removing shuffle.
 _METRIC_INPUT = metric_ops.METRIC_INPUT_COLUMNS
 _DURATION_INPUT = ["is_success", "notify_time", "request_id"]
+_MONEY_INPUT = ["fee", "is_success"]
 
 
 def spreaded_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,31 +181,32 @@ def order_fact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.total_orders(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.total_orders(_orders(spark, base_dir, columns=[]))
 
 
 def total_successes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.total_successes(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.total_successes(_orders(spark, base_dir, columns=["is_success"]))
 
 
 def total_money(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.total_money(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.total_money(_orders(spark, base_dir, columns=_MONEY_INPUT))
 
 
 def orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.orders_by_hour(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.orders_by_hour(_orders(spark, base_dir, columns=["hour"]))
 
 
 def orders_by_hour_province(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.orders_by_hour_province(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.orders_by_hour_province(_orders(spark, base_dir, columns=["hour", "province_code"]))
 
 
 def money_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.money_by_hour(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.money_by_hour(_orders(spark, base_dir, columns=["hour", *_MONEY_INPUT]))
 
 
 def failures_by_hour_province(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metric_ops.failures_by_hour_province(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return metric_ops.failures_by_hour_province(
+        _orders(spark, base_dir, columns=["hour", "province_code", "is_success"]))
 
 
 def metrics_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def counter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and money per notification hour."""
-    return report_ops.hourly_report(_orders(spark, base_dir, columns=_METRIC_INPUT))
+    return report_ops.hourly_report(_orders(spark, base_dir, columns=["hour", *_MONEY_INPUT]))
 
 
 def failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
