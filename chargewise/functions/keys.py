@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Everything before the last hyphen is the topic; the rest is the partition.
-_FIELD_PATTERN = r"^(.*)-([^-]*)$"
+_FIELD_PATTERN = r"(?s)^(.*)-([^-]*)\z"
 # A partition number written the way it is read back: no sign, no padding.
-_PARTITION_PATTERN = r"^(0|[1-9][0-9]*)$"
+_PARTITION_PATTERN = r"^(0|[1-9][0-9]*)\z"
 
 
 def split_topic_partition(field: Column) -> tuple[Column, Column]:

@@ -30,7 +30,8 @@ PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -38,9 +39,19 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _is_one_value(text: Column) -> Column:
+    """False when more text follows the first JSON value, which the parser itself doesn't read.
+
+    An object whose only closing brace is its last character has nothing after it. Others are
+    read once more, as the only element of an array.
+    """
+    alone = F.instr(text, "}") == F.length(text)
+    return alone | F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_payload(text: Column) -> Column:
-    """A struct of the six wire fields as text plus the corrupt-record column."""
-    return F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    """A struct of the six wire fields as text plus the corrupt-record column; NULL if text follows it."""
+    return F.when(_is_one_value(text), F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS))
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal amount: optional sign, digits, optional point followed by digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# (\z is the very end of the text; $ would let a final newline pass.)
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # At least one character outside the Unicode White_Space property
 # (so tab, space and the ideographic space U+3000 all count as blank).
 NOT_BLANK_PATTERN = r"[^\p{IsWhite_Space}]"

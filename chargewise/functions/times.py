@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 86_400_000
 
-_COMPACT_PATTERN = r"^[0-9]{17}$"
-_HOUR_PATTERN = r"^[0-9]{10}$"
+_COMPACT_PATTERN = r"^[0-9]{17}\z"
+_HOUR_PATTERN = r"^[0-9]{10}\z"
 
 
 def hour_bucket(text: Column) -> Column:

@@ -129,21 +129,21 @@ def export_reports(spark: SparkSession, hourly: DataFrame, failures: DataFrame,
 
 def relational_report_export(spark: SparkSession, base_dir: str,
                              settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Exports the reports over the existing relational report rows, twice.
+    """Exports the reports over the existing relational report rows.
 
-    The second export repeats the first, showing the merge leaves the same
-    rows. Returns the hourly target with the ``written`` flag of the export.
+    The payloads are parsed once, into the few typed columns that both
+    reports read. Exporting again leaves the same rows. Returns the hourly
+    target with the ``written`` flag of the export.
     """
     run = new_run_dir(spark, "relational-report-export")
-    orders = batch.report_orders(spark, base_dir)
+    batch.report_orders(spark, base_dir).write.parquet(f"{run}/orders")
+    orders = spark.read.parquet(f"{run}/orders")
     dictionary = province_dictionary(tables.province_lines(spark, base_dir))
     hourly = report_ops.hourly_report(orders)
     failures = report_ops.failure_report(orders, dictionary, settings)
     store = tables.hourly_report_store(spark, base_dir)
     hourly_target, failure_target = f"{run}/hourly_report", f"{run}/failure_report"
-    for attempt in range(2):
-        export_reports(spark, hourly, failures, hourly_target, failure_target, store,
-                       f"{run}/staging-{attempt}", settings)
+    export_reports(spark, hourly, failures, hourly_target, failure_target, store, f"{run}/staging", settings)
     return spark.read.parquet(hourly_target).select("hour", "orders", "money", "written")
 
 

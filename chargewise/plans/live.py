@@ -1,16 +1,22 @@
 """The live job as deployed: the topic through Kafka, a 3-second trigger, capped intake.
 
-``run_live_job`` starts the metrics query and the rejects quarantine on the
-Kafka source. At start it reads the consumer group's saved positions from
-the ledger table; when the group has any, only those partitions are read,
-each from its saved offset, otherwise every partition from the earliest
-offset. The intake cap is the per-partition rate times the trigger interval
-times the number of partitions, given to Kafka as ``maxOffsetsPerTrigger``.
-
-Counters go to the versioned table under ``output_root`` and, when a client
-factory is given, to a key-value server as absolute values. The queries run
-until stopped; restarting with the same ``output_root`` resumes from the
-checkpoints.
+``run_live_job`` starts the metrics query and the rejects quarantine. Each
+start with a fresh checkpoint is a *run* with a folder of its own under the
+output root:
+
+* while a run's checkpoint exists, a restart goes on from it;
+* without it, the next run starts from the positions that the last run saved, and
+  its counters continue the totals that belong to these positions;
+* the very first run starts from the consumer group's positions in the ledger
+  table, if it has any, and otherwise from the earliest offset.
+
+When the group has saved positions, only those partitions are read. The intake
+cap is the per-partition rate times the trigger interval times the number of
+partitions, given to Kafka as ``maxOffsetsPerTrigger``.
+
+Counters go to the versioned table of the run and, when a client factory is
+given, to a key-value server as absolute values. ``export`` gets the changed
+counter rows of every micro-batch, for example to merge them into a database.
 """
 
 from __future__ import annotations
@@ -19,25 +25,30 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import KeyValueClient, KeyValueCounterStore
+from chargewise.sinks.versioned import BATCH_COLUMN, BEFORE_FIRST_BATCH
 from chargewise.sources.dictionary import province_dictionary, read_dictionary_text
 from chargewise.sources.ledger import start_positions
 from chargewise.sources.topic import kafka_starting_offsets, read_kafka_stream
 from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, start_rejects_stream
 
+METRICS_QUERY, REJECTS_QUERY = "live-metrics", "live-rejects"
+
 
 @dataclass(frozen=True)
 class LiveJobConfig:
-    bootstrap_servers: str
-    topic: str
     output_root: str
-    partitions: int
+    bootstrap_servers: str = ""
+    topic: str = ""
+    partitions: int = 1
     ledger_commits: str | None = None
     dictionary_path: str | None = None
     key_value_client: Callable[[], KeyValueClient] | None = None
+    export: Callable[[DataFrame, int], None] | None = None
     kafka_options: dict | None = None
     rocksdb_state: bool = True
 
@@ -60,26 +71,62 @@ class LiveJob:
         self.rejects.stop()
 
 
-def starting_offsets(spark: SparkSession, commits_path: str | None, group_id: str) -> str:
-    """The Kafka ``startingOffsets`` for a group: its saved positions, else ``earliest``."""
+def saved_starts(spark: SparkSession, commits_path: str | None, group_id: str) -> DataFrame | None:
+    """A group's positions in the ledger table, or None without any."""
     if not commits_path:
-        return "earliest"
+        return None
     starts = start_positions(spark.read.parquet(commits_path), group_id)
-    return "earliest" if starts.isEmpty() else kafka_starting_offsets(starts)
+    return None if starts.isEmpty() else starts
 
 
-def live_source(spark: SparkSession, config: LiveJobConfig,
-                settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    cap = settings.max_records_per_partition_per_batch * config.partitions
-    return read_kafka_stream(spark, config.bootstrap_servers, config.topic,
-                             starting_offsets(spark, config.ledger_commits, settings.group_id),
-                             cap, config.kafka_options)
+def starting_offsets(spark: SparkSession, commits_path: str | None, group_id: str) -> str:
+    """The Kafka ``startingOffsets`` for a group: its saved positions, else ``earliest``."""
+    starts = saved_starts(spark, commits_path, group_id)
+    return "earliest" if starts is None else kafka_starting_offsets(starts)
 
 
-def run_live_job(spark: SparkSession, config: LiveJobConfig,
-                 settings: ChargeSettings = DEFAULT_SETTINGS) -> LiveJob:
+def live_source(spark: SparkSession, config: LiveJobConfig, starts: DataFrame | None,
+                settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The topic from the given positions on, or from its beginning."""
+    cap = settings.max_records_per_partition_per_batch * config.partitions
+    offsets = "earliest" if starts is None else kafka_starting_offsets(starts)
+    return read_kafka_stream(spark, config.bootstrap_servers, config.topic, offsets, cap, config.kafka_options)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def open_run(spark: SparkSession, config: LiveJobConfig,
+             settings: ChargeSettings = DEFAULT_SETTINGS) -> tuple[MetricsOutputs, DataFrame | None]:
+    """The outputs of the run to go on with or to begin, and where to read from if it has no checkpoint."""
+    def outputs(number: int) -> MetricsOutputs:
+        return MetricsOutputs(f"{config.output_root.rstrip('/')}/run-{number}", settings.group_id)
+
+    number = 0
+    # A run's positions are written after its counters, so a run that has them began in full.
+    while _exists(spark, f"{outputs(number + 1).changes.path}/{BATCH_COLUMN}={BEFORE_FIRST_BATCH}/_SUCCESS"):
+        number += 1
+    if number == 0:
+        return outputs(1).create(spark), saved_starts(spark, config.ledger_commits, settings.group_id)
+    last = outputs(number).create(spark)
+    saved = last.current_ledger(spark).select("topic", "partition", F.col("until_offset").alias("start_offset"))
+    starts = saved_starts(spark, config.ledger_commits, settings.group_id) if saved.isEmpty() else saved
+    if _exists(spark, last.checkpoint(METRICS_QUERY)):
+        return last, starts
+    return outputs(number + 1).continue_from(spark, last), starts
+
+
+def run_live_job(spark: SparkSession, config: LiveJobConfig, settings: ChargeSettings = DEFAULT_SETTINGS,
+                 source: Callable[[DataFrame | None], DataFrame] | None = None,
+                 trigger: dict | None = None) -> LiveJob:
     """Starts the live metrics job; returns the running queries.
 
+    ``source`` makes the stream of topic records from the saved positions
+    (``topic, partition, start_offset``, or None for all records); by default it
+    is the Kafka topic. A query with a checkpoint reads on from there in any case.
+
     State lives in RocksDB by default, so it can outgrow executor memory
     (one row per hour and province, kept for ever) and commits only the
     changed rows each micro-batch. The provider must stay the same across
@@ -88,13 +135,17 @@ def run_live_job(spark: SparkSession, config: LiveJobConfig,
     if config.rocksdb_state:
         for key, value in ROCKSDB_STATE.items():
             spark.conf.set(key, value)
-    stream = live_source(spark, config, settings)
-    outputs = MetricsOutputs(config.output_root, settings.group_id).create(spark)
+    outputs, starts = open_run(spark, config, settings)
+    if starts is not None:
+        starts = starts.checkpoint(eager=True)
+    stream = source(starts) if source else live_source(spark, config, starts, settings)
     store = KeyValueCounterStore(config.key_value_client) if config.key_value_client else None
-    trigger = {"processingTime": settings.trigger_interval}
+    trigger = trigger or {"processingTime": settings.trigger_interval}
     dictionary = (province_dictionary(read_dictionary_text(spark, config.dictionary_path)).checkpoint(eager=True)
                   if config.dictionary_path else None)
-    metrics = start_metrics_stream(stream, outputs, settings, trigger, counter_store=store,
-                                   report_dictionary=dictionary, name="live-metrics")
-    rejects = start_rejects_stream(stream, outputs, settings, trigger, name="live-rejects")
+    base = outputs.base_counters(spark)
+    metrics = start_metrics_stream(stream, outputs, settings, trigger, counter_store=store, export=config.export,
+                                   report_dictionary=dictionary, name=METRICS_QUERY,
+                                   base=None if base.isEmpty() else base)
+    rejects = start_rejects_stream(stream, outputs, settings, trigger, name=REJECTS_QUERY)
     return LiveJob(metrics, rejects, outputs)

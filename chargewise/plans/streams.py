@@ -30,7 +30,7 @@ from chargewise.sources import ledger as ledger_src
 from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
 from chargewise.sources.topic import (ArchiveInfo, from_start_positions, read_archive_stream,
-                                      stage_topic_archive)
+                                      stage_by_arrival, stage_topic_archive)
 from chargewise.streaming.facts import FactOutputs, start_fact_stream
 from chargewise.streaming.ingest import intake_sizes, order_tables, start_intake_report, start_order_intake
 from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, start_rejects_stream
@@ -45,11 +45,14 @@ REPLAY_FILES_PER_PARTITION = 10
 
 
 def _stage(spark: SparkSession, base_dir: str, path: str, settings: ChargeSettings,
-           where=None) -> ArchiveInfo:
+           where=None, capped: bool = True, starts: DataFrame | None = None) -> ArchiveInfo:
+    """Stage the landed topic; only replays under the intake cap need small files."""
     messages = tables.charge_messages(spark, base_dir)
     if where is not None:
         messages = messages.where(where)
-    return stage_topic_archive(messages, path, settings.max_records_per_partition_per_batch)
+    if starts is not None:
+        messages = from_start_positions(messages, starts, settings.broadcast_max_rows)
+    return stage_topic_archive(messages, path, settings.max_records_per_partition_per_batch if capped else None)
 
 
 def _stream(spark: SparkSession, archive: ArchiveInfo, path: str | None = None, capped: bool = True) -> DataFrame:
@@ -98,22 +101,24 @@ def _state_partitions(spark: SparkSession):
 
 
 def _run_metrics(spark: SparkSession, base_dir: str, name: str, settings: ChargeSettings,
-                 resume: bool = False, export=None, reports: bool = False, capped: bool = True) -> MetricsOutputs:
+                 resume: bool = False, export=None, reports: bool = False, capped: bool = True,
+                 quarantine: bool = False) -> MetricsOutputs:
     run = new_run_dir(spark, name)
-    archive = _stage(spark, base_dir, f"{run}/archive", settings)
-    stream = _stream(spark, archive, capped=capped)
+    starts = None
     if resume:
-        starts = ledger_src.start_positions(tables.offset_commits(spark, base_dir),
-                                            settings.group_id).checkpoint(eager=True)
-        if not starts.isEmpty():
-            stream = from_start_positions(stream, starts, settings.broadcast_max_rows)
+        saved = ledger_src.start_positions(tables.offset_commits(spark, base_dir),
+                                           settings.group_id).checkpoint(eager=True)
+        starts = None if saved.isEmpty() else saved
+    archive = _stage(spark, base_dir, f"{run}/archive", settings, capped=capped, starts=starts)
+    stream = _stream(spark, archive, capped=capped)
     outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     dictionary = _dictionary_once(spark, base_dir) if reports else None
     with _state_partitions(spark):
-        metrics = start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export,
-                                       report_dictionary=dictionary)
-        rejects = start_rejects_stream(stream, outputs, settings, RUN_TO_END)
-    _await(metrics, rejects)
+        queries = [start_metrics_stream(stream, outputs, settings, RUN_TO_END, export=export,
+                                        report_dictionary=dictionary)]
+        if quarantine:
+            queries.append(start_rejects_stream(stream, outputs, settings, RUN_TO_END))
+    _await(*queries)
     return outputs
 
 
@@ -142,14 +147,15 @@ def realtime_charge_metrics(spark: SparkSession, base_dir: str,
     Resumes from the consumer group's saved positions when it has any, and
     exports the hourly and failure reports every micro-batch.
     """
-    outputs = _run_metrics(spark, base_dir, "realtime-charge-metrics", settings, resume=True, reports=True)
+    outputs = _run_metrics(spark, base_dir, "realtime-charge-metrics", settings, resume=True, reports=True,
+                           quarantine=True)
     return outputs.counters.current(spark)
 
 
 def offset_ledger_write(spark: SparkSession, base_dir: str,
                         settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ledger the live job leaves after reading the topic from the earliest position."""
-    outputs = _run_metrics(spark, base_dir, "offset-ledger-write", settings)
+    outputs = _run_metrics(spark, base_dir, "offset-ledger-write", settings, capped=False)
     return outputs.current_ledger(spark)
 
 
@@ -267,13 +273,25 @@ def order_fact_stream(spark: SparkSession, base_dir: str, settings: ChargeSettin
 
 def watermarked_hourly_stream(spark: SparkSession, base_dir: str, lateness: str = "6 hours",
                               settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Hourly orders and money over event-time windows with a lateness bound."""
+    """Hourly orders and money over event-time windows with a lateness bound.
+
+    The topic is replayed in the order of arrival, a day at a time, so an
+    order is only dropped if it arrived later than the bound.
+    """
+    return watermarked_hourly_replay(spark, tables.charge_messages(spark, base_dir), lateness, settings)
+
+
+def watermarked_hourly_replay(spark: SparkSession, messages: DataFrame, lateness: str = "6 hours",
+                              settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hourly windows of the given landed records, replayed as they arrived."""
     run = new_run_dir(spark, "watermarked-hourly")
-    archive = _stage(spark, base_dir, f"{run}/archive", settings)
     table = VersionedTable(f"{run}/out/windows", WINDOW_SCHEMA, ["window_start", "window_end", "hour"]).create(spark)
+    if messages.isEmpty():
+        return table.current(spark)
+    files = stage_by_arrival(messages, f"{run}/archive")
     with _state_partitions(spark):
-        _await(start_watermarked_hourly(_stream(spark, archive, capped=False), table, f"{run}/checkpoints/windows",
-                                        lateness, settings, RUN_TO_END))
+        _await(start_watermarked_hourly(read_archive_stream(spark, f"{run}/archive", files), table,
+                                        f"{run}/checkpoints/windows", lateness, settings, RUN_TO_END))
     return table.current(spark)
 
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# Seconds in each unit that a trigger interval may be given in.
+SECONDS = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600}
+
 
 @dataclass(frozen=True)
 class ChargeSettings:
@@ -31,8 +34,9 @@ class ChargeSettings:
 
     @property
     def max_records_per_partition_per_batch(self) -> int:
-        seconds = int(self.trigger_interval.split()[0])
-        return self.max_rate_per_partition * seconds
+        """Records of one topic partition that one trigger interval may bring, one at least."""
+        number, unit = self.trigger_interval.split()
+        return max(1, int(self.max_rate_per_partition * float(number) * SECONDS[unit.rstrip("s")]))
 
 
 DEFAULT_SETTINGS = ChargeSettings()

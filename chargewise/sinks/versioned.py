@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+# Version of the rows that a table starts with; every batch is later.
+BEFORE_FIRST_BATCH = -1
 
 
 class VersionedTable:
@@ -28,7 +30,7 @@ class VersionedTable:
         A table that already exists (a restarted job) is left as it is.
         """
         spark.createDataFrame([], self.schema).write.mode("ignore").parquet(
-            f"{self.path}/{BATCH_COLUMN}=-1")
+            f"{self.path}/{BATCH_COLUMN}={BEFORE_FIRST_BATCH}")
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:

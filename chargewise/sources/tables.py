@@ -15,6 +15,9 @@ PROVINCE_LINES = "province_lines"
 COUNTER_SNAPSHOT = "counter_snapshot"
 HOURLY_REPORT_STORE = "hourly_report_store"
 
+# Scans of up to this many partitions are spread before payloads are parsed.
+FEW_TASKS = 4
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -32,12 +35,12 @@ def charge_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Round-robin a scan that only a few tasks would read.
 
     A landed file written as one large row group is read by one task, which
     would then parse every payload alone. Spreading it first lets every core
-    parse. Scans that already have enough partitions (any large input) are
-    returned unchanged, so no shuffle is added at scale.
+    parse. A scan of more than ``FEW_TASKS`` partitions is returned unchanged,
+    whatever the size of the cluster, so no shuffle is added at scale.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -45,7 +48,7 @@ def spread(df: DataFrame) -> DataFrame:
     except (AttributeError, PySparkNotImplementedError):
         # Sessions without the RDD API (Spark Connect) read the scan as it is.
         return df
-    return df.repartition(cores) if partitions < cores else df
+    return df.repartition(cores) if partitions <= FEW_TASKS and partitions < cores else df
 
 
 def offset_commits(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargewise.functions.times import MILLIS_PER_DAY
 from chargewise.sources.dictionary import for_join
 
 MESSAGE_SCHEMA = T.StructType([
@@ -34,7 +35,7 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 @dataclass(frozen=True)
 class ArchiveInfo:
     path: str
-    records_per_file: int
+    records_per_file: int | None
     partitions: int
 
 
@@ -43,22 +44,54 @@ def topic_partition_count(messages: DataFrame) -> int:
     return messages.select("topic", "partition").distinct().count()
 
 
-def stage_topic_archive(messages: DataFrame, path: str, records_per_file: int) -> ArchiveInfo:
+def stage_topic_archive(messages: DataFrame, path: str, records_per_file: int | None = None) -> ArchiveInfo:
     """Write landed records as a replayable topic: each position once, in order.
 
     Identical landed copies are removed; range partitioning on the position
     keeps every output file inside one partition's offset order without
-    sending a busy topic partition to a single task.
+    sending a busy topic partition to a single task. Without
+    ``records_per_file`` the files are as large as the shuffle makes them.
     """
     records = messages.select(*MESSAGE_COLUMNS).distinct()
     (records.repartitionByRange("topic", "partition", "offset")
      .sortWithinPartitions("topic", "partition", "offset")
-     .write.option("maxRecordsPerFile", records_per_file)
+     .write.option("maxRecordsPerFile", records_per_file or 0)
      .mode("errorifexists").parquet(path))
     partitions = topic_partition_count(records.sparkSession.read.parquet(path))
     return ArchiveInfo(path, records_per_file, partitions)
 
 
+def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 500_000) -> int:
+    """Write landed records as a replayable topic in the order in which they arrived, day by day.
+
+    The file source reads files in the order of their modification time, so
+    the days are written one after another. Returns how many files a
+    day has: read that many per trigger, and every micro-batch is one day
+    of arrivals over all partitions. Days with too few records to fill their
+    files are written together with the days after them.
+    """
+    day = F.floor(F.unix_millis("timestamp") / MILLIS_PER_DAY)
+    records = messages.select(*MESSAGE_COLUMNS)
+    days = [(r["day"], r["count"]) for r in records.groupBy(day.alias("day")).count().orderBy("day").collect()]
+    files = max([1, *(rows // records_per_file for _, rows in days)])
+    least = 1 if files == 1 else 1_000 * files
+    starts, held = [], least
+    for start, rows in days:
+        if held >= least:
+            starts.append(start)
+            held = 0
+        held += rows
+    if held < least and len(starts) > 1:
+        starts.pop()
+    for i, start in enumerate(starts):
+        arrived = (day >= start) if start is not None else day.isNull()
+        if i + 1 < len(starts):
+            arrived = (arrived & (day < starts[i + 1])) if start is not None else arrived
+        (records.where(arrived).distinct().repartition(files)
+         .write.mode("append").parquet(path))
+    return files
+
+
 def read_archive_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A staged archive as a stream of topic records."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)

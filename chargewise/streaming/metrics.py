@@ -24,11 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargewise.functions.keys import topic_partition_field
 from chargewise.functions.times import MILLIS_PER_HOUR, hour_start_millis
+from chargewise.operators.counters import counter_snapshot_merge
 from chargewise.operators.metrics import MONEY_TYPE, ROLLUP_COLUMNS, counter_rows
 from chargewise.operators.validate import ACCEPTED, REJECT_REASONS, classify, parse_records
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import CounterStore, TableCounterStore
-from chargewise.sinks.versioned import VersionedTable
+from chargewise.sinks.versioned import BATCH_COLUMN, BEFORE_FIRST_BATCH, VersionedTable
 from chargewise.sources.dictionary import for_join
 
 LEDGER_GRAIN = -1
@@ -97,6 +98,23 @@ class MetricsOutputs:
         self.reports.create(spark)
         return self
 
+    def continue_from(self, spark: SparkSession, earlier: MetricsOutputs) -> MetricsOutputs:
+        """Start these outputs with the counters and positions that an earlier stream left.
+
+        Counters and positions both come from the earlier stream's changed
+        groups, which are written together, so they belong to the same records
+        even if that stream died between publishing and saving.
+        """
+        counters = counter_snapshot_merge(earlier.base_counters(spark), counter_rows(earlier.rollup(spark)))
+        self.counters.table.write(counters, BEFORE_FIRST_BATCH)
+        self.changes.write(earlier.changes.current(spark).where(F.col("grain") == LEDGER_GRAIN), BEFORE_FIRST_BATCH)
+        return self.create(spark)
+
+    def base_counters(self, spark: SparkSession) -> DataFrame:
+        """The counters that this stream started with; none unless it continues an earlier one."""
+        return (self.counters.table.history(spark).where(F.col(BATCH_COLUMN) == BEFORE_FIRST_BATCH)
+                .select("key", "field", "value"))
+
     def exported_hourly(self, spark: SparkSession) -> DataFrame:
         """The hourly report as exported batch by batch."""
         return (self.reports.current(spark).where(F.col("report") == "hourly")
@@ -162,7 +180,9 @@ def metric_cells(records: DataFrame) -> DataFrame:
     cells = F.array(
         F.when(ok, _cell(0, F.col("hour"), F.col("province_code"), None, None, one, s, f, money, None, None)),
         F.when(ok, _cell(1, F.col("hour"), None, None, None, one, s, f, money, late, None)),
-        F.when(ok, _cell(3, None, None, None, None, one, s, f, money, None, None)),
+        # Every record adds to the totals, so these exist, as zeros, before the first order.
+        _cell(3, None, None, None, None, ok.cast("int"), F.when(ok, s).otherwise(0), F.when(ok, f).otherwise(0),
+              F.when(ok, money), None, None),
         _cell(LEDGER_GRAIN, None, None, F.col("topic"), F.col("partition"), zero, zero, zero, None, None,
               F.col("offset") + 1),
     )
@@ -224,12 +244,17 @@ class MetricsBatchHandler:
     export: Callable[[DataFrame, int], None] | None = None
     after_publish: Callable[[int], None] | None = None
     report_names: DataFrame | None = None
+    # Counters from before the stream's first record, which its totals continue.
+    base: DataFrame | None = None
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         try:
             rollup = rollup_rows(changed)
             counters = counter_rows(rollup, self.settings)
+            if self.base is not None:
+                before = self.base.join(counters.select("key", "field"), ["key", "field"], "left_semi")
+                counters = counter_snapshot_merge(before, counters, self.settings)
             self.outputs.counters.publish(counters, batch_id)
             if self.counter_store is not None:
                 self.counter_store.publish(counters, batch_id)
@@ -257,16 +282,17 @@ def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs,
                          export: Callable[[DataFrame, int], None] | None = None,
                          after_publish: Callable[[int], None] | None = None,
                          report_dictionary: DataFrame | None = None,
-                         name: str = "metrics") -> StreamingQuery:
+                         name: str = "metrics", base: DataFrame | None = None) -> StreamingQuery:
     """Starts the metrics query over a stream of topic records.
 
     With ``report_dictionary`` the hourly and failure reports are exported
     every micro-batch; the dictionary is sized for the join once, here.
+    ``base`` holds counter rows that the published counters continue.
     """
     trigger = trigger or {"processingTime": settings.trigger_interval}
     names = (for_join(report_dictionary, settings.broadcast_max_rows)
              if report_dictionary is not None else None)
-    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names)
+    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names, base)
     totals = running_totals(classified_stream(messages, settings))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", outputs.checkpoint(name))

@@ -1,12 +1,17 @@
-"""The live job's resume logic: saved positions to the Kafka source's starting offsets."""
+"""The live job: where it starts, and what it publishes over restarts."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 
-from chargewise.plans.live import starting_offsets
-from chargewise.sources.topic import kafka_starting_offsets
+import golden
+import pytest
+
+from chargewise.plans.live import LiveJobConfig, run_live_job, starting_offsets
+from chargewise.settings import ChargeSettings
+from chargewise.sources.topic import from_start_positions, kafka_starting_offsets, read_archive_stream
 
 
 def test_saved_positions_become_starting_offsets(spark, scratch_dir):
@@ -28,3 +33,39 @@ def test_starting_offsets_json_groups_by_topic(spark):
     starts = spark.createDataFrame([("a-b", 0, 5), ("a-b", 1, 7), ("c", 2, 9)],
                                    "topic string, partition int, start_offset bigint")
     assert json.loads(kafka_starting_offsets(starts)) == {"a-b": {"0": 5, "1": 7}, "c": {"2": 9}}
+
+
+@pytest.mark.parametrize("keep_checkpoint", [True, False])
+def test_restart_continues_the_published_totals(spark, scratch_dir, keep_checkpoint):
+    exported, started_from = [], []
+
+    def source(starts):
+        started_from.append(None if starts is None else [tuple(r) for r in starts.collect()])
+        stream = read_archive_stream(spark, f"{scratch_dir}/topic/*")
+        return stream if starts is None else from_start_positions(stream, starts, 1000)
+
+    config = LiveJobConfig(f"{scratch_dir}/live", rocksdb_state=False,
+                           export=lambda rows, batch_id: exported.append({(r.key, r.field): r.value for r in rows.collect()}))
+
+    def run_to_end(offsets):
+        golden.messages_df(spark, offsets).coalesce(1).write.parquet(f"{scratch_dir}/topic/from-{offsets[0]}")
+        job = run_live_job(spark, config, source=source, trigger={"availableNow": True})
+        job.metrics.awaitTermination()
+        job.rejects.awaitTermination()
+        return {(r.key, r.field): r.value for r in job.outputs.counters.current(spark).collect()}
+
+    assert run_to_end(list(range(9)))["RTC:orders", ""] == "6"
+    if not keep_checkpoint:
+        shutil.rmtree(f"{scratch_dir}/live/run-1/checkpoints")
+    counters = run_to_end(list(range(9, 16)))
+    totals = {name: counters[f"RTC:{name}", ""] for name in ("orders", "succorder", "money")}
+    assert totals == {"orders": "8", "succorder": "6", "money": "220.50"}
+    assert {f: v for (k, f), v in counters.items() if k == "RTC:orderPH"} == {
+        hour: str(n) for hour, n in golden.ORDERS_BY_HOUR.items()}
+    assert exported[-1]["RTC:orders", ""] == "8"
+    assert started_from == [None, [("charge-logs", 0, 9)]]
+
+
+def test_intake_cap_follows_the_trigger_unit():
+    cap = lambda interval: ChargeSettings(trigger_interval=interval).max_records_per_partition_per_batch
+    assert [cap(i) for i in ("3 seconds", "1 minute", "500 milliseconds")] == [300, 6_000, 50]

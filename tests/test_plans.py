@@ -8,6 +8,7 @@ import io
 import support
 
 from chargewise.plans import batch
+from chargewise.sources.tables import FEW_TASKS, spread
 
 
 def _plan(df) -> str:
@@ -25,12 +26,17 @@ def test_payloads_are_parsed_once_and_scans_are_pruned(spark):
     folder = support.data_dir("sf0.001")
     for query in (batch.hourly_report, batch.failure_report, batch.rejected_events, batch.metrics_rollup):
         plan = _plan(query(spark, folder))
-        generators = [line for line in plan.splitlines() if line.startswith("Arguments: inline(array(struct(p, from_json")]
-        assert len(generators) == 1, query.__name__
+        generators = [line for line in plan.splitlines() if line.startswith("Arguments: inline(array(struct(p, ")]
+        assert len(generators) == 1 and plan.count("from_json") == generators[0].count("from_json"), query.__name__
         schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema: struct<value")]
         assert schemas and all("key:" not in s and "timestampType" not in s for s in schemas), query.__name__
 
 
+def test_scans_of_many_partitions_are_parsed_where_they_are_read(spark):
+    assert "RoundRobinPartitioning" in _plan(spread(spark.range(0, 100, 1, 1)))
+    assert "RoundRobinPartitioning" not in _plan(spread(spark.range(0, 100, 1, FEW_TASKS + 1)))
+
+
 def test_rollup_reads_the_records_once(spark):
     plan = _plan(batch.metrics_rollup(spark, support.data_dir("sf0.001")))
     assert _scans_of(plan, "charge_messages") == 1
