@@ -26,6 +26,8 @@ SWITCH_PENALTY = 8.0
 #: Lengths of byte sequences, and slots that they are hashed to.
 GRAMS = (2, 3, 4)
 SLOTS = 1 << 16
+#: Bytes of text that are scored at a time.
+SCORED_BYTES = 512 << 10
 #: Score of a language that doesn't use a word's script.
 EXCLUDED = -50.0
 
@@ -207,11 +209,19 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, wit
         for batch in (p for b in batches for p in slices(b, "identified", (16 << 20) // max(4, count))):
             texts = batch.column("identified").to_pylist()
             results = [(UNDETERMINED, 0.0, [])] * len(texts)
-            words = read_words(texts)
-            if count and len(words.starts):
-                path = best_path(model.word_scores(words), words.first, penalty)
-                owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-                written_words = words.scripts > 0
+            first, scripts, scores = [np.zeros(1, np.int64)], [], []
+            # Scores are small, but what they are made from is not.
+            for part in slices(batch, "identified", SCORED_BYTES) if count else ():
+                words = read_words(part.column("identified").to_pylist())
+                if len(words.starts):
+                    scripts.append(words.scripts)
+                    scores.append(model.word_scores(words))
+                first.append(words.first[1:] + first[-1][-1])
+            if scores:
+                first, scripts = np.concatenate(first), np.concatenate(scripts)
+                path = best_path(np.concatenate(scores), first, penalty)
+                owner = np.repeat(np.arange(len(texts)), np.diff(first))
+                written_words = scripts > 0
                 votes = np.bincount(owner * count + path, written_words, len(texts) * count).reshape(-1, count)
                 # Letters of scripts that aren't listed count too where there are no others.
                 other = np.bincount(owner * count + path, minlength=len(texts) * count).reshape(-1, count)
@@ -219,10 +229,10 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, wit
                 best, total = votes.argmax(axis=1), votes.sum(axis=1)
                 for i, text in enumerate(texts):
                     if total[i] and has_letter(text):
-                        spans = _spans(path[words.first[i]:words.first[i + 1]], model.languages) if with_spans else []
+                        spans = _spans(path[first[i]:first[i + 1]], model.languages) if with_spans else []
                         results[i] = (model.languages[best[i]], votes[i, best[i]] / total[i], spans)
-            languages, scores, spans = zip(*results)
-            columns = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            languages, shares, spans = zip(*results)
+            columns = [pa.array(languages, pa.string()), pa.array(shares, pa.float64())]
             if with_spans:
                 columns.append(pa.array(spans, span_type))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns],

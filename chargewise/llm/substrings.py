@@ -33,7 +33,7 @@ from chargewise.llm.common import pack_ints, row_keys, slices, text_bytes, unpac
 #: Windows that meet in one slot, on average.
 SLOT_WINDOWS = 250_000
 #: Bytes of text that are hashed together.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)

@@ -51,10 +51,10 @@ def pack_blocks(ids: np.ndarray, fitting: float = FITTING) -> tuple[bytes, np.nd
     """Pack ids; returns the bytes and the index, whose starts count from these bytes' start."""
     ids = np.append(ids, np.repeat(ids[-1:], -len(ids) % BLOCK)).reshape(-1, BLOCK)
     least = ids.min(axis=1)
-    values = (ids - least[:, None]).astype(np.uint64)
+    values = ids - least[:, None]
     fit = min(BLOCK - 1, int(BLOCK * fitting))
     widths = _bits(np.partition(values, fit, axis=1)[:, fit])
-    high = values >> widths[:, None].astype(np.uint64)
+    high = values >> widths[:, None].astype(np.uint32)
     block, place = np.nonzero(high)
     counts = np.bincount(block, minlength=len(ids))
     sizes = widths * (BLOCK // 8) + 5 * counts
@@ -62,7 +62,7 @@ def pack_blocks(ids: np.ndarray, fitting: float = FITTING) -> tuple[bytes, np.nd
     out = np.zeros(int(sizes.sum()), np.uint8)
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
-        columns = np.ascontiguousarray((values[chosen] & np.uint64((1 << int(width)) - 1)).T)
+        columns = np.ascontiguousarray((values[chosen] & np.uint32((1 << int(width)) - 1)).T).astype(np.uint64)
         words = np.zeros((2 * width + 1, len(chosen)), np.uint64)
         for i in range(BLOCK):
             word, shift = divmod(i * int(width), 64)
