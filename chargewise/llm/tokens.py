@@ -15,8 +15,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Words that a Python worker remembers; then it starts anew.
-MOST_WORDS = 750_000
+#: Words that a Python worker learns before it forgets those it hasn't met since the last time.
+MOST_WORDS = 500_000
 #: A space before one of these bytes may be part of a longer run of white space.
 AFTER_SPACE = [b" " + bytes([b]) for b in (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)]
 
@@ -35,6 +35,7 @@ class WordEncoder:
         self.most_words = most_words
         # A text's first word has no space before it; its key has.
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         if text.endswith(b" ") or any(run in text for run in AFTER_SPACE):
@@ -44,7 +45,7 @@ class WordEncoder:
         ids = list(map(self.known.get, words))
         if None in ids:
             if len(self.known) > self.most_words:
-                self.known.clear()
+                self.earlier, self.known = self.known, {}
                 ids = [None] * len(words)
             self._learn({word for word, found in zip(words, ids) if found is None})
             return b"".join(map(self.known.__getitem__, words))
@@ -57,6 +58,9 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         plain, begins, length = [], [], 0
         for word in words:
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+                continue
             text = word.decode(errors="replace")
             if text and text == text.strip():
                 plain.append(word)
@@ -64,6 +68,8 @@ class WordEncoder:
                 length += len(text) + 1
             else:
                 self.known[word] = self._whole(word[1:] if word.startswith(b" ") else b" " + word)
+        if not plain:
+            return
         encoded = self.tokenizer.encode((b" " + b" ".join(plain)).decode(errors="replace"), add_special_tokens=False)
         data = array("I", encoded.ids).tobytes()
         at = [start for start, _ in encoded.offsets]
