@@ -146,6 +146,6 @@ def run_live_job(spark: SparkSession, config: LiveJobConfig, settings: ChargeSet
     base = outputs.base_counters(spark)
     metrics = start_metrics_stream(stream, outputs, settings, trigger, counter_store=store, export=config.export,
                                    report_dictionary=dictionary, name=METRICS_QUERY,
-                                   base=None if base.isEmpty() else base)
+                                   base=None if base.isEmpty() else base, compact_every=settings.compact_every)
     rejects = start_rejects_stream(stream, outputs, settings, trigger, name=REJECTS_QUERY)
     return LiveJob(metrics, rejects, outputs)

@@ -31,6 +31,8 @@ class ChargeSettings:
     unknown_province_name: str = "UNKNOWN"
     # Dictionaries up to this many rows are broadcast to the join.
     broadcast_max_rows: int = 1_000_000
+    # Micro-batches after which the live job gathers the folders of its versioned tables.
+    compact_every: int = 200
 
     @property
     def max_records_per_partition_per_batch(self) -> int:

@@ -5,6 +5,9 @@ folder if the batch runs again, so a replayed batch leaves the table exactly
 as if it ran once. The current value of a key is its row from the latest
 batch that wrote it: streaming aggregates in update mode emit only changed
 groups, and this read turns those emissions into an upsert.
+
+A job that runs for long calls ``compact`` now and then, so that the number of
+folders doesn't grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
+        # Batches whose folders this object made; None until it has written one.
+        self.made: list[int] | None = None
 
     def create(self, spark: SparkSession) -> VersionedTable:
         """Make the folder exist so the table reads as empty before any batch.
@@ -33,9 +38,38 @@ class VersionedTable:
             f"{self.path}/{BATCH_COLUMN}={BEFORE_FIRST_BATCH}")
         return self
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.folder(batch_id))
+        # The first batch may repeat one of an earlier run, whose folder isn't ours to remove.
+        if self.made is None:
+            self.made = []
+        elif batch_id not in self.made:
+            self.made.append(batch_id)
+
+    def compact(self, spark: SparkSession, before: int) -> None:
+        """Gather what the batches before ``before`` wrote in the folder of the last of them.
+
+        Only batches that can't run again may be gathered, and only those that this
+        object wrote are. Rows that a later batch replaced are left out. The
+        current rows are the same at any moment, also if the job stops half way; a
+        reader that has listed the old folders may have to read again.
+        """
+        old = sorted(b for b in self.made or [] if b < before)
+        if len(old) < 2:
+            return
+        last, values = old[-1], [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = F.max_by(F.struct(F.lit(0), *values), F.col(BATCH_COLUMN)).alias("v")
+        (self.history(spark).where(F.col(BATCH_COLUMN).isin(old))
+         .groupBy(*self.keys).agg(newest, F.max(BATCH_COLUMN).alias("written")).where(F.col("written") < last)
+         .select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
+         .write.mode("append").parquet(self.folder(last)))
+        for batch_id in old[:-1]:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder(batch_id))
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        self.made = [b for b in self.made if b >= last]
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every written row with the batch that wrote it."""

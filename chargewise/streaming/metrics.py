@@ -110,6 +110,11 @@ class MetricsOutputs:
         self.changes.write(earlier.changes.current(spark).where(F.col("grain") == LEDGER_GRAIN), BEFORE_FIRST_BATCH)
         return self.create(spark)
 
+    def compact(self, spark: SparkSession, before: int) -> None:
+        """Gather the folders of batches before ``before``, which must not run again."""
+        for table in (self.counters.table, self.reports, self.changes):
+            table.compact(spark, before)
+
     def base_counters(self, spark: SparkSession) -> DataFrame:
         """The counters that this stream started with; none unless it continues an earlier one."""
         return (self.counters.table.history(spark).where(F.col(BATCH_COLUMN) == BEFORE_FIRST_BATCH)
@@ -246,8 +251,13 @@ class MetricsBatchHandler:
     report_names: DataFrame | None = None
     # Counters from before the stream's first record, which its totals continue.
     base: DataFrame | None = None
+    # Gather the outputs' folders after so many batches; None keeps a folder per batch.
+    compact_every: int | None = None
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        if self.compact_every and batch_id % self.compact_every == 0:
+            # Batches before this one are committed, so none of them runs again.
+            self.outputs.compact(changed.sparkSession, batch_id)
         changed = changed.persist()
         try:
             rollup = rollup_rows(changed)
@@ -282,17 +292,20 @@ def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs,
                          export: Callable[[DataFrame, int], None] | None = None,
                          after_publish: Callable[[int], None] | None = None,
                          report_dictionary: DataFrame | None = None,
-                         name: str = "metrics", base: DataFrame | None = None) -> StreamingQuery:
+                         name: str = "metrics", base: DataFrame | None = None,
+                         compact_every: int | None = None) -> StreamingQuery:
     """Starts the metrics query over a stream of topic records.
 
     With ``report_dictionary`` the hourly and failure reports are exported
     every micro-batch; the dictionary is sized for the join once, here.
-    ``base`` holds counter rows that the published counters continue.
+    ``base`` holds counter rows that the published counters continue;
+    ``compact_every`` bounds the folders of the outputs in a job that runs for long.
     """
     trigger = trigger or {"processingTime": settings.trigger_interval}
     names = (for_join(report_dictionary, settings.broadcast_max_rows)
              if report_dictionary is not None else None)
-    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names, base)
+    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names, base,
+                                  compact_every)
     totals = running_totals(classified_stream(messages, settings))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", outputs.checkpoint(name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import shutil
 
 import golden
@@ -69,3 +70,23 @@ def test_restart_continues_the_published_totals(spark, scratch_dir, keep_checkpo
 def test_intake_cap_follows_the_trigger_unit():
     cap = lambda interval: ChargeSettings(trigger_interval=interval).max_records_per_partition_per_batch
     assert [cap(i) for i in ("3 seconds", "1 minute", "500 milliseconds")] == [300, 6_000, 50]
+
+
+def test_folders_do_not_grow_with_the_number_of_batches(spark, scratch_dir):
+    offsets = list(range(16))
+    for i in offsets:
+        golden.messages_df(spark, [i]).coalesce(1).write.parquet(f"{scratch_dir}/topic/{i:02}")
+    job = run_live_job(spark, LiveJobConfig(f"{scratch_dir}/live", rocksdb_state=False), ChargeSettings(compact_every=4),
+                       source=lambda starts: read_archive_stream(spark, f"{scratch_dir}/topic/*", 1),
+                       trigger={"availableNow": True})
+    job.metrics.awaitTermination()
+    job.rejects.awaitTermination()
+    assert job.metrics.lastProgress["batchId"] >= 15
+    for table in (job.outputs.counters.table, job.outputs.changes):
+        # The table's start, the first batch, the gathered ones, and up to four since.
+        assert len([f for f in os.listdir(table.path) if f.startswith("batch_id=")]) <= 7
+    counters = {(r.key, r.field): r.value for r in job.outputs.counters.current(spark).collect()}
+    assert (counters["RTC:orders", ""], counters["RTC:money", ""]) == ("8", "220.50")
+    assert {f: v for (k, f), v in counters.items() if k == "RTC:orderPH"} == {
+        hour: str(n) for hour, n in golden.ORDERS_BY_HOUR.items()}
+    assert {r.until_offset for r in job.outputs.current_ledger(spark).collect()} == {16}
