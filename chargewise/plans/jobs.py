@@ -20,7 +20,7 @@ from chargewise.plans import batch
 from chargewise.session import new_run_dir
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import TableCounterStore
-from chargewise.sinks.relational import merge_by_key, read_table_or, replace_table
+from chargewise.sinks.relational import latest_version, merge_by_key, read_table_or, replace_table
 from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
 
@@ -144,7 +144,8 @@ def relational_report_export(spark: SparkSession, base_dir: str,
     store = tables.hourly_report_store(spark, base_dir)
     hourly_target, failure_target = f"{run}/hourly_report", f"{run}/failure_report"
     export_reports(spark, hourly, failures, hourly_target, failure_target, store, f"{run}/staging", settings)
-    return spark.read.parquet(hourly_target).select("hour", "orders", "money", "written")
+    return (spark.read.parquet(latest_version(spark, hourly_target))
+            .select("hour", "orders", "money", "written"))
 
 
 def counter_snapshot_merge(spark: SparkSession, base_dir: str,

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chargewise.session import in_file_system
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import KeyValueClient, KeyValueCounterStore
 from chargewise.sinks.versioned import BATCH_COLUMN, BEFORE_FIRST_BATCH
@@ -94,8 +95,8 @@ def live_source(spark: SparkSession, config: LiveJobConfig, starts: DataFrame |
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    files, place = in_file_system(spark, path)
+    return files.exists(place)
 
 
 def open_run(spark: SparkSession, config: LiveJobConfig,

@@ -7,7 +7,7 @@ again with the same rows leaves the same target.
 
 ``merge_by_key`` states the merge on DataFrames (a union and one
 aggregation by key instead of a full outer join); ``replace_table`` writes the
-merged rows back over a Parquet target after cutting their lineage, and
+merged rows as the next version of a Parquet target, and
 ``upsert_rows`` sends them to a database table through any Python DB-API
 driver, from the executors, with the dialect's upsert statement.
 """
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.session import in_file_system
+
 
 def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str], columns: list[str],
                  flag: str | None = None) -> DataFrame:
@@ -39,21 +40,33 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str], columns
     return merged.select(*keys, *out)
 
 
+def _versions(spark: SparkSession, path: str, inside: str = "") -> list[int]:
+    """Numbers of a target's versions that hold a file named ``inside``."""
+    files, pattern = in_file_system(spark, f"{path}/version=*{inside}")
+    return [int(found.getPath().toString().rpartition("/version=")[2].partition("/")[0])
+            for found in files.globStatus(pattern) or []]
+
+
 def replace_table(rows: DataFrame, path: str) -> None:
-    """Overwrite a Parquet table with rows that may have been read from it.
+    """Replace a Parquet target with rows that may have been read from it.
 
-    The rows are checkpointed first, so their lineage no longer reads the
-    files the overwrite replaces.
+    They become its next version, ``version=<n>``, which counts once it is written in
+    full. So a failed write leaves the target as it was. Earlier versions stay.
     """
-    rows.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    number = max(_versions(rows.sparkSession, path), default=0) + 1
+    rows.write.parquet(f"{path}/version={number}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the target's last complete version, or None before the first."""
+    complete = _versions(spark, path, "/_SUCCESS")
+    return f"{path}/version={max(complete)}" if complete else None
 
 
 def read_table_or(spark: SparkSession, path: str, fallback: DataFrame) -> DataFrame:
-    """The Parquet table at ``path``, or ``fallback`` when nothing was written there yet."""
-    try:
-        return spark.read.schema(fallback.schema).parquet(path)
-    except AnalysisException:
-        return fallback
+    """The target at ``path``, or ``fallback`` when nothing was written there yet."""
+    folder = latest_version(spark, path)
+    return spark.read.schema(fallback.schema).parquet(folder) if folder else fallback
 
 
 # Upsert statements per SQL dialect; %s is the DB-API "format" placeholder.

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargewise.session import in_file_system
+
 BATCH_COLUMN = "batch_id"
 # Version of the rows that a table starts with; every batch is later.
 BEFORE_FIRST_BATCH = -1
@@ -67,8 +69,8 @@ class VersionedTable:
          .select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
          .write.mode("append").parquet(self.folder(last)))
         for batch_id in old[:-1]:
-            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder(batch_id))
-            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+            files, place = in_file_system(spark, self.folder(batch_id))
+            files.delete(place, True)
         self.made = [b for b in self.made if b >= last]
 
     def history(self, spark: SparkSession) -> DataFrame:

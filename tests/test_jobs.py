@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import golden
+import pytest
 import support
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chargewise.operators import counters, metrics, reports, validate
 from chargewise.plans import batch, jobs
-from chargewise.sinks.relational import (merge_by_key, merge_from_staging_statement, upsert_statement,
-                                         write_upsert_partition)
+from chargewise.sinks.relational import (merge_by_key, merge_from_staging_statement, read_table_or, replace_table,
+                                         upsert_statement, write_upsert_partition)
 from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
 
@@ -67,6 +69,18 @@ def test_export_replaces_unknown_names_with_the_placeholder(spark, scratch_dir):
     assert (kept.orders, kept.money, kept.written) == (4, None, False)
 
 
+def test_a_failed_write_leaves_the_target_readable(spark, scratch_dir):
+    target, nothing = f"{scratch_dir}/target", spark.createDataFrame([], "id bigint")
+    assert read_table_or(spark, target, nothing).isEmpty()
+    replace_table(spark.range(3), target)
+    stored = read_table_or(spark, target, nothing)
+    with pytest.raises(PySparkException):
+        replace_table(stored.select(F.when(F.col("id") == 2, F.raise_error(F.lit("broken"))).cast("bigint").alias("id")), target)
+    assert read_table_or(spark, target, nothing).count() == 3
+    replace_table(stored.where("id > 0"), target)
+    assert {r.id for r in read_table_or(spark, target, nothing).collect()} == {1, 2}
+
+
 def test_upsert_statements():
     assert upsert_statement("mysql", "hourly", ["hour"], ["orders", "money"]) == (
         "INSERT INTO hourly (hour, orders, money) VALUES (%s, %s, %s) "
