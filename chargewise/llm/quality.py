@@ -2,7 +2,8 @@
 
 Text that zstandard shrinks far more than prose repeats itself; text that it hardly shrinks is
 random data, keys or encoded files. Short texts shrink less, so the band of accepted ratios
-depends on the length. Fixed chunks are judged as well, so that a bad stretch shows in a long document.
+depends on the length. Chunks of fixed size and the rest after them are judged as well, so that a bad
+stretch shows in a long document.
 """
 
 from __future__ import annotations
@@ -70,12 +71,16 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor,
     if not text:
         return None, 0.0, True
     ratio = len(compressor.compress(text)) / len(text)
-    # The rest after the last full chunk is judged with the whole text only.
-    starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(not in_band(CHUNK_BYTES, len(compressor.compress(text[i:i + CHUNK_BYTES])) / CHUNK_BYTES, bands)
-              for i in starts)
-    share = bad / max(1, len(starts))
-    return ratio, share, in_band(len(text), ratio, bands) and share <= MOST_BAD_CHUNKS
+    usual = in_band(len(text), ratio, bands)
+    if len(text) <= CHUNK_BYTES:
+        return ratio, float(not usual), usual
+    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
+    # A rest too short for any band can't be judged, so it must not thin out the share of bad chunks.
+    if bands and len(chunks[-1]) < bands[0][0]:
+        chunks.pop()
+    bad = sum(not in_band(len(chunk), len(compressor.compress(chunk)) / len(chunk), bands) for chunk in chunks)
+    share = bad / len(chunks)
+    return ratio, share, usual and share <= MOST_BAD_CHUNKS
 
 
 def _judge(batches: Iterator[pa.RecordBatch], bands: Sequence[tuple[int, float, float]],

@@ -117,6 +117,21 @@ def test_compression_rejects_repetition_and_noise():
     assert quality.compression(b"", packer) == (None, 0.0, True)
 
 
+def test_compression_judges_the_rest_after_the_last_full_chunk():
+    import zstandard
+    rng, packer = random.Random(1), zstandard.ZstdCompressor(level=3)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(3000)).encode()
+    # Made-up noise, as of an encoded file.
+    noise = bytes(rng.choices(range(33, 127), k=3800))
+    ratio, bad, kept = quality.compression(prose[:4200] + noise, packer)
+    assert quality.in_band(8000, ratio) and bad == 0.5 and not kept
+    assert quality.compression(prose[:8000], packer)[1:] == (0.0, True)
+    assert quality.compression(noise, packer)[1:] == (1.0, False)
+    # A rest of a few bytes says nothing and doesn't outweigh a bad chunk.
+    stretch = prose[:3 * 4096] + (noise + noise[::-1])[:4096]
+    assert quality.compression(stretch, packer)[1] == quality.compression(stretch + b"the end", packer)[1] == 0.25
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     rows = mixing.mix(docs, keep=["doc_id", "source"]).collect()
     sizes, weights = Counter(), {"a": 3, "b": 1, "é": 2, None: 3}
