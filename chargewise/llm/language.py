@@ -2,7 +2,7 @@
 
 A model holds, per language, log-probabilities of short byte sequences inside words, and the scripts
 that the language is written in. For a text, each word gets a score per language; languages that don't
-use the word's script are out. The Viterbi algorithm then finds the best sequence of
+use the word's script are out. Words in scripts that aren't listed are told apart by their bytes alone. The Viterbi algorithm then finds the best sequence of
 languages, where each switch costs a penalty, so single odd words don't break a span.
 """
 
@@ -38,20 +38,20 @@ SCRIPTS = (
     (0x0600, 0x077F, "Arabic"), (0x0900, 0x097F, "Devanagari"), (0x0980, 0x09FF, "Bengali"), (0x0E00, 0x0E7F, "Thai"),
     (0x10A0, 0x10FF, "Georgian"), (0x3040, 0x30FF, "Kana"), (0x4E00, 0x9FFF, "Han"), (0xAC00, 0xD7A3, "Hangul"),
 )
-SCRIPT_NAMES = ["", *dict.fromkeys(name for _, _, name in SCRIPTS)]
-LETTERS = bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)])
+#: The first stands for characters that aren't letters, the second for letters of all other scripts. A word has the
+#: last of its characters' scripts, so a listed one goes first.
+SCRIPT_NAMES = ["", "other", *dict.fromkeys(name for _, _, name in SCRIPTS)]
+NO_LETTER, OTHER = 0, 1
 
 
 def _script_table() -> np.ndarray:
-    """Script number by a character's first two bytes in UTF-8."""
-    table = np.zeros(1 << 16, np.uint8)
+    """Script number by code point, for all that UTF-8 can spell."""
+    table = np.zeros(1 << 21, np.uint8)
+    # The planes from the fourth on have no letters.
+    is_letter = np.fromiter(map(str.isalpha, map(chr, range(0x40000))), bool)
+    table[:len(is_letter)][is_letter] = OTHER
     for first, last, name in SCRIPTS:
-        for point in range(first, last + 1):
-            code = chr(point).encode()
-            if len(code) == 1:
-                table[code[0] << 8:(code[0] + 1) << 8] = SCRIPT_NAMES.index(name)
-            else:
-                table[code[0] << 8 | code[1]] = SCRIPT_NAMES.index(name)
+        table[first:last + 1][is_letter[first:last + 1]] = SCRIPT_NAMES.index(name)
     return table
 
 
@@ -70,8 +70,23 @@ class Words:
     slots: list[tuple[np.ndarray, np.ndarray]]  # by length of sequence: where it ends in ``letters``, its slot
 
 
+def read_scripts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Script number of the character that starts at each position; zero where none starts."""
+    lead = data[at]
+    scripts = np.where(lead < 0x80, SCRIPT_OF[lead], NO_LETTER).astype(np.uint8)
+    longer = np.flatnonzero(lead >= 0xC0)
+    start, lead = at[longer], lead[longer]
+    more = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+    point = (lead & (0x3F >> more)).astype(np.int64)
+    for k in (1, 2, 3):
+        point = np.where(more >= k, point << 6 | data[start + k] & 0x3F, point)
+    scripts[longer] = SCRIPT_OF[point]
+    return scripts
+
+
 def read_words(texts: list[bytes]) -> Words:
-    data = np.frombuffer(b" " + b" ".join(texts).lower() + b" ", np.uint8)
+    # As many spaces follow as a cut-off character can lack bytes.
+    data = np.frombuffer(b" " + b" ".join(texts).lower() + b"   ", np.uint8)
     space = IS_SPACE[data]
     letters = np.flatnonzero(~space)
     begins = space[letters - 1]
@@ -79,8 +94,7 @@ def read_words(texts: list[bytes]) -> Words:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     offsets = np.append(0, np.cumsum(lengths))
     first = np.searchsorted(letters[starts], offsets)
-    script = SCRIPT_OF[data[letters].astype(np.uint16) << 8 | data[letters + 1]]
-    scripts = np.maximum.reduceat(script, starts) if len(starts) else np.empty(0, np.uint8)
+    scripts = np.maximum.reduceat(read_scripts(data, letters), starts) if len(starts) else np.empty(0, np.uint8)
     # A sequence may take in the space before the word, but nothing before that.
     inside = np.arange(len(letters)) - np.repeat(starts, np.diff(np.append(starts, len(letters))))
     code, slots = np.zeros(len(letters), np.uint32), []
@@ -105,7 +119,7 @@ class Model:
         for ends, slots in words.slots:
             by_byte[ends] += self.scores[slots]
         scores = np.add.reduceat(by_byte, words.starts, axis=0) / len(GRAMS)
-        scores[words.scripts == 0] = 0
+        scores[words.scripts == NO_LETTER] = 0
         return scores + np.where(self.allowed[words.scripts], 0, EXCLUDED).astype(np.float32)
 
 
@@ -170,17 +184,13 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         return Model([], np.zeros((SLOTS, 0), np.float32), np.ones((len(SCRIPT_NAMES), 0), bool))
     slots = np.stack([np.frombuffer(r.slots, np.float32) for r in counted], axis=1) + np.float32(0.5)
     scripts = np.stack([np.frombuffer(r.scripts, np.float32) for r in counted], axis=1)
-    # A language uses a script if a hundredth of its written words do; unknown scripts rule out none.
+    # A language uses a script if a hundredth of its written words do; scripts that aren't listed rule out none.
     allowed = scripts >= 0.01 * np.maximum(1, scripts[1:].sum(axis=0))
-    allowed[0] = True
+    allowed[[NO_LETTER, OTHER]] = True
     allowed[~allowed.any(axis=1)] = True
     return Model([r.label for r in counted], np.log(slots / slots.sum(axis=0)), allowed)
 
 
-def has_letter(text: bytes) -> bool:
-    return len(text.translate(None, LETTERS)) < len(text) or any(map(str.isalpha, text.decode(errors="replace")))
-
-
 def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, with_spans: bool = False,
              text_column: str = "text", keep: list[str | Column] | None = None) -> DataFrame:
     """The main language of each text, and with ``with_spans`` the language of each stretch.
@@ -221,16 +231,11 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, wit
                 first, scripts = np.concatenate(first), np.concatenate(scripts)
                 path = best_path(np.concatenate(scores), first, penalty)
                 owner = np.repeat(np.arange(len(texts)), np.diff(first))
-                written_words = scripts > 0
-                votes = np.bincount(owner * count + path, written_words, len(texts) * count).reshape(-1, count)
-                # Letters of scripts that aren't listed count too where there are no others.
-                other = np.bincount(owner * count + path, minlength=len(texts) * count).reshape(-1, count)
-                votes = np.where(votes.any(axis=1)[:, None], votes, other)
+                votes = np.bincount(owner * count + path, scripts != NO_LETTER, len(texts) * count).reshape(-1, count)
                 best, total = votes.argmax(axis=1), votes.sum(axis=1)
-                for i, text in enumerate(texts):
-                    if total[i] and has_letter(text):
-                        spans = _spans(path[first[i]:first[i + 1]], model.languages) if with_spans else []
-                        results[i] = (model.languages[best[i]], votes[i, best[i]] / total[i], spans)
+                for i in np.flatnonzero(total):
+                    spans = _spans(path[first[i]:first[i + 1]], model.languages) if with_spans else []
+                    results[i] = (model.languages[best[i]], votes[i, best[i]] / total[i], spans)
             languages, shares, spans = zip(*results)
             columns = [pa.array(languages, pa.string()), pa.array(shares, pa.float64())]
             if with_spans:

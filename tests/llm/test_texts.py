@@ -183,3 +183,21 @@ def test_languages_of_held_out_and_mixed_texts(spark, nothing):
     assert {r.lang_pred for r in language.identify(spark.createDataFrame(texts, "doc_id long, text string, x string"),
                                                    untrained).collect()} == {"und"}
     assert language.identify(nothing, model).collect() == []
+
+
+def test_languages_in_scripts_that_are_not_listed(spark):
+    rng = random.Random(4)
+    words = {"en": "tree house river field snow hill", "ta": "மரம் வீடு ஆறு வயல் பனி மலை", "te": "చెట్టు ఇల్లు నది పొలం మంచు కొండ",
+             "am": "ዛፍ ቤት ወንዝ ሜዳ በረዶ ኮረብታ"}
+    prose = lambda lang, n: " ".join(rng.choices(words[lang].split(), k=n))
+    schema = "doc_id string, text string, lang string"
+    model = language.train(spark.createDataFrame([(str(i), prose(lang, 30), lang)
+                                                  for i, lang in enumerate(list(words) * 20)], schema))
+    texts = [(lang, prose(lang, 12), None) for lang in words]
+    texts += [("te+en", prose("te", 9) + " river", None), ("te+ta", prose("te", 12) + " " + prose("ta", 8), None),
+              ("und", "१२ € ، 34 🙂 ×", None)]
+    found = {r.doc_id: r for r in language.identify(spark.createDataFrame(texts, schema), model).collect()}
+    assert {name: r.lang_pred for name, r in found.items()} == {
+        **{lang: lang for lang in words}, "te+en": "te", "te+ta": "te", "und": "und"}
+    assert all(found[lang].score == 1 for lang in words)
+    assert found["te+en"].score >= 0.9 and found["te+ta"].score == pytest.approx(0.6)
