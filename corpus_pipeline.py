@@ -27,10 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group: that with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = written(groups.select(F.col("component_id").alias("doc_id")).distinct(), "kept-documents")
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group: one with the smallest id, or one without an id if no other is there."""
+    # Ids may be null or repeated, so rows go by a number. It is written, as it could change when counted anew.
+    rows = written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("content"),
+                     "number")
+    groups = simhash.near_duplicates(rows.withColumn("place", place), shingle=3, radius=3, id_column="place")
+    first = written(groups.select("component_id.number").distinct(), "kept-documents")
+    return rows.join(first, "number", "left_semi").select(COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
