@@ -84,9 +84,10 @@ def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 500
     if held < least and len(starts) > 1:
         starts.pop()
     for i, start in enumerate(starts):
-        arrived = (day >= start) if start is not None else day.isNull()
+        # Records without a time come first, and the days after them may be in their group.
+        arrived = (day >= start) if start is not None else F.lit(True)
         if i + 1 < len(starts):
-            arrived = (arrived & (day < starts[i + 1])) if start is not None else arrived
+            arrived = arrived & F.coalesce(day < starts[i + 1], F.lit(True))
         (records.where(arrived).distinct().repartition(files)
          .write.mode("append").parquet(path))
     return files

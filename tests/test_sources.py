@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import golden
+import pytest
 from pyspark.sql import functions as F
 
 from chargewise.sources.dictionary import province_dictionary, read_dictionary_text
-from chargewise.sources.topic import MESSAGE_SCHEMA, stage_topic_archive, topic_partition_count
+from chargewise.sources.topic import MESSAGE_SCHEMA, stage_by_arrival, stage_topic_archive, topic_partition_count
 
 
 def test_staging_removes_copies_and_caps_file_size(spark, scratch_dir):
@@ -23,6 +24,18 @@ def test_staging_removes_copies_and_caps_file_size(spark, scratch_dir):
     assert archive.partitions == 2 == topic_partition_count(messages)
 
 
+@pytest.mark.parametrize("days", [1, 3])
+def test_staging_by_arrival_keeps_days_after_records_without_a_time(spark, scratch_dir, days):
+    # Made-up records: one without a time, then 2,000 a day.
+    time = F.when(F.col("id") > 0, F.timestamp_seconds(F.floor((F.col("id") - 1) / 2000) * 86_400))
+    given = {"topic": F.lit("t"), "partition": F.lit(0), "offset": F.col("id"), "timestamp": time}
+    messages = spark.range(2000 * days + 1).select(
+        *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA))
+    assert stage_by_arrival(messages, f"{scratch_dir}/archive", records_per_file=1000) == 2
+    staged = spark.read.parquet(f"{scratch_dir}/archive")
+    assert staged.count() == staged.select("offset").distinct().count() == 2000 * days + 1
+
+
 def test_dictionary_text_file_later_line_wins(spark, scratch_dir):
     path = os.path.join(scratch_dir, "provinces.txt")
     # Made-up dictionary lines, with a duplicate code, a CRLF ending and a blank line.
