@@ -47,8 +47,10 @@ def water_fill(sources: DataFrame, budget: float = 1.5, max_epochs: float = 2.0)
               .withColumn("words", F.sum("source_size").over(whole) * F.lit(float(budget)))
               .withColumn("level", F.try_divide(F.col("words") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)),
                                                 F.sum(weight).over(after)))
-              # The level holds from the first source that it doesn't fill.
-              .withColumn("level", F.min(F.when(F.col("level") < F.col("fills_at"), F.struct("fills_at", "level")))
+              .withColumn("place", F.row_number().over(order))
+              # The level holds from the first source that it doesn't fill. Those that fill up at the same level
+              # follow it, and their own levels lack its cap.
+              .withColumn("level", F.min(F.when(F.col("level") < F.col("fills_at"), F.struct("place", "level")))
                           .over(whole)["level"]))
     target = F.when(F.col("level").isNull() | (F.col("fills_at") <= F.col("level")), F.col("cap"))
     return levels.select("source", "source_size", "weight",

@@ -159,6 +159,18 @@ def test_mix_reaches_its_targets(docs, nothing):
     assert mixing.mix(nothing).collect() == []
 
 
+def test_sources_that_fill_up_at_the_same_level(spark):
+    def targets(*sources: tuple, budget: float = 1.5) -> dict:
+        table = spark.createDataFrame(sources, "source string, source_size long, weight double")
+        return {r.source: r.target for r in mixing.water_fill(table, budget).collect()}
+
+    assert targets(("a", 3, 3.0), ("b", 1, 1.0)) == pytest.approx({"a": 4.5, "b": 1.5})
+    # One source is full, three tie above it.
+    assert targets(("a", 10, 1.0), (None, 10, 1.0), ("b", 1, 1.0), ("c", 20, 2.0)) == pytest.approx(
+        {"b": 2, "a": 59.5 / 4, None: 59.5 / 4, "c": 59.5 / 2})
+    assert targets(("a", 3, 3.0), ("b", 1, 1.0), budget=2.0) == pytest.approx({"a": 6, "b": 2})
+
+
 LANGUAGES = {"aa": "kamo tiri nesa pulo viko rata", "bb": "schtag wurf klenz brott zwirk ohm",
              "cc": "дом река лес поле снег гора"}
 
