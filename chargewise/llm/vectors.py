@@ -22,7 +22,10 @@ from chargewise.llm.common import row_keys, written
 from chargewise.llm.components import connected_components, merge_labels
 from chargewise.llm.tiles import in_tiles
 
+#: Trees for a table of one cell. Each level of upper splits parts some more of the close pairs, mostly where all
+#: vectors of a label are alike, so the number of trees grows by this factor per level.
 TREES = 8
+MORE_TREES = 1.2
 #: Share of the vectors on each side of a split that go to the other side, too.
 SPILL = 0.1
 #: Vectors that the upper splits are learned from, at most.
@@ -138,7 +141,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98, trees: int = TRE
 
     Vectors that are null, empty, zero, or hold null or non-finite components link with nothing, and neither do rows
     without a label; vectors of different lengths never link. Repeated rows link with each other. An empty
-    table gives an empty result.
+    table gives an empty result. ``trees`` is the number for a small table; larger ones take more.
     """
     spark = embeddings.sparkSession
     vector = F.col(vector_column).cast("array<double>")
@@ -157,6 +160,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98, trees: int = TRE
 
     count = nodes.count()
     depth = max(0, int(np.ceil(np.log2(max(1, count) / CELL_ROWS))))
+    trees = int(np.ceil(trees * MORE_TREES ** depth))
     forests = {}
     sizes = [r[0] for r in nodes.select(F.size("vector")).distinct().collect()]
     for size in sizes:

@@ -75,6 +75,23 @@ def test_vector_links_and_groups(spark, monkeypatch):
     assert vectors.near_duplicates(table.limit(0)).collect() == []
 
 
+def test_close_pairs_of_a_dense_label_are_found_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 25)  # so that the small table has deep trees
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.sqrt((x * x).sum(axis=1))[:, None]
+    # Pairs at a cosine of about 0.981 in a label whose vectors have one of 0.9 on average.
+    apart = unit(rng.standard_normal((800, 63)))
+    near = unit(apart + 0.72 * unit(rng.standard_normal((800, 63))))
+    both = np.concatenate([apart, near])
+    both = np.hstack([np.full((1600, 1), 0.9 ** 0.5), 0.1 ** 0.5 * both])
+    expected = ((both @ both.T) >= 0.98).sum(axis=1) - 1
+    assert expected.sum() > 800
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).collect()}
+    assert [found[i] for i in range(1600)] == expected.tolist()
+
+
 def test_archives_keep_every_page(spark):
     long, short = "<p>made up</p>" * 20, "tiny"
     rows = [(3, "http://a.net/", long), (1, "http://a.net/\r\nX: y", long), (2, None, long), (4, "u", short), (5, "u", short),
