@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm import (language, mixing, packing, quality, simhash, substrings, token_files, url_rules, vectors,
-                            warc)
+from chargewise.llm import (language, lines, mixing, packing, periodic, quality, simhash, substrings, token_files,
+                            url_rules, vectors, warc)
 from chargewise.llm.tokens import default_folder
 from chargewise.sources.tables import read_table
 
@@ -87,3 +87,29 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts, compression ratios and verdict for all documents."""
     return quality.quality(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that ten or more of them hold."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return (lines.drop_frequent_lines(docs, min_docs=10, min_chars=1)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the most repeated one, and checksums of all runs and of the rest.
+
+    The most repeated run is that with the greatest length in periods; of equal ones the first by start, then period.
+    """
+    found = periodic.find_runs(docs, digest=True)
+    # Quotients of whole numbers far below 2^26 are equal or differ as doubles, just as the fractions do.
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"],
+                                                    r["length"]))
+    lines_of_runs = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                           F.lit("\n")))
+    best = F.array_min(ranked)
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                         F.sha2(F.array_join(lines_of_runs, ""), 256).alias("runs_sha256"), "kept")
+            .select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+                    F.floor(F.expr("1000 * best.length div best.period")).alias("exponent_milli"), "runs_sha256",
+                    F.col("kept").alias("collapsed_sha256")))
