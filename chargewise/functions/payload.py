@@ -2,7 +2,8 @@
 
 The payload is parsed once with ``from_json`` against a fixed all-string
 schema, so ``50.5`` and ``"50.5"`` both arrive as text and typing happens
-afterwards. A payload that is not one JSON object (cut off, an array, a
+afterwards. Numbers are put in quotes first: the parser would read them as
+doubles and print ``12345678.90`` as ``1.23456789E7``. A payload that is not one JSON object (cut off, an array, a
 scalar, empty or NULL) yields ``is_object = false`` and NULL fields.
 """
 
@@ -21,6 +22,7 @@ PAYLOAD_FIELDS = {
     "receiveNotifyTime": "notify_time",
     "provinceCode": "province_text",
     "RequestId": "request_id",
+    "gateway": "gateway",
 }
 
 CORRUPT_FIELD = "_corrupt_payload"
@@ -33,6 +35,20 @@ PAYLOAD_SCHEMA = T.StructType(
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# From where the last match ended: anything up to a number that isn't inside a string, then that number. What
+# follows it must close a value, so a number that is malformed, or stands where a name should, stays as it is.
+# Possessive quantifiers keep the match linear, and free of recursion, for texts of any length.
+_NUMBER_PATTERN = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                   r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])")
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string of the same characters.
+
+    Text that isn't valid JSON stays invalid.
+    """
+    return F.regexp_replace(text, _NUMBER_PATTERN, '$1"$2"')
+
 
 def payload_text(value: Column) -> Column:
     """The payload bytes as UTF-8 text; NULL stays NULL."""
@@ -50,8 +66,8 @@ def _is_one_value(text: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """A struct of the six wire fields as text plus the corrupt-record column; NULL if text follows it."""
-    return F.when(_is_one_value(text), F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS))
+    """A struct of the wire fields as text plus the corrupt-record column; NULL if text follows it."""
+    return F.when(_is_one_value(text), F.from_json(quoted_numbers(text), PAYLOAD_SCHEMA, _JSON_OPTIONS))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -60,6 +76,6 @@ def is_json_object(parsed: Column) -> Column:
 
 
 def payload_columns(parsed: Column) -> list[Column]:
-    """The six fields under our names, NULL unless the payload is an object."""
+    """The wire fields under our names, NULL unless the payload is an object."""
     ok = is_json_object(parsed)
     return [F.when(ok, parsed[wire]).alias(name) for wire, name in PAYLOAD_FIELDS.items()]

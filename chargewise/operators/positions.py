@@ -63,6 +63,23 @@ def scan_from_offsets(messages: DataFrame, starts: DataFrame, broadcast_max_rows
     return distinct_positions(picked)
 
 
+def landed_ends(messages: DataFrame) -> DataFrame:
+    """The exclusive end offset of every landed topic partition."""
+    return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+
+
+def ledger_ahead_of_topic(ledger: DataFrame, ends: DataFrame) -> DataFrame:
+    """Saved positions beyond what has landed: offsets that a group claims to have read, but that never arrived.
+
+    A partition of which nothing landed has no end to compare with, so any position above 0 is reported.
+    """
+    saved = F.col("until_offset")
+    ahead = (saved > F.col("end_offset")) | (F.col("end_offset").isNull() & (saved > 0))
+    return (ledger.join(ends, ["topic", "partition"], "left").where(ahead)
+            .select("group_id", "topic", "partition", saved.alias("saved_offset"), "end_offset",
+                    (saved - F.col("end_offset")).alias("ahead"), "written_at"))
+
+
 def consumer_lag(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
     """How far each group's saved position trails the end of the landed topic."""
     return (ledger.join(ranges.select("topic", "partition", F.col("until_offset").alias("end_offset")),

@@ -9,7 +9,7 @@ partials instead of being gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.functions.times import MILLIS_PER_HOUR, compact_millis, day_bucket, hour_start_millis
@@ -35,6 +35,24 @@ def hourly_report(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), _money_of_successes().alias("money")))
 
 
+def resend_corrected_report(orders: DataFrame) -> DataFrame:
+    """The hourly report next to its figures with each distinct payload counted once.
+
+    Expects ``payload_id``, which is equal for orders whose payloads are equal byte for byte: a notification that the
+    producer sent again. Such orders have the same hour, fee and outcome, so they collapse to one row with a count, partly in
+    every task, before the hours are summed up.
+    """
+    once = F.when(F.col("is_success"), F.col("fee"))
+    payloads = (orders.groupBy("hour", "payload_id", "fee", "is_success").agg(F.count(F.lit(1)).alias("copies")))
+
+    def money(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TYPE)
+
+    return (payloads.groupBy("hour")
+            .agg(F.sum("copies").alias("orders"), F.count(F.lit(1)).alias("unique_orders"),
+                 money(once * F.col("copies")).alias("money"), money(once).alias("unique_money")))
+
+
 def failure_report(orders: DataFrame, dictionary: DataFrame,
                    settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Failures per hour and province with the province name (NULL when unlisted)."""
@@ -168,3 +186,24 @@ def hourly_report_drift(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
                | ~F.col("recomputed_money").eqNullSafe(F.col("stored_money")))
     return side.where(differs).select("hour", "stored_orders", "recomputed_orders", "stored_money",
                                       "recomputed_money")
+
+
+def updated_hourly_report(stored: DataFrame, orders: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hours that got new orders since their stored row was written, with these added to it.
+
+    An order is new if it arrived after its hour's ``updated_at``, or if its hour isn't stored. ``added_orders`` counts
+    the new ones; ``updated_at`` becomes the latest arrival among them, so the same orders are never added again. Stored
+    money that is NULL stays so, as its earlier part is unknown. Expects the landing ``timestamp``.
+    """
+    rows = stored.select("hour", F.col("orders").alias("stored_orders"), F.col("money").alias("stored_money"),
+                         F.col("updated_at").alias("stored_at"))
+    bounds = for_join(rows.select("hour", "stored_at"), settings.broadcast_max_rows)
+    added = (orders.join(bounds, "hour", "left")
+             .where(F.col("stored_at").isNull() | (F.col("timestamp") > F.col("stored_at")))
+             .groupBy("hour").agg(F.count(F.lit(1)).alias("added_orders"), _money_of_successes().alias("added_money"),
+                                  F.max("timestamp").alias("updated_at")))
+    money = F.when(F.col("stored_at").isNull(), F.col("added_money")).otherwise(
+        F.col("stored_money") + F.col("added_money"))
+    return (added.join(rows, "hour", "left")
+            .select("hour", (F.coalesce("stored_orders", F.lit(0)) + F.col("added_orders")).cast("bigint").alias("orders"),
+                    money.cast(MONEY_TYPE).alias("money"), "added_orders", "updated_at"))

@@ -37,6 +37,9 @@ REJECT_REASONS = ["malformed_json", "missing_service", "bad_fee", "bad_province"
 
 PARSED_FIELDS = ["service_name", "result_code", "fee_text", "notify_time", "province_text", "request_id"]
 
+# Fields that some reports read beside the order columns.
+EXTRA_FIELDS = ["gateway"]
+
 ORDER_COLUMNS = ["topic", "partition", "offset", "result_code", "fee", "notify_time", "hour",
                  "province_code", "request_id", "is_success"]
 
@@ -67,7 +70,7 @@ def typed_order_columns(settings: ChargeSettings = DEFAULT_SETTINGS) -> list[Col
 
 
 def parse_records(messages: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Each landed row with its payload parsed into the six wire fields.
+    """Each landed row with its payload parsed into the wire fields.
 
     The parse runs inside a generator so the optimizer cannot copy the JSON
     parser into every pushed-down predicate: each payload is parsed once.
@@ -106,7 +109,7 @@ def classified_records(messages: DataFrame, settings: ChargeSettings = DEFAULT_S
     """One classified row per distinct topic position (all dispositions)."""
     rows = classify(parse_records(messages, carry), settings)
     if not keep_value:
-        rows = rows.drop("value")
+        rows = rows.drop("value", *EXTRA_FIELDS)
     return distinct_positions(rows)
 
 
@@ -133,8 +136,7 @@ def project_orders(messages: DataFrame, settings: ChargeSettings = DEFAULT_SETTI
 
 def parse_events(messages: DataFrame) -> DataFrame:
     """One row per distinct position with the six payload fields as text."""
-    parsed = parse_records(messages).drop("value")
-    return distinct_positions(parsed).select(*POSITION, "is_object", *PARSED_FIELDS)
+    return distinct_positions(parse_records(messages).select(*POSITION, "is_object", *PARSED_FIELDS))
 
 
 def filter_service(parsed: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -17,6 +17,7 @@ from chargewise.operators import metrics as metric_ops
 from chargewise.operators import positions as position_ops
 from chargewise.operators import quality as quality_ops
 from chargewise.operators import reports as report_ops
+from chargewise.operators import trends as trend_ops
 from chargewise.operators import validate
 from chargewise.operators.enrich import with_province_name
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
@@ -277,6 +278,29 @@ def late_orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_ops.late_orders_by_hour(_orders(spark, base_dir, carry=["timestamp"], columns=["hour"]))
 
 
+def resend_corrected_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and money per hour, with and without notifications that the producer sent again."""
+    messages = _messages(spark, base_dir).withColumn("payload_id", F.unhex(F.sha2("value", 256)))
+    return report_ops.resend_corrected_report(
+        validate.accepted_orders(messages, carry=["payload_id"], columns=["hour", *_MONEY_INPUT]))
+
+
+def province_failure_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure rate per hour and province against the 24 hours before."""
+    orders = _orders(spark, base_dir, columns=["hour", "province_code", "is_success"])
+    return trend_ops.province_failure_trend(orders, _dictionary(spark, base_dir))
+
+
+def gateway_failure_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed and all orders per hour and gateway."""
+    return trend_ops.gateway_failure_breakdown(_orders(spark, base_dir, columns=["hour", "gateway", "is_success"]))
+
+
+def gateway_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches in which every order of a gateway failed."""
+    return trend_ops.gateway_outages(_orders(spark, base_dir, columns=["gateway", "notify_time", *_MONEY_INPUT]))
+
+
 def hourly_report_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours where the stored relational hourly report differs from the landed records."""
     return report_ops.hourly_report_drift(report_ops.hourly_report(_orders(spark, base_dir, columns=_METRIC_INPUT)),
@@ -313,6 +337,12 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return position_ops.consumer_lag(ledger, position_ops.offset_ranges(_raw(spark, base_dir)))
 
 
+def ledger_ahead_of_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved positions that lie beyond the landed topic, by the ledger with its latest writes."""
+    ledger = ledger_src.offset_ledger(tables.offset_commits(spark, base_dir), tables.recent_commits(spark, base_dir))
+    return position_ops.ledger_ahead_of_topic(ledger, position_ops.landed_ends(_raw(spark, base_dir)))
+
+
 def resumed_messages(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Landed records a consumer group has not yet processed (all columns)."""
     starts = ledger_src.start_positions(tables.offset_commits(spark, base_dir), settings.group_id)

@@ -148,6 +148,33 @@ def relational_report_export(spark: SparkSession, base_dir: str,
             .select("hour", "orders", "money", "written"))
 
 
+def incremental_report_update_job(hourly_target: str, seed: DataFrame, orders: DataFrame,
+                                  settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Adds the orders that arrived since each row of the hourly report table was written; returns the table.
+
+    ``seed`` stands for the table before its first update. Only hours with new orders are written anew, by keyed
+    merge; running it again with the same orders adds nothing.
+    """
+    spark = orders.sparkSession
+    columns = ["orders", "money", "added_orders", "updated_at"]
+    stored = read_table_or(spark, hourly_target, seed.select(
+        "hour", "orders", F.col("money").cast(metric_ops.MONEY_TYPE).alias("money"),
+        F.lit(0).cast("bigint").alias("added_orders"), "updated_at"))
+    updates = report_ops.updated_hourly_report(stored, orders, settings)
+    replace_table(merge_by_key(stored.withColumn("added_orders", F.lit(0).cast("bigint")), updates, ["hour"], columns),
+                  hourly_target)
+    return spark.read.parquet(latest_version(spark, hourly_target)).select("hour", *columns)
+
+
+def incremental_report_update(spark: SparkSession, base_dir: str,
+                              settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The stored hourly report with the orders that arrived since each of its rows was written."""
+    orders = accepted_orders(batch.spreaded_messages(spark, base_dir), settings, carry=["timestamp"],
+                             columns=["hour", "fee", "is_success"])
+    target = f"{new_run_dir(spark, 'incremental-report-update')}/hourly_report"
+    return incremental_report_update_job(target, tables.hourly_report_store(spark, base_dir), orders, settings)
+
+
 def counter_snapshot_merge(spark: SparkSession, base_dir: str,
                            settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Continues the stored counters with the landed records and publishes the result.

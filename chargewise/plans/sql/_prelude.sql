@@ -17,7 +17,8 @@ records_fields AS (
          CASE WHEN is_object THEN json_extract_string(txt, '$.chargefee') END AS fee_text,
          CASE WHEN is_object THEN json_extract_string(txt, '$.receiveNotifyTime') END AS notify_time,
          CASE WHEN is_object THEN json_extract_string(txt, '$.provinceCode') END AS province_text,
-         CASE WHEN is_object THEN json_extract_string(txt, '$.RequestId') END AS request_id
+         CASE WHEN is_object THEN json_extract_string(txt, '$.RequestId') END AS request_id,
+         CASE WHEN is_object THEN json_extract_string(txt, '$.gateway') END AS gateway
   FROM records_obj
 ),
 records AS (
@@ -41,7 +42,7 @@ orders AS (
          CAST(round(CAST(fee_text AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) AS fee,
          notify_time, substr(notify_time, 1, 10) AS hour,
          coalesce(TRY_CAST(province_text AS INTEGER), 0) AS province_code,
-         request_id, result_code = '0000' AS is_success
+         request_id, result_code = '0000' AS is_success, gateway, txt
   FROM records WHERE disposition = 'accepted'
 ),
 dictionary_lines AS (

@@ -7,6 +7,8 @@ readers turn the write log into current positions and audit it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +26,21 @@ def offset_keys(commits: DataFrame) -> DataFrame:
             .withColumn("rebuilt", topic_partition_field(F.col("topic"), F.col("partition"))))
 
 
-def offset_ledger(commits: DataFrame) -> DataFrame:
+def offset_ledger(commits: DataFrame, *later_logs: DataFrame) -> DataFrame:
     """Each group's current saved end offset per topic partition.
 
     The current value is the write with the latest ``written_at`` (ties to
     the larger ``write_id``), even when it is lower than an earlier value.
-    Computed as one partial aggregation, so a hot group never lands whole in
+    ``later_logs`` continue the ledger: a position that any of them writes is
+    taken from the last that does, whatever the earlier logs say. Computed as one partial aggregation, so a hot group never lands whole in
     one task.
     """
     topic, partition = split_topic_partition(F.col("field"))
-    order = F.struct("written_at", "write_id")
+    order = F.struct("log", "written_at", "write_id")
     latest = F.max_by(F.struct("until_offset", "written_at"), order)
-    return (commits.select("group_id", topic.alias("topic"), partition.alias("partition"),
-                           "until_offset", "written_at", "write_id")
+    writes = [log.select("group_id", topic.alias("topic"), partition.alias("partition"), "until_offset", "written_at",
+                         "write_id", F.lit(i).alias("log")) for i, log in enumerate((commits, *later_logs))]
+    return (reduce(DataFrame.unionByName, writes)
             .where(F.col("topic").isNotNull())
             .groupBy("group_id", "topic", "partition")
             .agg(latest.alias("current"))

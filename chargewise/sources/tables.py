@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHARGE_MESSAGES = "charge_messages"
 OFFSET_COMMITS = "offset_commits"
+RECENT_COMMITS = "recent_commits"
 PROVINCE_LINES = "province_lines"
 COUNTER_SNAPSHOT = "counter_snapshot"
 HOURLY_REPORT_STORE = "hourly_report_store"
@@ -55,6 +56,11 @@ def offset_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, OFFSET_COMMITS)
 
 
+def recent_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger writes made after those of ``offset_commits``."""
+    return read_table(spark, base_dir, RECENT_COMMITS)
+
+
 def province_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, PROVINCE_LINES)
 

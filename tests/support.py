@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANDED_TABLES = ["charge_messages", "offset_commits", "province_lines", "counter_snapshot",
-                 "hourly_report_store"]
+                 "hourly_report_store", "recent_commits"]
 
 
 def data_dir(scale: str) -> str:

@@ -25,6 +25,7 @@ QUERIES.update({
     "resumed_counter_rows": _resumed_counter_rows,
     "resumed_hourly_report": jobs.resume_from_ledger,
     "merged_hourly_report": jobs.relational_report_export,
+    "incremental_report_update": jobs.incremental_report_update,
 })
 
 

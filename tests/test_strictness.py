@@ -35,6 +35,21 @@ def test_only_one_json_object_is_a_payload(spark):
     assert {r.fee_text for r in rows[:len(good)]} == {"1"} and {r.fee_text for r in rows[len(good):]} == {None}
 
 
+def test_numbers_keep_their_text(spark):
+    order = ('{{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":{},"provinceCode":{},'
+             '"receiveNotifyTime":"20260301120000000"{}}}').format
+    # A long note with digits, escapes and brackets must neither slow the reader down nor be taken for numbers.
+    note = ', "retMsg": "' + 'paid 12, 3.50} \\"7\\" é\\\\' * 2_000 + '", "ext": {"a": [1, 2.50, -3e4]}'
+    fees = ["12345678.90", "10000000.0", "0.0005", "1E2", "30", "-7.005", "0.10"]
+    rows = parse_events(_records(spark, [order(f, " 250 ", note) for f in fees])).orderBy("offset").collect()
+    assert [(r.fee_text, r.province_text) for r in rows] == [(f, "250") for f in fees]
+    accepted = accepted_orders(_records(spark, [order(f, "250", "") for f in fees])).orderBy("offset").collect()
+    assert [r.fee for r in accepted] == [Decimal(f) for f in ("12345678.90", "10000000.00", "0.00", "30.00", "-7.01", "0.10")]
+    # None of these is JSON, with or without quotes around its numbers.
+    broken = ['{1:2}', '{1 :2}', '{"a":01}', '{"a":1.}', '{"a":.5}', '{"a":+1}', '{"a":-}', '{"a":1 2}', '{"a" 1}', '{1}']
+    assert not any(r.is_object for r in parse_events(_records(spark, broken)).collect())
+
+
 def test_a_final_newline_is_not_part_of_a_number_or_time(spark):
     row = spark.range(1).select(
         strict_decimal(F.lit("30\n")).alias("fee"), strict_int(F.lit("250\n")).alias("province"),
