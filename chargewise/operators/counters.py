@@ -55,15 +55,19 @@ def stored_hourly_report(snapshot: DataFrame, settings: ChargeSettings = DEFAULT
             .select("hour", "orders", F.coalesce(F.col("money"), F.lit(0)).cast(MONEY_TYPE).alias("money")))
 
 
-def stored_failure_report(snapshot: DataFrame, dictionary: DataFrame,
-                          settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Failures per hour and province from the stored per-hour failure keys."""
+def stored_failures(snapshot: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Failures per hour and province code from the stored per-hour failure keys."""
     prefix = f"{settings.key_prefix}failorderP"
-    rows = (distinct_counters(snapshot.where(F.col("key").startswith(prefix)))
+    return (distinct_counters(snapshot.where(F.col("key").startswith(prefix)))
             .select(F.substring(F.col("key"), len(prefix) + 1, 1 << 20).alias("hour"),
                     strict_int(F.col("field")).alias("province_code"),
                     strict_bigint(F.col("value")).alias("failures")))
-    return (with_province_name(rows, dictionary, settings)
+
+
+def stored_failure_report(snapshot: DataFrame, dictionary: DataFrame,
+                          settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The stored failures with province names."""
+    return (with_province_name(stored_failures(snapshot, settings), dictionary, settings)
             .select("hour", "province_code", "province_name", "failures"))
 
 

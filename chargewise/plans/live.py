@@ -8,15 +8,17 @@ output root:
 * without it, the next run starts from the positions that the last run saved, and
   its counters continue the totals that belong to these positions;
 * the very first run starts from the consumer group's positions in the ledger
-  table, if it has any, and otherwise from the earliest offset.
+  table, if it has any, and otherwise from the earliest offset. Its counters continue those in
+  ``stored_counters``, which another job may have left.
 
-When the group has saved positions, only those partitions are read. The intake
+Partitions without a saved position are always read from their beginning. The intake
 cap is the per-partition rate times the trigger interval times the number of
 partitions, given to Kafka as ``maxOffsetsPerTrigger``.
 
 Counters go to the versioned table of the run and, when a client factory is
 given, to a key-value server as absolute values. ``export`` gets the changed
-counter rows of every micro-batch, for example to merge them into a database.
+counter rows of every micro-batch. With ``report_tables``, the changed rows of the hourly and the failure
+report are merged into database tables after every micro-batch.
 """
 
 from __future__ import annotations
@@ -31,11 +33,12 @@ from pyspark.sql.streaming import StreamingQuery
 from chargewise.session import in_file_system
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import KeyValueClient, KeyValueCounterStore
+from chargewise.sinks.relational import ReportTables
 from chargewise.sinks.versioned import BATCH_COLUMN, BEFORE_FIRST_BATCH
 from chargewise.sources.dictionary import province_dictionary, read_dictionary_text
 from chargewise.sources.ledger import start_positions
 from chargewise.sources.topic import kafka_starting_offsets, read_kafka_stream
-from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, start_rejects_stream
+from chargewise.streaming.metrics import REJECT_SCHEMA, MetricsOutputs, start_metrics_stream, start_rejects_stream
 
 METRICS_QUERY, REJECTS_QUERY = "live-metrics", "live-rejects"
 
@@ -47,6 +50,11 @@ class LiveJobConfig:
     topic: str = ""
     partitions: int = 1
     ledger_commits: str | None = None
+    # A table of (key, field, value) whose counters the very first run continues.
+    stored_counters: str | None = None
+    # Without it, the job starts a new run from its saved positions even where a checkpoint exists.
+    use_checkpoint: bool = True
+    report_tables: ReportTables | None = None
     dictionary_path: str | None = None
     key_value_client: Callable[[], KeyValueClient] | None = None
     export: Callable[[DataFrame, int], None] | None = None
@@ -90,7 +98,7 @@ def live_source(spark: SparkSession, config: LiveJobConfig, starts: DataFrame |
                 settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The topic from the given positions on, or from its beginning."""
     cap = settings.max_records_per_partition_per_batch * config.partitions
-    offsets = "earliest" if starts is None else kafka_starting_offsets(starts)
+    offsets = "earliest" if starts is None else kafka_starting_offsets(starts, config.topic, config.partitions)
     return read_kafka_stream(spark, config.bootstrap_servers, config.topic, offsets, cap, config.kafka_options)
 
 
@@ -103,30 +111,34 @@ def open_run(spark: SparkSession, config: LiveJobConfig,
              settings: ChargeSettings = DEFAULT_SETTINGS) -> tuple[MetricsOutputs, DataFrame | None]:
     """The outputs of the run to go on with or to begin, and where to read from if it has no checkpoint."""
     def outputs(number: int) -> MetricsOutputs:
-        return MetricsOutputs(f"{config.output_root.rstrip('/')}/run-{number}", settings.group_id)
+        return MetricsOutputs(f"{config.output_root.rstrip('/')}/run-{number}", settings.group_id, settings)
 
     number = 0
     # A run's positions are written after its counters, so a run that has them began in full.
     while _exists(spark, f"{outputs(number + 1).changes.path}/{BATCH_COLUMN}={BEFORE_FIRST_BATCH}/_SUCCESS"):
         number += 1
     if number == 0:
-        return outputs(1).create(spark), saved_starts(spark, config.ledger_commits, settings.group_id)
-    last = outputs(number).create(spark)
+        stored = spark.read.parquet(config.stored_counters) if config.stored_counters else None
+        return outputs(1).create(spark, stored), saved_starts(spark, config.ledger_commits, settings.group_id)
+    last = outputs(number)
     saved = last.current_ledger(spark).select("topic", "partition", F.col("until_offset").alias("start_offset"))
     starts = saved_starts(spark, config.ledger_commits, settings.group_id) if saved.isEmpty() else saved
-    if _exists(spark, last.checkpoint(METRICS_QUERY)):
+    if config.use_checkpoint and _exists(spark, last.checkpoint(METRICS_QUERY)):
         return last, starts
     return outputs(number + 1).continue_from(spark, last), starts
 
 
 def run_live_job(spark: SparkSession, config: LiveJobConfig, settings: ChargeSettings = DEFAULT_SETTINGS,
                  source: Callable[[DataFrame | None], DataFrame] | None = None,
-                 trigger: dict | None = None) -> LiveJob:
+                 trigger: dict | None = None, after_publish: Callable[[int], None] | None = None,
+                 dictionary: DataFrame | None = None) -> LiveJob:
     """Starts the live metrics job; returns the running queries.
 
     ``source`` makes the stream of topic records from the saved positions
     (``topic, partition, start_offset``, or None for all records); by default it
     is the Kafka topic. A query with a checkpoint reads on from there in any case.
+    ``after_publish`` is called in every micro-batch once its counters and reports are out, before its positions are saved.
+    ``dictionary`` gives the reports' province names in place of the configured text file.
 
     State lives in RocksDB by default, so it can outgrow executor memory
     (one row per hour and province, kept for ever) and commits only the
@@ -142,11 +154,15 @@ def run_live_job(spark: SparkSession, config: LiveJobConfig, settings: ChargeSet
     stream = source(starts) if source else live_source(spark, config, starts, settings)
     store = KeyValueCounterStore(config.key_value_client) if config.key_value_client else None
     trigger = trigger or {"processingTime": settings.trigger_interval}
-    dictionary = (province_dictionary(read_dictionary_text(spark, config.dictionary_path)).checkpoint(eager=True)
-                  if config.dictionary_path else None)
-    base = outputs.base_counters(spark)
+    if dictionary is None and config.dictionary_path:
+        dictionary = province_dictionary(read_dictionary_text(spark, config.dictionary_path)).checkpoint(eager=True)
     metrics = start_metrics_stream(stream, outputs, settings, trigger, counter_store=store, export=config.export,
-                                   report_dictionary=dictionary, name=METRICS_QUERY,
-                                   base=None if base.isEmpty() else base, compact_every=settings.compact_every)
+                                   after_publish=after_publish, report_dictionary=dictionary, name=METRICS_QUERY,
+                                   compact_every=settings.compact_every, report_tables=config.report_tables)
     rejects = start_rejects_stream(stream, outputs, settings, trigger, name=REJECTS_QUERY)
     return LiveJob(metrics, rejects, outputs)
+
+
+def quarantine(spark: SparkSession, config: LiveJobConfig) -> DataFrame:
+    """Every rejected record of all runs once; a run may have read records that the run before it had read."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{config.output_root.rstrip('/')}/run-*/rejects").distinct()

@@ -15,6 +15,7 @@ session's checkpoint folder.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargewise.operators.metrics import MONEY_TYPE
+from chargewise.plans.live import LiveJob, LiveJobConfig, open_run, run_live_job
 from chargewise.session import new_run_dir
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import COUNTER_SCHEMA
@@ -42,6 +44,8 @@ RUN_TO_END = {"availableNow": True}
 # trigger (the intake cap); replays whose result does not depend on batch
 # boundaries read this many, in fewer and larger micro-batches.
 REPLAY_FILES_PER_PARTITION = 10
+# Days of arrivals that a replay in order of arrival reads per trigger.
+REPLAY_DAYS_PER_BATCH = 5
 
 
 def _stage(spark: SparkSession, base_dir: str, path: str, settings: ChargeSettings,
@@ -194,11 +198,11 @@ def stream_resume(spark: SparkSession, base_dir: str, settings: ChargeSettings =
     if lo is None:
         return outputs.counters.current(spark)
     middle = lo + (hi - lo) / 2
-    first = _stage(spark, base_dir, f"{source}/first", settings, F.col("timestamp") < F.lit(middle))
+    first = _stage(spark, base_dir, f"{source}/first", settings, F.col("timestamp") < F.lit(middle), capped=False)
     pattern = f"{source}/*"
     with _state_partitions(spark):
         _await(start_metrics_stream(_stream(spark, first, pattern), outputs, settings, RUN_TO_END))
-    _stage(spark, base_dir, f"{source}/second", settings, F.col("timestamp") >= F.lit(middle))
+    _stage(spark, base_dir, f"{source}/second", settings, F.col("timestamp") >= F.lit(middle), capped=False)
     _await(start_metrics_stream(_stream(spark, first, pattern), outputs, settings, RUN_TO_END))
     return outputs.counters.current(spark)
 
@@ -226,7 +230,7 @@ def replay_idempotent_publish(spark: SparkSession, base_dir: str,
     ends exactly as if the batch had run once.
     """
     run = new_run_dir(spark, "replay-idempotent-publish")
-    archive = _stage(spark, base_dir, f"{run}/archive", settings)
+    archive = _stage(spark, base_dir, f"{run}/archive", settings, capped=False)
     outputs = MetricsOutputs(f"{run}/out", settings.group_id).create(spark)
     failing = _FailOnce(batch_id=1)
     with _state_partitions(spark):
@@ -240,10 +244,50 @@ def replay_idempotent_publish(spark: SparkSession, base_dir: str,
     return outputs.counters.current(spark)
 
 
+def live_job_recovery(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The live job dies between counters and positions, loses its stream's progress, and is started again.
+
+    It begins with counters that another job left. When it dies, only a part of the topic has landed, and one
+    partition hasn't landed at all. The second start knows only what the job itself has saved.
+    """
+    run = new_run_dir(spark, "live-job-recovery")
+    messages = tables.charge_messages(spark, base_dir)
+    seen = messages.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.min("partition").alias("first"),
+                        F.max("partition").alias("last")).first()
+    config = LiveJobConfig(f"{run}/live", stored_counters=tables.table_path(base_dir, tables.COUNTER_SNAPSHOT))
+    names = _dictionary_once(spark, base_dir)
+    if seen["lo"] is None:
+        return open_run(spark, config, settings)[0].counters.current(spark)
+    early = F.col("timestamp") < F.lit(seen["lo"] + (seen["hi"] - seen["lo"]) / 2)
+    if seen["first"] < seen["last"]:
+        early = early & (F.col("partition") < seen["last"])
+
+    def start(files: int, use_checkpoint: bool, after_publish=None) -> LiveJob:
+        def source(starts: DataFrame | None) -> DataFrame:
+            stream = read_archive_stream(spark, f"{run}/topic/*", files)
+            return stream if starts is None else from_start_positions(stream, starts, settings.broadcast_max_rows, True)
+
+        with _state_partitions(spark):
+            return run_live_job(spark, replace(config, use_checkpoint=use_checkpoint), settings, source, RUN_TO_END,
+                                after_publish, names)
+
+    files = stage_by_arrival(messages.where(early), f"{run}/topic/early")
+    job = start(files * REPLAY_DAYS_PER_BATCH, True, _FailOnce(batch_id=1))
+    try:
+        job.metrics.awaitTermination()
+    except StreamingQueryException:
+        pass
+    job.rejects.awaitTermination()
+    stage_by_arrival(messages.where(~early), f"{run}/topic/late")
+    job = start(files * REPLAY_DAYS_PER_BATCH, False)
+    _await(job.metrics, job.rejects)
+    return job.outputs.counters.current(spark)
+
+
 def stream_ingest(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Validated accepted orders from the topic read from the earliest position."""
     run = new_run_dir(spark, "stream-ingest")
-    archive = _stage(spark, base_dir, f"{run}/archive", settings)
+    archive = _stage(spark, base_dir, f"{run}/archive", settings, capped=False)
     with _state_partitions(spark):
         _await(start_order_intake(_stream(spark, archive, capped=False), f"{run}/out", f"{run}/checkpoints/ingest",
                                   settings, RUN_TO_END))
@@ -263,7 +307,7 @@ def stream_bounded_intake(spark: SparkSession, base_dir: str,
 def order_fact_stream(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Order-fact summaries per request hour and province name, kept by a stream."""
     run = new_run_dir(spark, "order-fact-stream")
-    archive = _stage(spark, base_dir, f"{run}/archive", settings)
+    archive = _stage(spark, base_dir, f"{run}/archive", settings, capped=False)
     outputs = FactOutputs(f"{run}/out").create(spark)
     dictionary = _dictionary_once(spark, base_dir)
     with _state_partitions(spark):
@@ -306,7 +350,7 @@ def daily_province_metric_set(orders: DataFrame) -> DataFrame:
 def custom_metrics(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Runs a user-supplied metric set (here: daily province totals) over the order stream."""
     run = new_run_dir(spark, "custom-metrics")
-    archive = _stage(spark, base_dir, f"{run}/archive", settings)
+    archive = _stage(spark, base_dir, f"{run}/archive", settings, capped=False)
     schema = T.StructType([
         T.StructField("day", T.StringType()), T.StructField("province_code", T.IntegerType()),
         T.StructField("orders", T.LongType()), T.StructField("successes", T.LongType()),

@@ -15,6 +15,7 @@ driver, from the executors, with the dialect's upsert statement.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,3 +171,22 @@ def jdbc_stage_and_merge(rows: DataFrame, url: str, table: str, keys: list[str],
         connection.commit()
     finally:
         connection.close()
+
+
+@dataclass(frozen=True)
+class ReportTables:
+    """The hourly and the failure report as database tables, kept up to date by keyed merges.
+
+    ``connect`` runs on the executors and returns a DB-API connection. The tables need a unique key on ``hour``, and on
+    ``hour, province_code``. Rows hold absolute figures, so merging them again changes nothing.
+    """
+
+    connect: Callable[[], object]
+    dialect: str = "mysql"
+    hourly: str = "hourly_report"
+    failures: str = "failure_report"
+
+    def merge(self, hourly: DataFrame, failures: DataFrame) -> None:
+        upsert_rows(hourly, self.connect, self.hourly, ["hour"], ["orders", "money"], self.dialect)
+        upsert_rows(failures, self.connect, self.failures, ["hour", "province_code"], ["province_name", "failures"],
+                    self.dialect)

@@ -31,13 +31,13 @@ class VersionedTable:
         # Batches whose folders this object made; None until it has written one.
         self.made: list[int] | None = None
 
-    def create(self, spark: SparkSession) -> VersionedTable:
-        """Make the folder exist so the table reads as empty before any batch.
+    def create(self, spark: SparkSession, rows: DataFrame | None = None) -> VersionedTable:
+        """Make the table exist, with the rows that it holds before any batch (none by default).
 
         A table that already exists (a restarted job) is left as it is.
         """
-        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(
-            f"{self.path}/{BATCH_COLUMN}={BEFORE_FIRST_BATCH}")
+        rows = spark.createDataFrame([], self.schema) if rows is None else rows.select(*self.schema.fieldNames())
+        rows.write.mode("ignore").parquet(f"{self.path}/{BATCH_COLUMN}={BEFORE_FIRST_BATCH}")
         return self
 
     def folder(self, batch_id: int) -> str:
@@ -78,10 +78,17 @@ class VersionedTable:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         return spark.read.schema(full).parquet(self.path)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: the one from the latest batch that wrote the key."""
+    def complete_batches(self, spark: SparkSession) -> list[int]:
+        """Batches whose folders were written to the end."""
+        files, pattern = in_file_system(spark, f"{self.path}/{BATCH_COLUMN}=*/_SUCCESS")
+        return [int(found.getPath().getParent().getName().rpartition("=")[2]) for found in files.globStatus(pattern) or []]
+
+    def current(self, spark: SparkSession, batches: list[int] | None = None) -> DataFrame:
+        """One row per key: the one from the latest batch (of ``batches``, if given) that wrote the key."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         history = self.history(spark)
+        if batches is not None:
+            history = history.where(F.col(BATCH_COLUMN).isin(batches))
         if not values:
             return history.select(*self.keys).distinct()
         latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")

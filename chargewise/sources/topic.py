@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargewise.functions.times import MILLIS_PER_DAY
+from chargewise.session import new_run_dir
 from chargewise.sources.dictionary import for_join
 
 MESSAGE_SCHEMA = T.StructType([
@@ -71,8 +72,11 @@ def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 500
     files are written together with the days after them.
     """
     day = F.floor(F.unix_millis("timestamp") / MILLIS_PER_DAY)
-    records = messages.select(*MESSAGE_COLUMNS)
-    days = [(r["day"], r["count"]) for r in records.groupBy(day.alias("day")).count().orderBy("day").collect()]
+    # Written once by day, so that each group below reads only its own days.
+    by_day = new_run_dir(messages.sparkSession, "arrival-days")
+    messages.select(*MESSAGE_COLUMNS, day.alias("day")).distinct().write.partitionBy("day").parquet(by_day)
+    records, day = messages.sparkSession.read.parquet(by_day), F.col("day")
+    days = [(r["day"], r["count"]) for r in records.groupBy("day").count().orderBy("day").collect()]
     files = max([1, *(rows // records_per_file for _, rows in days)])
     least = 1 if files == 1 else 1_000 * files
     starts, held = [], least
@@ -88,7 +92,7 @@ def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 500
         arrived = (day >= start) if start is not None else F.lit(True)
         if i + 1 < len(starts):
             arrived = arrived & F.coalesce(day < starts[i + 1], F.lit(True))
-        (records.where(arrived).distinct().repartition(files)
+        (records.where(arrived).select(*MESSAGE_COLUMNS).repartition(files)
          .write.mode("append").parquet(path))
     return files
 
@@ -107,19 +111,14 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     """The topic itself, through Spark's Kafka source (needs the connector on the classpath).
 
     ``starting_offsets`` is ``earliest`` or the JSON made by
-    ``kafka_starting_offsets``; with it the source reads only the listed
-    partitions, like an assignment with saved positions. Offsets lost to
+    ``kafka_starting_offsets``, which must name all partitions that the topic has;
+    those that are added later are read from their beginning. Offsets lost to
     retention fail the query (Spark's default) rather than silently
     undercounting; ``extra_options`` can relax that.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("startingOffsets", starting_offsets))
-    if starting_offsets == "earliest":
-        reader = reader.option("subscribe", topic)
-    else:
-        reader = reader.option("assign", json.dumps(
-            {t: sorted(int(p) for p in parts) for t, parts in json.loads(starting_offsets).items()}))
+              .option("startingOffsets", starting_offsets).option("subscribe", topic))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (extra_options or {}).items():
@@ -127,24 +126,33 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*MESSAGE_COLUMNS)
 
 
-def kafka_starting_offsets(starts: DataFrame) -> str:
+# What the Kafka source takes for the beginning of a partition.
+KAFKA_EARLIEST = -2
+
+
+def kafka_starting_offsets(starts: DataFrame, topic: str | None = None, partitions: int = 0) -> str:
     """Saved positions as the Kafka source's ``startingOffsets`` JSON.
 
     ``starts`` has one row per saved topic partition, so it is small by
-    construction (bounded by the topic's partition count).
+    construction (bounded by the topic's partition count). Of the ``partitions`` that ``topic``
+    has, those without a saved position start at their earliest offset.
     """
     offsets: dict[str, dict[str, int]] = {}
+    if topic:
+        offsets[topic] = {str(p): KAFKA_EARLIEST for p in range(partitions)}
     for row in starts.select("topic", "partition", "start_offset").collect():
         offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start_offset"])
     return json.dumps(offsets)
 
 
-def from_start_positions(stream: DataFrame, starts: DataFrame, broadcast_max_rows: int) -> DataFrame:
-    """Records at or after each saved start offset, only for saved partitions.
+def from_start_positions(stream: DataFrame, starts: DataFrame, broadcast_max_rows: int,
+                         others: bool = False) -> DataFrame:
+    """Records at or after each saved start offset.
 
+    Partitions without a saved position are left out, or read from their beginning with ``others``.
     A stream-static join with the start positions, broadcast after a size
     check; the stream side is never shuffled.
     """
-    return (stream.join(for_join(starts, broadcast_max_rows), ["topic", "partition"], "inner")
-            .where(F.col("offset") >= F.col("start_offset"))
+    return (stream.join(for_join(starts, broadcast_max_rows), ["topic", "partition"], "left" if others else "inner")
+            .where(F.coalesce(F.col("offset") >= F.col("start_offset"), F.lit(others)))
             .select(*MESSAGE_COLUMNS))

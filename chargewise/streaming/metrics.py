@@ -24,11 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargewise.functions.keys import topic_partition_field
 from chargewise.functions.times import MILLIS_PER_HOUR, hour_start_millis
-from chargewise.operators.counters import counter_snapshot_merge
+from chargewise.operators.counters import counter_snapshot_merge, stored_failures, stored_hourly_report
 from chargewise.operators.metrics import MONEY_TYPE, ROLLUP_COLUMNS, counter_rows
 from chargewise.operators.validate import ACCEPTED, REJECT_REASONS, classify, parse_records
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import CounterStore, TableCounterStore
+from chargewise.sinks.relational import ReportTables
 from chargewise.sinks.versioned import BATCH_COLUMN, BEFORE_FIRST_BATCH, VersionedTable
 from chargewise.sources.dictionary import for_join
 
@@ -75,6 +76,7 @@ class MetricsOutputs:
 
     root: str
     group_id: str = DEFAULT_SETTINGS.group_id
+    settings: ChargeSettings = DEFAULT_SETTINGS
     counters: TableCounterStore = field(init=False)
     changes: VersionedTable = field(init=False)
     reports: VersionedTable = field(init=False)
@@ -92,10 +94,17 @@ class MetricsOutputs:
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
-    def create(self, spark: SparkSession) -> MetricsOutputs:
-        self.counters.create(spark)
-        self.changes.create(spark)
-        self.reports.create(spark)
+    def create(self, spark: SparkSession, stored: DataFrame | None = None) -> MetricsOutputs:
+        """Make the outputs exist; the counters go on from those in ``stored``, or from zero.
+
+        The totals are there from the start, also if no record ever comes.
+        """
+        nothing = spark.createDataFrame([(3, 0, 0, 0)], "grain int, orders bigint, successes bigint, failures bigint")
+        nothing = nothing.select(*[(F.col(f.name) if f.name in nothing.columns else F.lit(None)).cast(f.dataType)
+                                   .alias(f.name) for f in CHANGE_SCHEMA])
+        zeros = counter_rows(rollup_rows(nothing), self.settings)
+        self.counters.create(spark, zeros if stored is None else counter_snapshot_merge(stored, zeros, self.settings))
+        self.changes.create(spark, nothing)
         return self
 
     def continue_from(self, spark: SparkSession, earlier: MetricsOutputs) -> MetricsOutputs:
@@ -103,12 +112,15 @@ class MetricsOutputs:
 
         Counters and positions both come from the earlier stream's changed
         groups, which are written together, so they belong to the same records
-        even if that stream died between publishing and saving.
+        even if that stream died between publishing and saving. A batch
+        whose groups were not written to the end counts as not saved.
         """
-        counters = counter_snapshot_merge(earlier.base_counters(spark), counter_rows(earlier.rollup(spark)))
+        saved = earlier.changes.current(spark, earlier.changes.complete_batches(spark))
+        counters = counter_snapshot_merge(earlier.base_counters(spark), counter_rows(rollup_rows(saved), self.settings),
+                                          self.settings)
         self.counters.table.write(counters, BEFORE_FIRST_BATCH)
-        self.changes.write(earlier.changes.current(spark).where(F.col("grain") == LEDGER_GRAIN), BEFORE_FIRST_BATCH)
-        return self.create(spark)
+        self.changes.write(saved.where(F.col("grain") == LEDGER_GRAIN), BEFORE_FIRST_BATCH)
+        return self
 
     def compact(self, spark: SparkSession, before: int) -> None:
         """Gather the folders of batches before ``before``, which must not run again."""
@@ -116,7 +128,7 @@ class MetricsOutputs:
             table.compact(spark, before)
 
     def base_counters(self, spark: SparkSession) -> DataFrame:
-        """The counters that this stream started with; none unless it continues an earlier one."""
+        """The counters that this stream started with: zeros, or those that it continues."""
         return (self.counters.table.history(spark).where(F.col(BATCH_COLUMN) == BEFORE_FIRST_BATCH)
                 .select("key", "field", "value"))
 
@@ -218,15 +230,27 @@ def ledger_rows(changed: DataFrame, group_id: str) -> DataFrame:
                     "until_offset"))
 
 
-def report_rows(rollup: DataFrame, names: DataFrame) -> DataFrame:
-    """A batch's changed hourly and failure report rows, in one table shape."""
-    hourly = rollup.where(F.col("grain") == 1).select(
+def counters_of_changed_groups(base: DataFrame, changed: DataFrame,
+                               settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """A batch's counters, continued from ``base``, with all counters of the groups that changed.
+
+    A group may have a counter only in ``base``, such as an hour's money when its new orders all failed. It
+    belongs to what the reports say about the group, so it comes along unchanged.
+    """
+    p, key = settings.key_prefix, F.col("key")
+    sibling = (F.when(key == f"{p}orderPH", F.lit(f"{p}moneyPH"))
+               .when(key.startswith(f"{p}orderP"), F.concat(F.lit(f"{p}failorderP"), key.substr(len(p) + 7, 1 << 20))))
+    wanted = changed.select(F.explode(F.array_compact(F.array(key, sibling))).alias("key"), "field").distinct()
+    return counter_snapshot_merge(base.join(wanted, ["key", "field"], "left_semi"), changed, settings)
+
+
+def report_rows(counters: DataFrame, names: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hourly and failure report over counters, in one table shape."""
+    hourly = stored_hourly_report(counters, settings).select(
         F.lit("hourly").alias("report"), "hour", F.lit(None).cast("int").alias("province_code"),
         F.lit(None).cast("string").alias("province_name"), "orders", "money",
         F.lit(None).cast("bigint").alias("failures"))
-    failures = (rollup.where((F.col("grain") == 0) & (F.col("failures") > 0))
-                .select("hour", "province_code", "failures")
-                .join(names, "province_code", "left")
+    failures = (stored_failures(counters, settings).join(names, "province_code", "left")
                 .select(F.lit("failure").alias("report"), "hour", "province_code", "province_name",
                         F.lit(None).cast("bigint").alias("orders"),
                         F.lit(None).cast(MONEY_TYPE).alias("money"), "failures"))
@@ -240,7 +264,8 @@ class MetricsBatchHandler:
     ``report_names`` (a province dictionary already sized for the join) turns
     on the per-batch export of the hourly and failure reports;
     ``counter_store`` is an extra store to publish to (for example a
-    key-value server); ``export`` receives each batch's counter rows.
+    key-value server); ``export`` receives each batch's counter rows;
+    ``report_tables`` are database tables that the changed report rows are merged into.
     """
 
     outputs: MetricsOutputs
@@ -253,6 +278,14 @@ class MetricsBatchHandler:
     base: DataFrame | None = None
     # Gather the outputs' folders after so many batches; None keeps a folder per batch.
     compact_every: int | None = None
+    report_tables: ReportTables | None = None
+
+    def write_reports(self, counters: DataFrame, batch_id: int) -> None:
+        """Merge the report rows over ``counters`` into the report tables."""
+        self.outputs.reports.write(report_rows(counters, self.report_names, self.settings), batch_id)
+        if self.report_tables is not None:
+            written = counters.sparkSession.read.schema(REPORT_SCHEMA).parquet(self.outputs.reports.folder(batch_id))
+            self.report_tables.merge(written.where("report = 'hourly'"), written.where("report = 'failure'"))
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         if self.compact_every and batch_id % self.compact_every == 0:
@@ -263,15 +296,14 @@ class MetricsBatchHandler:
             rollup = rollup_rows(changed)
             counters = counter_rows(rollup, self.settings)
             if self.base is not None:
-                before = self.base.join(counters.select("key", "field"), ["key", "field"], "left_semi")
-                counters = counter_snapshot_merge(before, counters, self.settings)
+                counters = counters_of_changed_groups(self.base, counters, self.settings)
             self.outputs.counters.publish(counters, batch_id)
             if self.counter_store is not None:
                 self.counter_store.publish(counters, batch_id)
             if self.export is not None:
                 self.export(counters, batch_id)
             if self.report_names is not None:
-                self.outputs.reports.write(report_rows(rollup, self.report_names), batch_id)
+                self.write_reports(counters, batch_id)
             if self.after_publish is not None:
                 self.after_publish(batch_id)
             self.outputs.changes.write(
@@ -292,20 +324,24 @@ def start_metrics_stream(messages: DataFrame, outputs: MetricsOutputs,
                          export: Callable[[DataFrame, int], None] | None = None,
                          after_publish: Callable[[int], None] | None = None,
                          report_dictionary: DataFrame | None = None,
-                         name: str = "metrics", base: DataFrame | None = None,
-                         compact_every: int | None = None) -> StreamingQuery:
+                         name: str = "metrics", compact_every: int | None = None,
+                         report_tables: ReportTables | None = None) -> StreamingQuery:
     """Starts the metrics query over a stream of topic records.
 
     With ``report_dictionary`` the hourly and failure reports are exported
-    every micro-batch; the dictionary is sized for the join once, here.
-    ``base`` holds counter rows that the published counters continue;
+    every micro-batch, after those over the counters that the outputs start with;
+    the dictionary is sized for the join once, here. The published counters continue the ones that the outputs hold;
     ``compact_every`` bounds the folders of the outputs in a job that runs for long.
     """
     trigger = trigger or {"processingTime": settings.trigger_interval}
     names = (for_join(report_dictionary, settings.broadcast_max_rows)
              if report_dictionary is not None else None)
-    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names, base,
-                                  compact_every)
+    spark = messages.sparkSession
+    base = outputs.base_counters(spark).where(F.col("value").try_cast("double") != 0)
+    handler = MetricsBatchHandler(outputs, settings, counter_store, export, after_publish, names,
+                                  None if base.isEmpty() else base, compact_every, report_tables)
+    if names is not None and BEFORE_FIRST_BATCH not in outputs.reports.complete_batches(spark):
+        handler.write_reports(outputs.base_counters(spark), BEFORE_FIRST_BATCH)
     totals = running_totals(classified_stream(messages, settings))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", outputs.checkpoint(name))
