@@ -9,16 +9,23 @@ as a whole, as there the tokenizer looks at the run.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from bisect import bisect_left
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that a Python worker learns before it forgets those it hasn't met since the last time.
 MOST_WORDS = 500_000
-#: A space before one of these bytes may be part of a longer run of white space.
-AFTER_SPACE = [b" " + bytes([b]) for b in (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)]
+#: Whether what follows a space begins a word. Otherwise the space may be part of a longer run of white space. The first
+#: word of a text has a space of its own.
+BEGINS_WORD = re.compile(rb"[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]| (?![\x09-\x0D\x1C-\x20])").match
+#: Marks that often close a word. The tokenizers cut between a letter and these, so the word needn't be learned anew.
+CLOSING = b".,;:!?"
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 def default_folder() -> str:
@@ -36,10 +43,15 @@ class WordEncoder:
         # A text's first word has no space before it; its key has.
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
+        self.closings: dict[bytes, bytes] = {}
+        # Tokens that end a word, or, where the tokenizer has no such mark, those that begin with its space.
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.marks_ends = bool(suffix)
+        self.marked = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.marked[[i for token, i in self.tokenizer.get_vocab().items()
+                     if (token.endswith(suffix) if suffix else token.startswith(SPACE))]] = True
 
     def encode(self, text: bytes) -> bytes:
-        if text.endswith(b" ") or any(run in text for run in AFTER_SPACE):
-            return self._whole(text)
         words = text.split(b" ")
         words[0] = b" " + words[0]
         ids = list(map(self.known.get, words))
@@ -47,8 +59,14 @@ class WordEncoder:
             if len(self.known) > self.most_words:
                 self.earlier, self.known = self.known, {}
                 ids = [None] * len(words)
-            self._learn({word for word, found in zip(words, ids) if found is None})
-            return b"".join(map(self.known.__getitem__, words))
+            missing = [i for i, found in enumerate(ids) if found is None]
+            new = {words[i] for i in missing}
+            if not all(map(BEGINS_WORD, new)):
+                return self._whole(text)
+            self._learn(new)
+            known = self.known
+            for i in missing:
+                ids[i] = known[words[i]]
         return b"".join(ids)
 
     def _whole(self, text: bytes) -> bytes:
@@ -56,11 +74,53 @@ class WordEncoder:
         return array("I", ids).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, begins, length = [], [], 0
+        """Fill ``known`` for the given words, encoding as few as possible."""
+        known, earlier = self.known, self.earlier
+        letters: dict[str, bytes] = {}
+        others, closed = [], []
         for word in words:
-            if word in self.earlier:
-                self.known[word] = self.earlier[word]
+            if word in earlier:
+                known[word] = earlier[word]
+                continue
+            stem = word.rstrip(CLOSING)
+            text = stem.decode(errors="replace")
+            # Some capitals, such as that of a dotted i, become a letter and a mark when the tokenizer changes their case.
+            if not (text.isalpha() and (text.isascii() or text.lower().isalpha())):
+                others.append(word)
                 continue
+            if len(stem) < len(word):
+                closed.append((word, stem))
+                if stem in earlier:
+                    known[stem] = earlier[stem]
+            if stem not in known:
+                letters[text] = stem
+        if letters:
+            self._learn_letters(letters)
+        for word, stem in closed:
+            known[word] = known[stem] + self._closing(word[len(stem):])
+        if others:
+            self._learn_others(others)
+
+    def _learn_letters(self, words: dict[str, bytes]) -> None:
+        """Words of letters only: the tokenizer takes each as one piece, whose first or last token is marked as such."""
+        encoded = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, np.uint32)
+        edges = np.flatnonzero(self.marked[ids]) + self.marks_ends
+        if len(edges) != len(words):  # a vocabulary without a token for some letter may lose the mark
+            self._learn_others(list(words.values()))
+            return
+        data = ids.tobytes()
+        borders = (4 * (np.append(0, edges) if self.marks_ends else np.append(edges, len(ids)))).tolist()
+        self.known.update(zip(words.values(), map(data.__getitem__, map(slice, borders, borders[1:]))))
+
+    def _closing(self, marks: bytes) -> bytes:
+        if marks not in self.closings:
+            self.closings[marks] = self._whole(marks)
+        return self.closings[marks]
+
+    def _learn_others(self, words: list[bytes]) -> None:
+        plain, begins, length = [], [], 0
+        for word in words:
             text = word.decode(errors="replace")
             if text and text == text.strip():
                 plain.append(word)
