@@ -33,6 +33,7 @@ from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
 from chargewise.sources.topic import (ArchiveInfo, from_start_positions, read_archive_stream,
                                       stage_by_arrival, stage_topic_archive)
+from chargewise.streaming.bounded import BoundedTotals, start_bounded_metrics
 from chargewise.streaming.facts import FactOutputs, start_fact_stream
 from chargewise.streaming.ingest import intake_sizes, order_tables, start_intake_report, start_order_intake
 from chargewise.streaming.metrics import MetricsOutputs, start_metrics_stream, start_rejects_stream
@@ -339,6 +340,27 @@ def watermarked_hourly_replay(spark: SparkSession, messages: DataFrame, lateness
     return table.current(spark)
 
 
+def bounded_state_metrics(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Totals per hour and province from a stream that holds only open hours; late orders reach theirs all the same.
+
+    The topic is replayed in the order of arrival. One batch fails between its two writes, and the restart repeats it.
+    """
+    run = new_run_dir(spark, "bounded-state-metrics")
+    totals = BoundedTotals(f"{run}/out").create(spark)
+    messages = tables.charge_messages(spark, base_dir)
+    if messages.isEmpty():
+        return totals.current(spark)
+    files = stage_by_arrival(messages, f"{run}/archive") * REPLAY_DAYS_PER_BATCH
+    failing = _FailOnce(batch_id=1)
+    try:
+        start_bounded_metrics(read_archive_stream(spark, f"{run}/archive", files), totals, f"{run}/checkpoint",
+                              settings=settings, trigger=RUN_TO_END, between_writes=failing).awaitTermination()
+    except StreamingQueryException:
+        _await(start_bounded_metrics(read_archive_stream(spark, f"{run}/archive", files), totals, f"{run}/checkpoint",
+                                     settings=settings, trigger=RUN_TO_END))
+    return totals.current(spark)
+
+
 def daily_province_metric_set(orders: DataFrame) -> DataFrame:
     """An example metric set: orders, successes and money per day and province."""
     return (orders.groupBy(F.substring("hour", 1, 8).alias("day"), "province_code")

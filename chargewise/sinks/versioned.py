@@ -68,10 +68,14 @@ class VersionedTable:
          .groupBy(*self.keys).agg(newest, F.max(BATCH_COLUMN).alias("written")).where(F.col("written") < last)
          .select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*self.schema.fieldNames())
          .write.mode("append").parquet(self.folder(last)))
-        for batch_id in old[:-1]:
+        self.forget(spark, last)
+
+    def forget(self, spark: SparkSession, before: int) -> None:
+        """Remove the folders of the batches before ``before`` that this object wrote."""
+        for batch_id in [b for b in self.made or [] if b < before]:
             files, place = in_file_system(spark, self.folder(batch_id))
             files.delete(place, True)
-        self.made = [b for b in self.made if b >= last]
+            self.made.remove(batch_id)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every written row with the batch that wrote it."""

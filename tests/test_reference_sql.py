@@ -11,7 +11,7 @@ import pytest
 import support
 
 from chargewise.operators import metrics, validate
-from chargewise.plans import batch, jobs
+from chargewise.plans import batch, jobs, streams
 from chargewise.plans.reference_sql import reference_sql, reference_sql_names
 
 
@@ -25,6 +25,7 @@ QUERIES.update({
     "resumed_counter_rows": _resumed_counter_rows,
     "resumed_hourly_report": jobs.resume_from_ledger,
     "merged_hourly_report": jobs.relational_report_export,
+    "bounded_state_metrics": streams.bounded_state_metrics,
     "incremental_report_update": jobs.incremental_report_update,
 })
 
