@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,13 @@ def scan_from_offsets(messages: DataFrame, starts: DataFrame, broadcast_max_rows
     return distinct_positions(picked)
 
 
+def positions_at(messages: DataFrame, moment: dt.datetime) -> DataFrame:
+    """Per topic partition, the first offset that arrived at or after a moment, or the end if none did."""
+    return (messages.groupBy("topic", "partition")
+            .agg(F.coalesce(F.min(F.when(F.col("timestamp") >= F.lit(moment), F.col("offset"))), F.max("offset") + 1)
+                 .alias("start_offset")))
+
+
 def landed_ends(messages: DataFrame) -> DataFrame:
     """The exclusive end offset of every landed topic partition."""
     return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))

@@ -7,13 +7,18 @@ and returns what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.functions.keys import topic_partition_field
+from chargewise.functions.times import MILLIS_PER_DAY, day_bucket
 from chargewise.operators import metrics as metric_ops
 from chargewise.operators import reports as report_ops
+from chargewise.operators.counters import counter_snapshot_merge as counter_snapshot_merge_rows
+from chargewise.operators.positions import positions_at
 from chargewise.operators.validate import (ACCEPTED, REJECT_REASONS, accepted_orders, classify,
                                            distinct_positions, parse_records)
 from chargewise.plans import batch
@@ -22,7 +27,7 @@ from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
 from chargewise.sinks.counter_store import TableCounterStore
 from chargewise.sinks.relational import latest_version, merge_by_key, read_table_or, replace_table
 from chargewise.sources import tables
-from chargewise.sources.dictionary import province_dictionary
+from chargewise.sources.dictionary import for_join, province_dictionary
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -187,6 +192,83 @@ def counter_snapshot_merge(spark: SparkSession, base_dir: str,
     return store.current(spark)
 
 
+def restore_store(store: str, snapshot: DataFrame, messages: DataFrame, moment: dt.datetime,
+                  settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Sets a stored counter table back to a moment, and with it the read positions to go on from; returns the table.
+
+    ``snapshot`` holds the counters from before the first of ``messages``. The past is what lies before the restart
+    positions, so going on from them neither loses a record nor counts one twice. Counters and positions are one new
+    version of the table, which takes the place of the old one when it is complete.
+    """
+    starts = positions_at(messages, moment)
+    past = (messages.join(for_join(starts, settings.broadcast_max_rows), ["topic", "partition"])
+            .where(F.col("offset") < F.col("start_offset")))
+    orders = accepted_orders(past, settings, columns=metric_ops.METRIC_INPUT_COLUMNS)
+    counters = counter_snapshot_merge_rows(snapshot.where(F.col("key") != settings.group_id),
+                                           metric_ops.counter_rows(metric_ops.metrics_rollup(orders), settings), settings)
+    positions = starts.select(F.lit(settings.group_id).alias("key"),
+                              topic_partition_field(F.col("topic"), F.col("partition")).alias("field"),
+                              F.col("start_offset").cast("string").alias("value"))
+    replace_table(counters.unionByName(positions), store)
+    return messages.sparkSession.read.parquet(latest_version(messages.sparkSession, store))
+
+
+def point_in_time_restore(spark: SparkSession, base_dir: str, moment: dt.datetime | None = None,
+                          settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The counter store and its read positions as of a moment, by default the start of 16 March 2026 in UTC."""
+    moment = moment or dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+    return restore_store(f"{new_run_dir(spark, 'point-in-time-restore')}/store", tables.counter_snapshot(spark, base_dir),
+                         batch.spreaded_messages(spark, base_dir), moment, settings)
+
+
+ORDER_TABLE_COLUMNS = "topic string, partition int, offset bigint, hour string, province_code int, fee decimal(18,2), " \
+                      "is_success boolean, day string, arrival_day date"
+
+
+def load_order_table(messages: DataFrame, table: str, rejects: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> None:
+    """Adds the records of whole arrival days to a table of orders kept by notification day.
+
+    Within a notification day, each arrival day has a folder of its own, which a run replaces. So a run can be repeated,
+    runs can come in any order, and late orders join their day beside the rows that are there. Rejected records go to
+    ``rejects``, by arrival day. ``messages`` must hold all records of the arrival days that it has any of.
+    """
+    rows = classify(parse_records(messages, ["timestamp"]), settings)
+    narrow = rows.select(*POSITION, "timestamp", "disposition", "hour", "province_code", "fee", "is_success",
+                         F.when(F.col("disposition").isin(REJECT_REASONS), F.col("value").cast("string")).alias("value_text"))
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_millis("timestamp") / MILLIS_PER_DAY).cast("int"))
+    staged = f"{new_run_dir(messages.sparkSession, 'order-table-load')}/classified"
+    distinct_positions(narrow).withColumn("arrival_day", arrival_day).write.parquet(staged)
+    staged_rows = messages.sparkSession.read.parquet(staged)
+
+    def replace_folders(rows: DataFrame, folders: list[str], path: str) -> None:
+        # Gathered by folder, so that a run doesn't leave a file per task in each; adaptive execution splits large ones.
+        (rows.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*folders).parquet(path))
+
+    orders = staged_rows.where(F.col("disposition") == ACCEPTED)
+    replace_folders(orders.select(*POSITION, "hour", "province_code", "fee", "is_success",
+                                  day_bucket(F.col("hour")).alias("day"), "arrival_day"), ["day", "arrival_day"], table)
+    replace_folders(staged_rows.where(F.col("disposition").isin(REJECT_REASONS))
+                    .select(*POSITION, "timestamp", F.col("disposition").alias("reason"), "value_text", "arrival_day"),
+                    ["arrival_day"], rejects)
+
+
+def read_order_table(spark: SparkSession, table: str) -> DataFrame:
+    """The orders; a condition on ``day`` or ``arrival_day`` reads only the folders that it needs."""
+    return (spark.read.schema(ORDER_TABLE_COLUMNS).parquet(table)
+            .select(*POSITION, "day", "arrival_day", "hour", "province_code", "fee", "is_success"))
+
+
+def order_table_load(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Loads the landed records into the order table in three runs, the second of them twice; returns the table."""
+    run = new_run_dir(spark, "order-table")
+    messages = batch.spreaded_messages(spark, base_dir)
+    third = F.floor(F.unix_millis("timestamp") / MILLIS_PER_DAY) % 3
+    for part in (2, 0, 0, 1):
+        load_order_table(messages.where(third == part), f"{run}/orders", f"{run}/rejects", settings)
+    return read_order_table(spark, f"{run}/orders")
+
+
 def resume_from_ledger_job(spark: SparkSession, base_dir: str, target: str,
                            settings: ChargeSettings = DEFAULT_SETTINGS) -> None:
     """Hourly report over the records the group has not processed, into a new target.

@@ -26,6 +26,8 @@ QUERIES.update({
     "resumed_hourly_report": jobs.resume_from_ledger,
     "merged_hourly_report": jobs.relational_report_export,
     "bounded_state_metrics": streams.bounded_state_metrics,
+    "point_in_time_restore": jobs.point_in_time_restore,
+    "order_table_load": jobs.order_table_load,
     "incremental_report_update": jobs.incremental_report_update,
 })
 
