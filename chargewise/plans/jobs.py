@@ -18,6 +18,7 @@ from chargewise.functions.times import MILLIS_PER_DAY, day_bucket
 from chargewise.operators import metrics as metric_ops
 from chargewise.operators import reports as report_ops
 from chargewise.operators.counters import counter_snapshot_merge as counter_snapshot_merge_rows
+from chargewise.operators.mending import MENDED, with_mended_orders
 from chargewise.operators.positions import positions_at
 from chargewise.operators.validate import (ACCEPTED, REJECT_REASONS, accepted_orders, classify,
                                            distinct_positions, parse_records)
@@ -269,6 +270,34 @@ def order_table_load(spark: SparkSession, base_dir: str, settings: ChargeSetting
     return read_order_table(spark, f"{run}/orders")
 
 
+def recover_quarantine(messages: DataFrame, hourly_target: str, quarantine: str,
+                       settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Counts rejected notifications that can be mended; returns every rejected record and what became of it.
+
+    The hourly report over accepted and recovered orders is merged into ``hourly_target``, and ``quarantine`` keeps the
+    records that couldn't be mended. Both are computed from the records anew, so another run adds nothing.
+    """
+    spark = messages.sparkSession
+    rows = with_mended_orders(classify(parse_records(messages, ["timestamp"]), settings))
+    lost = F.col("disposition").isin(REJECT_REASONS) & ~F.col("recovered")
+    staged = f"{new_run_dir(spark, 'quarantine-recovery')}/records"
+    distinct_positions(rows.select(*POSITION, "timestamp", "disposition", "recovered", *MENDED,
+                                   F.when(lost, F.col("value").cast("string")).alias("value_text"))).write.parquet(staged)
+    records = spark.read.parquet(staged)
+    report = report_ops.hourly_report(records.where((F.col("disposition") == ACCEPTED) | F.col("recovered")))
+    columns = ["orders", "money"]
+    replace_table(merge_by_key(read_table_or(spark, hourly_target, report.limit(0)), report, ["hour"], columns), hourly_target)
+    reason = F.col("disposition").alias("reason")
+    replace_table(records.where(lost).select(*POSITION, "timestamp", reason, "value_text"), quarantine)
+    return records.where(F.col("disposition").isin(REJECT_REASONS)).select(*POSITION, reason, "recovered", *MENDED)
+
+
+def quarantine_recovery(spark: SparkSession, base_dir: str, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rejected notifications, mended and counted where possible."""
+    run = new_run_dir(spark, "quarantine-recovery-reports")
+    return recover_quarantine(batch.spreaded_messages(spark, base_dir), f"{run}/hourly_report", f"{run}/quarantine", settings)
+
+
 def resume_from_ledger_job(spark: SparkSession, base_dir: str, target: str,
                            settings: ChargeSettings = DEFAULT_SETTINGS) -> None:
     """Hourly report over the records the group has not processed, into a new target.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import golden
 import pytest
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from chargewise.operators import counters, metrics, reports, validate
 from chargewise.plans import batch, jobs
-from chargewise.sinks.relational import (merge_by_key, merge_from_staging_statement, read_table_or, replace_table,
+from chargewise.sinks.relational import (latest_version, merge_by_key, merge_from_staging_statement, read_table_or, replace_table,
                                          upsert_statement, write_upsert_partition)
 from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary
+from chargewise.sources.topic import MESSAGE_SCHEMA
 
 
 def _rows(df):
@@ -144,3 +146,52 @@ def test_merge_from_staging_statements():
         "MERGE INTO hourly t USING hourly_staging s ON (t.hour = s.hour) "
         "WHEN MATCHED THEN UPDATE SET orders = s.orders "
         "WHEN NOT MATCHED THEN INSERT (hour, orders) VALUES (s.hour, s.orders)")
+
+
+def test_mended_notifications_are_counted_once(spark, scratch_dir):
+    # Made-up faults: fees with commas, bad fees, a province that is no number, times and request ids that are too short.
+    order = ('{"serviceName":"reChargeNotifyReq","bussinessRst":"%s","chargefee":%s,"receiveNotifyTime":"%s","provinceCode":"%s",'
+             '"RequestId":"%s"}')
+    good, early = "20260301120000000", "20260301115900000"
+    faults = [("0000", '"1,234.5"', good, "NA", ""), ("1001", '"abc"', "2026", "7", early), ("0000", '"abc"', good, "7", early),
+              ("0000", '"12,34"', good, "7", early), ("0000", "5", "2026", "7", "x"), ("1001", "null", good, "7", ""),
+              ("0000", "2.50", good, "7", early)]
+    values = [order % f for f in faults] + ["{", '{"bussinessRst":"0000"}']
+    messages = spark.createDataFrame([(None, v.encode(), "t", 0, i, golden.BASE_TIME, 1) for i, v in enumerate(values)],
+                                     MESSAGE_SCHEMA)
+    for _ in range(2):
+        found = jobs.recover_quarantine(messages, f"{scratch_dir}/hourly", f"{scratch_dir}/quarantine").collect()
+        assert {r.offset: (r.reason, r.hour, r.province_code, r.fee, r.is_success) for r in found if r.recovered} == {
+            0: ("bad_fee", "2026030112", 0, Decimal("1234.50"), True), 1: ("bad_fee", "2026030111", 7, 0, False),
+            5: ("bad_fee", "2026030112", 7, 0, False)}
+        assert {r.offset for r in found if not r.recovered} == {2, 3, 4, 7, 8}
+        hourly = spark.read.parquet(latest_version(spark, f"{scratch_dir}/hourly")).collect()
+        assert {tuple(r) for r in hourly} == {("2026030112", 3, Decimal("1237.00")), ("2026030111", 1, Decimal("0.00"))}
+        assert spark.read.parquet(latest_version(spark, f"{scratch_dir}/quarantine")).count() == 5
+
+
+def test_days_load_in_any_order_and_again(spark, scratch_dir):
+    rows = [(*golden.message_rows([i])[0][:5], golden.BASE_TIME + dt.timedelta(days=i % 3), 1) for i in range(16)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    day = lambda n: messages.where(F.dayofmonth("timestamp") == 2 + n)
+    for n in (1, 0, 1, 2, 0):
+        jobs.load_order_table(day(n), f"{scratch_dir}/orders", f"{scratch_dir}/rejects")
+    table = jobs.read_order_table(spark, f"{scratch_dir}/orders")
+    expected = validate.accepted_orders(messages)
+    columns = ["offset", "hour", "province_code", "fee", "is_success"]
+    assert _rows(table.select(*columns)) == _rows(expected.select(*columns))
+    assert {r.day for r in table.collect()} == {"20240101", "20240102"}
+    assert spark.read.parquet(f"{scratch_dir}/rejects").count() == 5
+
+
+def test_a_restored_store_goes_on_without_loss(spark, scratch_dir):
+    messages = golden.messages_df(spark)
+    snapshot = spark.createDataFrame([("RTC:orders", "", "10"), ("charge-rt", "charge-logs-0", "3")],
+                                     "key string, field string, value string")
+    moment = (golden.BASE_TIME + dt.timedelta(seconds=5)).replace(tzinfo=dt.timezone.utc)
+    store = jobs.restore_store(f"{scratch_dir}/store", snapshot, messages, moment)
+    assert [(r.field, r.value) for r in store.where("key = 'charge-rt'").collect()] == [("charge-logs-0", "5")]
+    rows = lambda of: metrics.counter_rows(metrics.metrics_rollup(validate.accepted_orders(of)))
+    restored = store.where("key <> 'charge-rt'")
+    continued = counters.counter_snapshot_merge(restored, rows(messages.where("offset >= 5")))
+    assert _rows(continued) == _rows(counters.counter_snapshot_merge(snapshot.where("key <> 'charge-rt'"), rows(messages)))

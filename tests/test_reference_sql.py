@@ -28,6 +28,7 @@ QUERIES.update({
     "bounded_state_metrics": streams.bounded_state_metrics,
     "point_in_time_restore": jobs.point_in_time_restore,
     "order_table_load": jobs.order_table_load,
+    "quarantine_recovery": jobs.quarantine_recovery,
     "incremental_report_update": jobs.incremental_report_update,
 })
 
