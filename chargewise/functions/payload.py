@@ -40,6 +40,8 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIEL
 # Possessive quantifiers keep the match linear, and free of recursion, for texts of any length.
 _NUMBER_PATTERN = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
                    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])")
+# A field with a number whose text the parser may change: one with a fraction or exponent, or a negative zero.
+_CHANGING_NUMBER = r":\s*+-?(?:[0-9]++[.eE]|0)"
 
 
 def quoted_numbers(text: Column) -> Column:
@@ -67,7 +69,8 @@ def _is_one_value(text: Column) -> Column:
 
 def parse_payload(text: Column) -> Column:
     """A struct of the wire fields as text plus the corrupt-record column; NULL if text follows it."""
-    return F.when(_is_one_value(text), F.from_json(quoted_numbers(text), PAYLOAD_SCHEMA, _JSON_OPTIONS))
+    return F.when(_is_one_value(text), F.from_json(
+        F.when(text.rlike(_CHANGING_NUMBER), quoted_numbers(text)).otherwise(text), PAYLOAD_SCHEMA, _JSON_OPTIONS))
 
 
 def is_json_object(parsed: Column) -> Column:
