@@ -57,7 +57,7 @@ def made_up_vectors() -> list[tuple]:
 
 
 def test_vector_links_and_groups(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "CELL_ROWS", 40)  # so that the small table has several cells
+    monkeypatch.setattr(vectors, "CELL_VALUES", 40 * 16)  # so that the small table has several cells
     rows = made_up_vectors()
     usable = {i: np.array(v) / np.max(np.abs(v)) for i, (_, v, label) in enumerate(rows) if label is not None and v
               and all(x is not None and np.isfinite(x) for x in v) and any(v)}
@@ -71,12 +71,13 @@ def test_vector_links_and_groups(spark, monkeypatch):
     expected = Counter((r[0], links[i], min(smallest[group[i]]), r[0] == min(smallest[group[i]]))
                        for i, r in enumerate(rows))
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    table = table.withColumns({c: F.lit(0) for c in ("node", "vector", "space", "n_links", "kept")})
     assert Counter(map(tuple, vectors.near_duplicates(table).collect())) == expected
     assert vectors.near_duplicates(table.limit(0)).collect() == []
 
 
 def test_close_pairs_of_a_dense_label_are_found_in_deep_trees(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "CELL_ROWS", 25)  # so that the small table has deep trees
+    monkeypatch.setattr(vectors, "CELL_VALUES", 25 * 64)  # so that the small table has deep trees
     rng = np.random.default_rng(9)
     unit = lambda x: x / np.sqrt((x * x).sum(axis=1))[:, None]
     # Pairs at a cosine of about 0.981 in a label whose vectors have one of 0.9 on average.
