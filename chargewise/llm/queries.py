@@ -55,7 +55,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """All page URLs by the rules above and by what their aliases' rules say."""
     pages = read_table(spark, folder, "pages", ["page_id", "url", "html"])
-    return url_rules.judge_urls(pages, url_rules.alias_links(pages), URL_RULES)
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(pages, url_rules.alias_links(pages), rules)
 
 
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

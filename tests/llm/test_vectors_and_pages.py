@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -126,7 +128,7 @@ def test_url_decisions_reach_aliases(spark):
              (8, "http://both.com/1", canonical.format("http://good.net/en/1") + refresh.format("http://bad.net/z")),
              (9, "http://notbad.net.com/", ""), (2, "http://alias.com/a?q", None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("verdict", F.lit("x"))
-    rules = [("net/", "block"), ("good.net/en/", "allow")]
+    rules = spark.createDataFrame([("net/", "block"), ("good.net/en/", "allow"), (None, "block")], "rule string, verdict string")
     found = url_rules.judge_urls(table, url_rules.alias_links(table), rules).collect()
     assert sorted((r.page_id, r.host, r.rule, r.verdict) for r in found if r.rule) == [
         (1, "bad.net", "net/", "block"), (4, "good.net", "good.net/en/", "allow")]
@@ -134,3 +136,43 @@ def test_url_decisions_reach_aliases(spark):
         (2, "block"), (2, "block"), (3, "block"), (5, "allow"), (6, "allow"), (7, "allow"), (8, "allow"), (9, "allow")]
     empty = table.limit(0)
     assert url_rules.judge_urls(empty, url_rules.alias_links(empty), rules).collect() == []
+    assert {r.verdict for r in url_rules.judge_urls(table, url_rules.alias_links(table), rules.limit(0)).collect()} == {"allow"}
+
+
+def test_longest_fitting_rule_of_many(spark):
+    rng = random.Random(12)
+    labels, letters = ["a", "b", "com", "a-b"], "ab/"
+    made_up_host = lambda: ".".join(rng.choices(labels, k=rng.randint(1, 4)))
+    made_up_path = lambda: "/" + "".join(rng.choices(letters, k=rng.randint(0, 4)))
+    rules = {made_up_host() + made_up_path(): rng.choice(["allow", "block"]) for _ in range(300)}
+    rules["com"] = "block"  # no slash: any path
+    urls = [f"http://{made_up_host().upper()}{made_up_path()}{end}" for _ in range(300) for end in ("", "?a/b", "#/a")]
+    urls += ["http://com", "HTTP://x.com?/a", "com/a", "", None, "http://.com/", "http://b.com/" + "a" * 200_000,
+             "http://" + "a." * 50_000 + "com/"]
+
+    def expected(url: str | None) -> tuple:
+        rest = url.partition("://")[2] if url else ""
+        host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups()
+        fitting = []
+        for rule, verdict in rules.items():
+            rule_host, slash, rule_path = rule.partition("/")
+            if f".{host.lower()}".endswith(f".{rule_host}") and path.startswith(slash + rule_path):
+                fitting.append((len(rule), len(rule_host), rule, verdict))
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    table = spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.alias_links(pages), table).collect()}
+    assert [found[i] for i in range(len(urls))] == [expected(u) for u in urls]
+
+
+def test_aliases_are_found_however_they_are_written(spark):
+    targets = ["HTTP://Bad.NET/x?a=1&amp;b=2", "//BAD.net/x?a=1&amp;b=2#top", "http://bad.net/x?a=1&b=2"]
+    pages = [(i, f"http://c{i}.com/", f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)]
+    pages += [(3, "http://d.com/one/two/three", '<link rel=canonical href="../four">'),
+              (4, "http://d.com/one/four#part", '<link rel=canonical href="http://bad.net">'),
+              (5, "http://e.com/", '<link rel=canonical href="http://[">'), (6, "http://D.com/one/four", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.net/", "block")], "rule string, verdict string")
+    found = url_rules.judge_urls(table, url_rules.alias_links(table), rules).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {0, 1, 2, 3, 4, 6}
