@@ -4,6 +4,9 @@ Text that zstandard shrinks far more than prose repeats itself; text that it har
 random data, keys or encoded files. Short texts shrink less, so the band of accepted ratios
 depends on the length. Chunks of fixed size and the rest after them are judged as well, so that a bad
 stretch shows in a long document.
+
+Fixed bands reject what is no prose in any corpus. Where a corpus has enough texts of a length, whole texts must also
+lie in a narrower band around their usual ratio, which is measured over all of them.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from chargewise.llm.common import text_bytes
+from chargewise.llm.common import text_bytes, written
 from chargewise.llm.substrings import window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -33,8 +36,16 @@ CHUNK_BYTES = 4096
 #: A document is rejected if a larger share of its chunks lies outside the chunk's band.
 MOST_BAD_CHUNKS = 0.2
 
-COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "ratio double, bad_chunks double, base_failed boolean, kept boolean")
+#: Texts are put together by length, in so many classes from a length to its double, and by bytes per character, as scripts
+#: differ in their ratios. Classes with fewer different texts have no measured band.
+CLASSES = 2
+LEAST_TEXTS = 50
+#: How far below and above the median a ratio may lie: so many times the distance between the quartiles, this much at least.
+BELOW, ABOVE = (2, 0.02), (4, 0.05)
+
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COLUMNS = (", ".join(f"{c} long" for c in COUNTS) +
+           ", ratio double, bad_chunks double, base_failed boolean, kept boolean, n_bytes long, n_chars long")
 
 
 def repeated_words(words: Sequence[bytes], window: int = 5) -> int:
@@ -96,22 +107,45 @@ def _judge(batches: Iterator[pa.RecordBatch], bands: Sequence[tuple[int, float,
             ratio, bad, usual = compression(text, compressor, bands)
             rows.append((len(words), len(text.translate(None, CONTINUED + SPACE)),
                          len(text) - len(text.translate(None, SYMBOLS)), repeated_lines(text), repeated,
-                         ratio, bad, failed, usual and not failed))
+                         ratio, bad, failed, usual and not failed, len(text), len(text.translate(None, CONTINUED))))
         columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
         yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", *schema.names])
 
 
+def measured_bands(judged: DataFrame) -> DataFrame:
+    """Lowest and highest usual ratio (``lowest``, ``highest``) of each class of texts that has enough of them.
+
+    Texts that fail otherwise don't count, and neither do copies: texts of one length and ratio count once.
+    """
+    low, middle, high = (F.col("quartiles")[i] for i in range(3))
+    reach = lambda times, least: F.greatest(times * (high - low), F.lit(least))
+    return (judged.where("kept").select("length_class", "width", "n_bytes", "ratio").distinct()
+            .groupBy("length_class", "width")
+            .agg(F.count(F.lit(1)).alias("texts"), F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("quartiles"))
+            .where(F.col("texts") >= LEAST_TEXTS)
+            .select("length_class", "width", (middle - reach(*BELOW)).alias("lowest"),
+                    (middle + reach(*ABOVE)).alias("highest")))
+
+
 def quality(docs: DataFrame, bands: Sequence[tuple[int, float, float]] = BANDS, id_column: str = "doc_id",
             text_column: str = "text") -> DataFrame:
     """Counts, compression figures and the verdict ``kept`` for every document.
 
     ``base_failed`` marks texts of under ten words and those with more than a fifth of their words
-    in repeated five-word windows. A null or empty text has zero counts, no ratio, and fails for its
-    length. Repeated rows are judged each. An empty table gives an empty result.
+    in repeated five-word windows. Others are kept if their compression ratio lies in the fixed band (``bands``) and in
+    the measured one of their length, and few of their chunks lie outside the fixed band. A null or empty text has zero
+    counts, no ratio, and fails for its length. Repeated rows are judged each. An empty table gives an empty result.
+    Texts of any length are judged whole.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     schema = pa.schema([(name, {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}[kind])
                         for name, kind in (c.split() for c in COLUMNS.split(", "))])
-    return (docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
-            .mapInArrow(partial(_judge, bands=tuple(bands), schema=schema), f"id {id_type}, {COLUMNS}")
-            .withColumnRenamed("id", id_column))
+    judged = (docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
+              .mapInArrow(partial(_judge, bands=tuple(bands), schema=schema), f"id {id_type}, {COLUMNS}"))
+    judged = written(judged.withColumns({
+        "length_class": F.floor(CLASSES * F.log2(F.greatest("n_bytes", F.lit(1)))),
+        "width": F.round(4 * F.col("n_bytes") / F.greatest("n_chars", F.lit(1)))}), "judged-texts")
+    usual = F.coalesce(F.col("ratio").between(F.col("lowest"), F.col("highest")), F.lit(True))
+    return (judged.join(written(measured_bands(judged), "compression-bands"), ["length_class", "width"], "left")
+            .select(F.col("id").alias(id_column), *COUNTS, "ratio", "bad_chunks", "base_failed",
+                    (F.col("kept") & usual).alias("kept")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -132,6 +133,31 @@ def test_compression_judges_the_rest_after_the_last_full_chunk():
     assert quality.compression(stretch, packer)[1] == quality.compression(stretch + b"the end", packer)[1] == 0.25
 
 
+def test_texts_that_shrink_more_than_others_of_their_length_are_rejected(spark):
+    import zstandard
+    rng, packer = random.Random(4), zstandard.ZstdCompressor(level=3)
+    made_up = lambda letters, words: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(words))
+    # Prose in two scripts, texts with few letters, one text that has many copies, and a long one without others of its length.
+    texts = [made_up("etaoinshrdlucm", 400) for _ in range(150)] + [made_up("еоаинтсрвлкмдп", 400) for _ in range(150)]
+    texts += [made_up("etaoi", 400) for _ in range(9)] + [made_up("etaoins", 400)] * 200 + [made_up("etaoi", 60_000), None]
+    size = lambda t: len(t.encode())
+    ratio = {t: len(packer.compress(t.encode())) / size(t) for t in texts if t}
+    kind = lambda t: (math.floor(2 * math.log2(size(t))), round(4 * size(t) / len(t)))
+    base = {t: quality.compression(t.encode(), packer)[2] for t in ratio}
+
+    def expected(text: str) -> bool:
+        like = sorted({(size(t), ratio[t]) for t in ratio if base[t] and kind(t) == kind(text)}, key=lambda x: x[1])
+        if len(like) < 50:
+            return base[text]
+        low, middle, high = (like[math.ceil(q * len(like)) - 1][1] for q in (0.25, 0.5, 0.75))
+        return base[text] and (middle - max(2 * (high - low), 0.02) <= ratio[text] <= middle + max(4 * (high - low), 0.05))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.kept for r in quality.quality(docs).collect()}
+    assert [found[i] for i in range(len(texts) - 1)] == [expected(t) for t in texts[:-1]]
+    assert all(found[i] for i in range(300)) and not any(found[i] for i in range(300, 309)) and not found[len(texts) - 1]
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     rows = mixing.mix(docs, keep=["doc_id", "source"]).collect()
     sizes, weights = Counter(), {"a": 3, "b": 1, "é": 2, None: 3}
