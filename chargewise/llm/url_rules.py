@@ -69,7 +69,7 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     lengths = written(rules.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("lengths")), "rule-hosts")
     parts = lambda name: F.size(F.split(name, r"\."))
     most = lengths.agg(F.max(parts("rule_host"))).first()[0] or 1
-    hosts = (urls.select("url", host_of(url).alias("host"), path_of(url).alias("path"))
+    hosts = (urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
              .withColumn("part", F.explode(F.sequence(F.lit(1), F.least(F.lit(most), parts("host")))))
              .withColumn("rule_host", F.expr("substring_index(host, '.', -part)")))
     starts = (hosts.join(lengths, "rule_host").withColumn("length", F.explode("lengths"))
@@ -99,7 +99,8 @@ def alias_links(pages: DataFrame, url_column: str = "url", html_column: str = "h
                       F.regexp_extract(F.regexp_extract(source, REFRESH, 0), REFRESH_URL, 1))
     return (pages.where(url.isNotNull() & source.isNotNull())
             .select(url.alias("url"), F.explode(targets).alias("target")).where("target <> ''")
-            .select(page_name(F.col("url")).alias("url"), page_name(_resolved("url", "target")).alias("alias"))
+            .withColumn("target", _resolved("url", "target"))
+            .select(page_name(F.col("url")).alias("url"), page_name(F.col("target")).alias("alias"))
             .where("url IS NOT NULL AND alias IS NOT NULL").distinct())
 
 
