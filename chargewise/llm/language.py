@@ -133,8 +133,9 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     start, lengths = first[:-1][order], lengths[order]
     longest = int(lengths[0]) if len(lengths) else 0
     going = np.searchsorted(-lengths, -np.arange(longest), side="left")
-    states = np.arange(scores.shape[1], dtype=np.uint8)
-    came_from = np.empty(scores.shape, np.uint8)
+    number = np.min_scalar_type(scores.shape[1])
+    states = np.arange(scores.shape[1], dtype=number)
+    came_from = np.empty(scores.shape, number)
     value = np.zeros((len(lengths), scores.shape[1]), np.float32)
     for step in range(longest):
         n = going[step]
@@ -143,8 +144,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
         changed = now[np.arange(n), best][:, None] - penalty
         came_from[at] = np.where(now >= changed, states, best[:, None])
         value[:n] = np.maximum(now, changed) + scores[at]
-    path = np.empty(len(scores), np.uint8)
-    state = value.argmax(axis=1).astype(np.uint8)
+    path = np.empty(len(scores), number)
+    state = value.argmax(axis=1).astype(number)
     for step in reversed(range(longest)):
         n = going[step]
         at = start[:n] + step
@@ -249,6 +250,6 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, wit
 
 
 def _spans(path: np.ndarray, languages: list[str]) -> list[dict]:
-    starts = np.flatnonzero(np.diff(path.astype(np.int16), prepend=-1))
+    starts = np.flatnonzero(np.diff(path.astype(np.int64), prepend=-1))
     return [{"start": int(a), "end": int(b), "lang": languages[path[a]]}
             for a, b in zip(starts, [*starts[1:], len(path)])]

@@ -12,6 +12,8 @@ How it holds at scale:
 * Hashes travel in packed blocks, sorted and as differences, in place of a row each.
 * The number of blocks' slots follows the size of the corpus; no task gets more than
   about ``SLOT_WINDOWS`` hashes.
+* A batch that dealt to very many slots would send blocks of a few hashes. So large corpora deal in two steps: to
+  fewer slots first, where the hashes of many batches meet, and from there, each hash once, to the final ones.
 
 Two different windows are taken for equal only if their 64-bit hashes agree.
 """
@@ -19,6 +21,7 @@ Two different windows are taken for equal only if their 64-bit hashes agree.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -32,6 +35,8 @@ from chargewise.llm.common import pack_ints, row_keys, slices, text_bytes, unpac
 
 #: Windows that meet in one slot, on average.
 SLOT_WINDOWS = 250_000
+#: Slots that a batch deals its hashes to directly, at most.
+DIRECT_SLOTS = 1024
 #: Bytes of text that are hashed together.
 BATCH_BYTES = 8 << 20
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
@@ -39,9 +44,10 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 BLOCKS = pa.schema([("slot", pa.int64()), ("batch", pa.int64()), ("hashes", pa.binary()), ("places", pa.binary()),
-                    ("keys_a", pa.binary()), ("keys_b", pa.binary()), ("lengths", pa.binary())])
+                    ("keys_a", pa.binary()), ("keys_b", pa.binary()), ("lengths", pa.binary()),
+                    ("batches", pa.binary())])
 BLOCKS_DDL = ("slot long, batch long, hashes binary, places binary, "
-              "keys_a binary, keys_b binary, lengths binary")
+              "keys_a binary, keys_b binary, lengths binary, batches binary")
 SPANS_DDL = "key_a long, key_b long, spans array<struct<start:int,end:int>>"
 
 
@@ -61,9 +67,23 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def _deal(hashes: np.ndarray, places: np.ndarray, slots: int, batch: int | None = None,
+          batches: np.ndarray | None = None) -> Iterator[tuple]:
+    """A block per slot of sorted hashes, which are all of one batch or each of its own."""
+    slot_of = (hashes // np.uint64((1 << 64) // slots + 1)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(slot_of, prepend=-1))
+    for start, end in zip(cuts, [*cuts[1:], len(hashes)]):
+        yield (int(slot_of[start]), batch, pack_ints(np.diff(hashes[start:end], prepend=np.uint64(0))),
+               pack_ints(places[start:end]), None, None, None,
+               None if batches is None else pack_ints(batches[start:end]))
+
+
+def _blocks(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array(c, f.type) for c, f in zip(zip(*rows), BLOCKS)]
+
+
 def _hash_blocks(batches: Iterator[pa.RecordBatch], window: int, slots: int) -> Iterator[pa.RecordBatch]:
     """Blocks of window hashes by slot, and for each batch one row that describes its documents."""
-    width = np.uint64((1 << 64) // slots + 1)
     for batch in (part for whole in batches for part in slices(whole, "text", BATCH_BYTES)):
         hashed = []
         for text in batch.column("text"):
@@ -84,40 +104,44 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch], window: int, slots: int) ->
         again[:-1] |= again[1:]
         keys = [batch.column(k).to_numpy() for k in ("key_a", "key_b")]
         number = int(np.bitwise_xor.reduce(keys[0] * np.arange(1, 2 * len(lengths), 2)))
-        rows = [(number % slots, number, None, pack_ints(np.sort(places[again])), *map(pack_ints, (*keys, lengths)))]
-        places, hashes = places[new], hashes[new]
-        slot_of = (hashes // width).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(slot_of, prepend=-1))
-        for start, end in zip(cuts, [*cuts[1:], len(hashes)]):
-            block = hashes[start:end]
-            rows.append((int(slot_of[start]), number, pack_ints(np.diff(block, prepend=np.uint64(0))),
-                         pack_ints(places[start:end]), None, None, None))
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), BLOCKS)], schema=BLOCKS)
-
-
-def _repeated(blocks: pa.Table) -> pa.Table:
-    """Of one slot: the places of hashes that other batches have too; descriptions pass through."""
-    described = blocks.filter(pa.compute.is_valid(blocks["lengths"]))
-    blocks = blocks.filter(pa.compute.is_null(blocks["lengths"]))
-    if blocks.num_rows < 2:
-        return described
-    hashes = [np.cumsum(unpack_ints(x.as_py()), dtype=np.uint64) for x in blocks["hashes"]]
-    owner = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))
-    hashes = np.concatenate(hashes)
-    order = np.argsort(hashes, kind="stable")
-    equal = hashes[order[1:]] == hashes[order[:-1]]
-    again = np.zeros(len(hashes), bool)
-    again[order[1:][equal]] = True
-    again[order[:-1][equal]] = True
-    found = []
-    for i in np.unique(owner[again]):
-        places = unpack_ints(blocks["places"][int(i)].as_py())
-        found.append((0, blocks["batch"][int(i)].as_py(), None, pack_ints(np.sort(places[again[owner == i]])),
-                      None, None, None))
-    if not found:
-        return described
-    return pa.concat_tables([described, pa.Table.from_arrays(
-        [pa.array(c, f.type) for c, f in zip(zip(*found), BLOCKS)], schema=BLOCKS)])
+        rows = [(number % slots, number, None, pack_ints(np.sort(places[again])), *map(pack_ints, (*keys, lengths)),
+                 None)]
+        rows += _deal(hashes[new], places[new], slots, number)
+        yield pa.RecordBatch.from_arrays(_blocks(rows), schema=BLOCKS)
+
+
+def _repeated(slots: int, deal_on: bool = False) -> Callable[[pa.Table], pa.Table]:
+    def repeated(blocks: pa.Table) -> pa.Table:
+        """Of one slot: the places of hashes that other batches have too; rows without hashes pass through.
+
+        With ``deal_on``, one of each hash goes on to its final slot.
+        """
+        done = blocks.filter(pa.compute.is_null(blocks["hashes"]))
+        blocks = blocks.filter(pa.compute.is_valid(blocks["hashes"]))
+        if not blocks.num_rows:
+            return done
+        hashes = [np.cumsum(unpack_ints(x.as_py()), dtype=np.uint64) for x in blocks["hashes"]]
+        batches = np.concatenate([
+            np.full(len(h), batch) if each is None else unpack_ints(each).view(np.int64)
+            for h, batch, each in zip(hashes, blocks["batch"].to_pylist(), blocks["batches"].to_pylist())])
+        places = np.concatenate([unpack_ints(x.as_py()) for x in blocks["places"]])
+        hashes = np.concatenate(hashes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, places, batches = hashes[order], places[order], batches[order]
+        later = np.zeros(len(hashes), bool)
+        later[1:] = hashes[1:] == hashes[:-1]
+        again = later.copy()
+        again[:-1] |= later[1:]
+        found = np.flatnonzero(again)
+        found = found[np.lexsort((places[found], batches[found]))]
+        parts = np.split(found, np.flatnonzero(np.diff(batches[found])) + 1) if len(found) else []
+        rows = [(int(batches[part[0]]) % slots, int(batches[part[0]]), None, pack_ints(places[part]),
+                 None, None, None, None) for part in parts]
+        if deal_on:
+            rows += _deal(hashes[~later], places[~later], slots, batches=batches[~later])
+        return pa.concat_tables([done, pa.Table.from_arrays(_blocks(rows), schema=BLOCKS)]) if rows else done
+
+    return repeated
 
 
 def _spans_of(window: int) -> Callable[[pa.Table], pa.Table]:
@@ -155,8 +179,13 @@ def repeated_spans(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     slots = max(64, size // 6 // SLOT_WINDOWS)
     texts = docs.select(*row_keys(id_column, text_column), text_bytes(text_column).alias("text"))
-    blocks = texts.mapInArrow(partial(_hash_blocks, window=window, slots=slots), BLOCKS_DDL)
-    found = blocks.groupBy("slot").applyInArrow(_repeated, BLOCKS_DDL)
+    direct = slots if slots <= DIRECT_SLOTS else math.isqrt(slots)
+    blocks = texts.mapInArrow(partial(_hash_blocks, window=window, slots=direct), BLOCKS_DDL)
+    if direct < slots:
+        # So many batches meet that their blocks are as large again when they are dealt on.
+        meeting = F.pmod("batch", F.lit(max(1, size // BATCH_BYTES // direct)))
+        blocks = blocks.groupBy("slot", meeting.alias("meeting")).applyInArrow(_repeated(slots, deal_on=True), BLOCKS_DDL)
+    found = blocks.groupBy("slot").applyInArrow(_repeated(slots), BLOCKS_DDL)
     spans = found.groupBy("batch").applyInArrow(_spans_of(window), SPANS_DDL)
     return written(spans.dropDuplicates(["key_a", "key_b"]), "repeated-spans")
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -42,7 +44,9 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.mark.parametrize("direct_slots", [1024, 8])
+def test_repeated_passages(docs, nothing, monkeypatch, direct_slots):
+    monkeypatch.setattr(substrings, "DIRECT_SLOTS", direct_slots)  # 8: as a large corpus, in two steps
     window = 7
     rows = [(r[0], WORD.findall(r[1] or "")) for r in made_up_rows()]
     seen = Counter(tuple(w[i:i + window]) for _, w in rows for i in range(len(w) - window + 1))
@@ -223,6 +227,22 @@ def test_languages_of_held_out_and_mixed_texts(spark, nothing):
     assert language.identify(nothing, model).collect() == []
 
 
+def test_best_path_is_the_best_of_all_paths():
+    rng = np.random.default_rng(3)
+    for languages, penalty in ((1, 1.0), (3, 0.5), (3, 2.0)):
+        lengths = [4, 0, 6, 1]
+        first = np.append(0, np.cumsum(lengths))
+        scores = rng.standard_normal((sum(lengths), languages)).astype(np.float32)
+        path = language.best_path(scores, first, penalty)
+        for start, end in zip(first, first[1:]):
+            worth = lambda p: (sum(scores[start + i, x] for i, x in enumerate(p))
+                               - penalty * sum(a != b for a, b in zip(p, p[1:])))
+            assert tuple(path[start:end]) == max(itertools.product(range(languages), repeat=int(end - start)), key=worth)
+    many = np.zeros((5, 300), np.float32)
+    many[:, 280] = 1
+    assert language.best_path(many, np.array([0, 5]), 2.0).tolist() == [280] * 5
+
+
 def test_languages_in_scripts_that_are_not_listed(spark):
     rng = random.Random(4)
     words = {"en": "tree house river field snow hill", "ta": "மரம் வீடு ஆறு வயல் பனி மலை", "te": "చెట్టు ఇల్లు నది పొలం మంచు కొండ",
