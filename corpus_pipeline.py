@@ -33,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*COLUMNS).alias("content"),
                      "number")
     groups = simhash.near_duplicates(rows.withColumn("place", place), shingle=3, radius=3, id_column="place")
-    first = written(groups.select("component_id.number").distinct(), "kept-documents")
-    return rows.join(first, "number", "left_semi").select(COLUMNS)
+    # Few rows go, so it is these that the join sends.
+    dropped = written(groups.where("place.number <> component_id.number").select("place.number"), "dropped-documents")
+    return rows.join(dropped, "number", "left_anti").select(COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
