@@ -59,8 +59,11 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     up, down = np.full(len(words), BASE, np.uint64), np.full(n, INVERSE, np.uint64)
     up[0] = down[0] = 1
     sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * np.cumprod(up), out=sums[1:])
-    hashes = (sums[window:] - sums[:n]) * np.cumprod(down)
+    np.cumprod(up, out=up)
+    up *= words
+    np.cumsum(up, out=sums[1:])
+    hashes = sums[window:] - sums[:n]
+    hashes *= np.cumprod(down, out=down)
     # Spread the low bits' entropy over all bits; this maps no two values to one.
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
@@ -90,7 +93,8 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch], window: int, slots: int) ->
             words = text.as_py().split()
             hashed.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
         lengths = np.fromiter(map(len, hashed), np.int64, len(hashed))
-        hashes = window_hashes(np.concatenate(hashed), window)
+        hashed = np.concatenate(hashed)
+        hashes = window_hashes(hashed, window)
         # The last starts of each document would reach into the next one.
         ends = np.cumsum(lengths)
         inside = np.arange(len(hashes)) + window <= np.repeat(ends, lengths)[:len(hashes)]
@@ -106,7 +110,10 @@ def _hash_blocks(batches: Iterator[pa.RecordBatch], window: int, slots: int) ->
         number = int(np.bitwise_xor.reduce(keys[0] * np.arange(1, 2 * len(lengths), 2)))
         rows = [(number % slots, number, None, pack_ints(np.sort(places[again])), *map(pack_ints, (*keys, lengths)),
                  None)]
-        rows += _deal(hashes[new], places[new], slots, number)
+        # What isn't needed any more would take up memory next to the blocks.
+        places, hashes = places[new], hashes[new]
+        del hashed, inside, order, new, again
+        rows += _deal(hashes, places, slots, number)
         yield pa.RecordBatch.from_arrays(_blocks(rows), schema=BLOCKS)
 
 
