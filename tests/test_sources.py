@@ -6,8 +6,11 @@ import os
 
 import golden
 import pytest
+import support
 from pyspark.sql import functions as F
 
+from chargewise.plans import streams
+from chargewise.settings import DEFAULT_SETTINGS
 from chargewise.sources.dictionary import province_dictionary, read_dictionary_text
 from chargewise.sources.topic import MESSAGE_SCHEMA, stage_by_arrival, stage_topic_archive, topic_partition_count
 
@@ -24,6 +27,15 @@ def test_staging_removes_copies_and_caps_file_size(spark, scratch_dir):
     assert archive.partitions == 2 == topic_partition_count(messages)
 
 
+def test_a_capped_replay_reads_few_files_and_never_more_than_the_cap(spark, scratch_dir):
+    archive = streams._stage(spark, support.data_dir("sf0.001"), f"{scratch_dir}/archive", DEFAULT_SETTINGS)
+    staged = spark.read.parquet(archive.path)
+    cap = DEFAULT_SETTINGS.max_records_per_partition_per_batch * archive.partitions
+    sizes = sorted(r["count"] for r in staged.groupBy(F.input_file_name()).count().collect())
+    assert len(sizes) == -(-staged.count() // cap)
+    assert sizes[-1] * streams._files_per_batch(archive, DEFAULT_SETTINGS) <= cap
+
+
 @pytest.mark.parametrize("days", [1, 3])
 def test_staging_by_arrival_keeps_days_after_records_without_a_time(spark, scratch_dir, days):
     # Made-up records: one without a time, then 2,000 a day.
