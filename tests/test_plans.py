@@ -7,7 +7,7 @@ import io
 
 import support
 
-from chargewise.plans import batch
+from chargewise.plans import batch, streams
 from chargewise.sources.tables import FEW_TASKS, spread
 
 
@@ -54,3 +54,13 @@ def test_copy_removal_is_a_hash_aggregate(spark):
     plan = _plan(batch.orders_by_hour(spark, support.data_dir("sf0.001")))
     assert "SortAggregate" not in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_streams_of_small_batches_start_with_few_state_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with streams._state_partitions(spark, 1):
+        assert spark.conf.get(key) == "1"
+    with streams._state_partitions(spark):
+        assert spark.conf.get(key) == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(key) == before
