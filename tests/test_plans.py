@@ -8,6 +8,8 @@ import io
 import support
 
 from chargewise.plans import batch, streams
+from chargewise.session import in_file_system
+from chargewise.settings import DEFAULT_SETTINGS
 from chargewise.sources.tables import FEW_TASKS, spread
 
 
@@ -64,3 +66,9 @@ def test_streams_of_small_batches_start_with_few_state_partitions(spark):
     with streams._state_partitions(spark):
         assert spark.conf.get(key) == str(spark.sparkContext.defaultParallelism)
     assert spark.conf.get(key) == before
+
+
+def test_the_capped_live_job_keeps_its_state_in_few_partitions(spark):
+    outputs = streams._run_metrics(spark, support.data_dir("sf0.001"), "few-partitions", DEFAULT_SETTINGS, resume=True)
+    files, pattern = in_file_system(spark, f"{outputs.checkpoint('metrics')}/state/0/[0-9]*")
+    assert len(files.globStatus(pattern)) == 1
