@@ -20,7 +20,7 @@ def dedup_landed_records(messages: DataFrame) -> DataFrame:
     Producer re-sends (the same payload at another offset) are separate
     positions and all stay.
     """
-    return distinct_positions(messages.select(*MESSAGE_COLUMNS), count_copies=True).select(
+    return distinct_positions(messages.select(*MESSAGE_COLUMNS), count_copies=True, whole_records=True).select(
         *MESSAGE_COLUMNS, "copies")
 
 
@@ -29,7 +29,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     decoded = messages.select(*POSITION, "timestamp",
                               F.col("key").cast("string").alias("key_text"),
                               payload_text(F.col("value")).alias("value_text"))
-    return distinct_positions(decoded).select(*POSITION, "timestamp", "key_text", "value_text")
+    return distinct_positions(decoded, whole_records=True).select(*POSITION, "timestamp", "key_text", "value_text")
 
 
 def notification_hours(messages: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from chargewise.functions.payload import is_json_object, parse_payload, payload_
 from chargewise.functions.text import equals_ignore_case, is_blank, strict_decimal, strict_int
 from chargewise.functions.times import hour_bucket
 from chargewise.settings import DEFAULT_SETTINGS, ChargeSettings
+from chargewise.sources.tables import tasks_for_records
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -89,7 +90,7 @@ def classify(parsed: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) ->
     return parsed.select("*", disposition(settings).alias("disposition"), *typed_order_columns(settings))
 
 
-def distinct_positions(df: DataFrame, count_copies: bool = False) -> DataFrame:
+def distinct_positions(df: DataFrame, count_copies: bool = False, whole_records: bool = False) -> DataFrame:
     """One row per (topic, partition, offset); identical landed copies collapse.
 
     Copies of a position are identical rows, and every derived column is a
@@ -97,8 +98,11 @@ def distinct_positions(df: DataFrame, count_copies: bool = False) -> DataFrame:
     same as grouping on the position. Grouping keys keep the aggregation a
     hash aggregate with a map-side partial step (an aggregate that carried
     text in its buffer would fall back to sorting). ``copies`` counts the
-    landed rows of the position when asked.
+    landed rows of the position when asked. Rows that carry ``whole_records``, payload text
+    included, are first dealt to as many tasks as their volume takes, so that no task holds more as the topic grows.
     """
+    if whole_records and (tasks := tasks_for_records(df)):
+        df = df.repartition(*tasks, *POSITION)
     if count_copies:
         return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return df.distinct()
@@ -136,7 +140,7 @@ def project_orders(messages: DataFrame, settings: ChargeSettings = DEFAULT_SETTI
 
 def parse_events(messages: DataFrame) -> DataFrame:
     """One row per distinct position with the six payload fields as text."""
-    return distinct_positions(parse_records(messages).select(*POSITION, "is_object", *PARSED_FIELDS))
+    return distinct_positions(parse_records(messages).select(*POSITION, "is_object", *PARSED_FIELDS), whole_records=True)
 
 
 def filter_service(parsed: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -155,7 +159,7 @@ def rejected_events(messages: DataFrame, settings: ChargeSettings = DEFAULT_SETT
             .where(F.col("disposition").isin(REJECT_REASONS))
             .select(*POSITION, "timestamp", F.col("disposition").alias("reason"),
                     payload_text(F.col("value")).alias("value_text")))
-    return distinct_positions(rows).select(*POSITION, "timestamp", "reason", "value_text")
+    return distinct_positions(rows, whole_records=True).select(*POSITION, "timestamp", "reason", "value_text")
 
 
 def strict_orders(messages: DataFrame, settings: ChargeSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -6,9 +6,13 @@ folder. Reads list only the columns a job uses so the scan prunes the rest.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
+from chargewise.session import in_file_system
+
 CHARGE_MESSAGES = "charge_messages"
 OFFSET_COMMITS = "offset_commits"
 RECENT_COMMITS = "recent_commits"
@@ -18,6 +22,8 @@ HOURLY_REPORT_STORE = "hourly_report_store"
 
 # Scans of up to this many partitions are spread before payloads are parsed.
 FEW_TASKS = 4
+# Compressed file bytes whose records one task takes when whole records are shuffled; they are many times larger in memory.
+BYTES_PER_TASK = 8 << 20
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -52,6 +58,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partitions <= FEW_TASKS and partitions < cores else df
 
 
+def tasks_for_records(df: DataFrame) -> list[int]:
+    """How many tasks a shuffle of whole records takes, as the first argument of a repartitioning.
+
+    The number grows with the files behind ``df``, so no task's share does. It is left out where
+    the session's own number is enough, or the file sizes can't be asked for (Spark Connect).
+    """
+    spark = df.sparkSession
+    try:
+        size = sum(files.getFileStatus(place).getLen()
+                   for files, place in (in_file_system(spark, path) for path in df.inputFiles()))
+    except (AttributeError, PySparkNotImplementedError):
+        return []
+    tasks = math.ceil(size / BYTES_PER_TASK)
+    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def offset_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, OFFSET_COMMITS)
 

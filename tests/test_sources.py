@@ -9,8 +9,10 @@ import pytest
 import support
 from pyspark.sql import functions as F
 
+from chargewise.operators.positions import decode_messages
 from chargewise.plans import streams
 from chargewise.settings import DEFAULT_SETTINGS
+from chargewise.sources import tables
 from chargewise.sources.dictionary import province_dictionary, read_dictionary_text
 from chargewise.sources.topic import MESSAGE_SCHEMA, stage_by_arrival, stage_topic_archive, topic_partition_count
 
@@ -36,6 +38,16 @@ def test_a_capped_replay_reads_few_files_and_never_more_than_the_cap(spark, scra
     assert sizes[-1] * streams._files_per_batch(archive, DEFAULT_SETTINGS) <= cap
 
 
+def test_whole_records_are_shuffled_to_more_tasks_as_they_grow(spark, scratch_dir, monkeypatch):
+    messages = tables.charge_messages(spark, support.data_dir("sf0.001"))
+    expected = support.spark_rows(decode_messages(messages))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 4096)
+    decoded = decode_messages(messages)
+    assert decoded.rdd.getNumPartitions() > usual
+    assert support.spark_rows(decoded) == expected
+
+
 @pytest.mark.parametrize("days", [1, 3])
 def test_staging_by_arrival_keeps_days_after_records_without_a_time(spark, scratch_dir, days):
     # Made-up records: one without a time, then 2,000 a day.
