@@ -46,6 +46,9 @@ def test_whole_records_are_shuffled_to_more_tasks_as_they_grow(spark, scratch_di
     decoded = decode_messages(messages)
     assert decoded.rdd.getNumPartitions() > usual
     assert support.spark_rows(decoded) == expected
+    staged = spark.read.parquet(stage_topic_archive(messages, f"{scratch_dir}/archive").path)
+    assert len(staged.inputFiles()) > usual
+    assert staged.count() == len(expected)
 
 
 @pytest.mark.parametrize("days", [1, 3])
