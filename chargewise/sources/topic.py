@@ -63,7 +63,7 @@ def stage_topic_archive(messages: DataFrame, path: str, records_per_file: int |
     return ArchiveInfo(path, records_per_file, partitions)
 
 
-def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 500_000) -> int:
+def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 50_000) -> int:
     """Write landed records as a replayable topic in the order in which they arrived, day by day.
 
     The file source reads files in the order of their modification time, so
@@ -75,7 +75,9 @@ def stage_by_arrival(messages: DataFrame, path: str, records_per_file: int = 500
     day = F.floor(F.unix_millis("timestamp") / MILLIS_PER_DAY)
     # Written once by day, so that each group below reads only its own days.
     by_day = new_run_dir(messages.sparkSession, "arrival-days")
-    messages.select(*MESSAGE_COLUMNS, day.alias("day")).distinct().write.partitionBy("day").parquet(by_day)
+    (messages.select(*MESSAGE_COLUMNS, day.alias("day"))
+     .repartitionByRange(*tasks_for_records(messages), "day", *POSITION).distinct()
+     .write.partitionBy("day").parquet(by_day))
     records, day = messages.sparkSession.read.parquet(by_day), F.col("day")
     days = [(r["day"], r["count"]) for r in records.groupBy("day").count().orderBy("day").collect()]
     files = max([1, *(rows // records_per_file for _, rows in days)])

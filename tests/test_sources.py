@@ -51,6 +51,16 @@ def test_whole_records_are_shuffled_to_more_tasks_as_they_grow(spark, scratch_di
     assert staged.count() == len(expected)
 
 
+def test_a_large_day_of_arrivals_is_staged_in_files_for_many_tasks(spark, scratch_dir):
+    # Made-up records of one day.
+    given = {"topic": F.lit("t"), "partition": F.lit(0), "offset": F.col("id"), "timestamp": F.timestamp_seconds("id")}
+    messages = spark.range(80_000).select(
+        *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA))
+    assert stage_by_arrival(messages.where("id < 10"), f"{scratch_dir}/small") == 1
+    assert stage_by_arrival(messages.unionByName(messages.withColumn("offset", F.col("offset") + 80_000)),
+                            f"{scratch_dir}/large") == 3
+
+
 @pytest.mark.parametrize("days", [1, 3])
 def test_staging_by_arrival_keeps_days_after_records_without_a_time(spark, scratch_dir, days):
     # Made-up records: one without a time, then 2,000 a day.
