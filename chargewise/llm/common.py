@@ -34,6 +34,24 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def kept_columns(docs: DataFrame, keep: list[str | Column], text_column: str) -> tuple[list[Column], str]:
+    """The columns ``keep`` as ``keep_0`` and so on, and the name of the one that holds the text.
+
+    A column ``text`` is added for it only if the text isn't kept: texts are most of the data, so a task gets them once.
+    """
+    columns = [(F.col(c) if isinstance(c, str) else c).alias(f"keep_{i}") for i, c in enumerate(keep)]
+    if docs.schema[text_column].dataType.simpleString() == "string":
+        for i, c in enumerate(keep):
+            if isinstance(c, str) and c == text_column:
+                return columns, f"keep_{i}"
+    return [*columns, text_bytes(text_column).alias("text")], "text"
+
+
+def read_texts(column: pa.Array) -> list[bytes]:
+    """Texts as UTF-8 bytes; a null text counts as empty."""
+    return column.cast(pa.binary()).fill_null(b"").to_pylist()
+
+
 def row_keys(*columns: str) -> list[Column]:
     """Two independent 64-bit hashes of the given columns, which name a row by its content."""
     return [F.xxhash64(*columns).alias("key_a"),
@@ -41,8 +59,8 @@ def row_keys(*columns: str) -> list[Column]:
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``most_bytes`` of a binary column, one row at least."""
-    sizes = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    """Cut a batch so that each part holds about ``most_bytes`` of a text or binary column, one row at least."""
+    sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargewise.llm.common import slices, text_bytes, written
+from chargewise.llm.common import kept_columns, read_texts, slices, written
 
 UNDETERMINED = "und"
 #: Labelled documents per language that a model learns from, at most.
@@ -27,7 +27,7 @@ SWITCH_PENALTY = 8.0
 GRAMS = (2, 3, 4)
 SLOTS = 1 << 16
 #: Bytes of text that are scored at a time.
-SCORED_BYTES = 512 << 10
+SCORED_BYTES = 128 << 10
 #: Score of a language that doesn't use a word's script.
 EXCLUDED = -50.0
 
@@ -206,24 +206,24 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, wit
     Ties go to the language first in order of name. Rows are judged one by one, so repeated rows
     are no matter. An empty table gives an empty result.
     """
-    inputs = docs.select(*(keep or ["doc_id"]))
-    kept = [f"keep_{i}" for i in range(len(inputs.columns))]
-    types = [f.dataType.simpleString() for f in inputs.schema]
-    names = inputs.columns
-    inputs = docs.select(*(keep or ["doc_id"]), text_bytes(text_column).alias("identified")).toDF(*kept, "identified")
+    keep = keep or ["doc_id"]
+    names = docs.select(*keep).columns
+    columns, text = kept_columns(docs, keep, text_column)
+    inputs = docs.select(*columns)
+    kept = [f"keep_{i}" for i in range(len(keep))]
+    types = [inputs.schema[c].dataType.simpleString() for c in kept]
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         count = len(model.languages)
-        for batch in (p for b in batches for p in slices(b, "identified", (16 << 20) // max(4, count))):
-            texts = batch.column("identified").to_pylist()
-            results = [(UNDETERMINED, 0.0, [])] * len(texts)
+        for batch in (p for b in batches for p in slices(b, text, (16 << 20) // max(4, count))):
+            results = [(UNDETERMINED, 0.0, [])] * batch.num_rows
             first, scripts, scores = [np.zeros(1, np.int64)], [], []
             # Scores are small, but what they are made from is not.
-            for part in slices(batch, "identified", SCORED_BYTES) if count else ():
-                words = read_words(part.column("identified").to_pylist())
+            for part in slices(batch, text, SCORED_BYTES) if count else ():
+                words = read_words(read_texts(part.column(text)))
                 if len(words.starts):
                     scripts.append(words.scripts)
                     scores.append(model.word_scores(words))
@@ -231,8 +231,8 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY, wit
             if scores:
                 first, scripts = np.concatenate(first), np.concatenate(scripts)
                 path = best_path(np.concatenate(scores), first, penalty)
-                owner = np.repeat(np.arange(len(texts)), np.diff(first))
-                votes = np.bincount(owner * count + path, scripts != NO_LETTER, len(texts) * count).reshape(-1, count)
+                owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
+                votes = np.bincount(owner * count + path, scripts != NO_LETTER, batch.num_rows * count).reshape(-1, count)
                 best, total = votes.argmax(axis=1), votes.sum(axis=1)
                 for i in np.flatnonzero(total):
                     spans = _spans(path[first[i]:first[i + 1]], model.languages) if with_spans else []

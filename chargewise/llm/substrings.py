@@ -31,14 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from chargewise.llm.common import pack_ints, row_keys, slices, text_bytes, unpack_ints, written
+from chargewise.llm.common import (kept_columns, pack_ints, read_texts, row_keys, slices, text_bytes, unpack_ints,
+                                   written)
 
 #: Windows that meet in one slot, on average.
 SLOT_WINDOWS = 250_000
 #: Slots that a batch deals its hashes to directly, at most.
 DIRECT_SLOTS = 1024
 #: Bytes of text that are hashed together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+#: Bytes of text that are cleaned at a time.
+CLEANED_BYTES = 1 << 20
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -197,11 +200,11 @@ def repeated_spans(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
     return written(spans.dropDuplicates(["key_a", "key_b"]), "repeated-spans")
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _without_spans(batches: Iterator[pa.RecordBatch], text_column: str, digest: bool) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole, text_column, CLEANED_BYTES)):
         n_words, n_removed, kept = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
-            words = text.as_py().split()
+        for text, spans in zip(read_texts(batch.column(text_column)), batch.column("spans")):
+            words = text.split()
             n_words.append(len(words))
             for span in reversed(spans.as_py() or []):
                 del words[span["start"]:span["end"]]
@@ -231,11 +234,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
     """
     keep = keep or [id_column]
     spans = repeated_spans(docs, window, id_column, text_column)
-    inputs = docs.select(*(F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)),
-                         text_bytes(text_column).alias("text"), *row_keys(id_column, text_column))
+    columns, text = kept_columns(docs, keep, text_column)
+    inputs = docs.select(*columns, *row_keys(id_column, text_column))
     joined = inputs.join(spans, ["key_a", "key_b"], "left").drop("key_a", "key_b")
     kept = [f for f in joined.schema if f.name.startswith("keep_")]
     ddl = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept),
                      "n_words long, n_removed long, kept string"])
-    out = joined.mapInArrow(partial(_without_spans, digest=digest), ddl)
+    out = joined.mapInArrow(partial(_without_spans, text_column=text, digest=digest), ddl)
     return out.withColumnsRenamed({f"keep_{i}": c for i, c in enumerate(keep)})

@@ -5,7 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
+from chargewise.llm import substrings
+from chargewise.llm.common import kept_columns
+
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def test_one_row_of_each_group_survives_whole(spark):
@@ -21,3 +27,17 @@ def test_one_row_of_each_group_survives_whole(spark):
     assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == expected
     cleaned = corpus_pipeline.drop_repeated_passages(spark, kept, "")
     assert Counter(map(tuple, cleaned.select("doc_id", "text").collect())) == expected
+
+
+def test_tasks_get_kept_texts_once_and_clean_them_in_parts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    columns, text = kept_columns(docs, ["doc_id", "text"], "text")
+    assert docs.select(*columns).columns == ["keep_0", "keep_1"] and text == "keep_1"
+    columns, text = kept_columns(docs, ["doc_id"], "text")
+    assert [tuple(r) for r in docs.select(*columns).collect()] == [(1, b"a b"), (2, b"")] and text == "text"
+
+    texts = ["word  " * 50_000, None] * 10
+    batch = pa.table({"keep_0": pa.array(texts), "spans": pa.nulls(20, SPANS)}).to_batches()[0]
+    parts = list(substrings._without_spans(iter([batch]), "keep_0", digest=False))
+    assert len(parts) > 1 and [t for p in parts for t in p["keep_0"].to_pylist()] == texts
+    assert [n for p in parts for n in p["n_words"].to_pylist()] == [50_000, 0] * 10
