@@ -15,7 +15,8 @@ from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 #: Words that a Python worker learns before it forgets those it hasn't met since the last time.
 MOST_WORDS = 500_000
@@ -50,6 +51,12 @@ class WordEncoder:
         self.marked = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.marked[[i for token, i in self.tokenizer.get_vocab().items()
                      if (token.endswith(suffix) if suffix else token.startswith(SPACE))]] = True
+        # Byte-level vocabularies spell ASCII letters as they are, so such words can go to the model without being
+        # taken apart and spelled anew.
+        self.spelled = None
+        if not suffix and self.tokenizer.normalizer is None:
+            self.spelled = Tokenizer(self.tokenizer.model)
+            self.spelled.pre_tokenizer = CharDelimiterSplit(" ")
 
     def encode(self, text: bytes) -> bytes:
         words = text.split(b" ")
@@ -93,25 +100,41 @@ class WordEncoder:
                 if stem in earlier:
                     known[stem] = earlier[stem]
             if stem not in known:
-                letters[text] = stem
+                if self.spelled is None or text.isascii():
+                    letters[text] = stem
+                else:
+                    others.append(stem)
         if letters:
             self._learn_letters(letters)
-        for word, stem in closed:
-            known[word] = known[stem] + self._closing(word[len(stem):])
         if others:
             self._learn_others(others)
+        for word, stem in closed:
+            known[word] = known[stem] + self._closing(word[len(stem):])
 
     def _learn_letters(self, words: dict[str, bytes]) -> None:
         """Words of letters only: the tokenizer takes each as one piece, whose first or last token is marked as such."""
-        encoded = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
+        if self.spelled is None:
+            encoded = self._encode_fast(self.tokenizer, " " + " ".join(words))
+        else:
+            encoded = self._encode_fast(self.spelled, SPACE + f" {SPACE}".join(words))
+        if not self._learn_marked(encoded, list(words.values())):
+            self._learn_others(list(words.values()))
+
+    @staticmethod
+    def _encode_fast(tokenizer: Tokenizer, text: str) -> Encoding:
+        """Ids without their places in the text."""
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+
+    def _learn_marked(self, encoded: Encoding, words: list[bytes]) -> bool:
+        """Cut the ids of all words at the marked tokens, if there is one for each word."""
         ids = np.array(encoded.ids, np.uint32)
         edges = np.flatnonzero(self.marked[ids]) + self.marks_ends
         if len(edges) != len(words):  # a vocabulary without a token for some letter may lose the mark
-            self._learn_others(list(words.values()))
-            return
+            return False
         data = ids.tobytes()
         borders = (4 * (np.append(0, edges) if self.marks_ends else np.append(edges, len(ids)))).tolist()
-        self.known.update(zip(words.values(), map(data.__getitem__, map(slice, borders, borders[1:]))))
+        self.known.update(zip(words, map(data.__getitem__, map(slice, borders, borders[1:]))))
+        return True
 
     def _closing(self, marks: bytes) -> bytes:
         if marks not in self.closings:
@@ -130,7 +153,11 @@ class WordEncoder:
                 self.known[word] = self._whole(word[1:] if word.startswith(b" ") else b" " + word)
         if not plain:
             return
-        encoded = self.tokenizer.encode((b" " + b" ".join(plain)).decode(errors="replace"), add_special_tokens=False)
+        text = (b" " + b" ".join(plain)).decode(errors="replace")
+        # Where marks begin words, each has one, as a space stands nowhere else.
+        if not self.marks_ends and self._learn_marked(self._encode_fast(self.tokenizer, text), plain):
+            return
+        encoded = self.tokenizer.encode(text, add_special_tokens=False)
         data = array("I", encoded.ids).tobytes()
         at = [start for start, _ in encoded.offsets]
         end = len(at)
