@@ -37,11 +37,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = 204
     columns = ["id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         for batch in batches:
             rows, owner = [], []
-            for i, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py()) + end
+            for i, ids in enumerate(encode_all(text.as_py() for text in batch.column("text"))):
+                ids += end
                 for start in range(0, len(ids), 4 * length):
                     piece = ids[start:start + 4 * length]
                     owner.append(i)

@@ -203,7 +203,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int | None = 2, id_col
                 .sortWithinPartitions("id", "tie").select("id", "text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         first = next(batches, None)
         if first is None:
             return
@@ -211,8 +211,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int | None = 2, id_col
         def documents() -> Iterator[tuple[object, bytes]]:
             batch = first
             while batch is not None:
-                for name, text in zip(batch.column("id"), batch.column("text")):
-                    yield name.as_py(), encode(text.as_py()) + end
+                texts = (text.as_py() for text in batch.column("text"))
+                for name, ids in zip(batch.column("id"), encode_all(texts)):
+                    yield name.as_py(), ids + end
                 batch = next(batches, None)
 
         made = write_file(folder, documents(), first.schema.field("id").type)

@@ -1,8 +1,8 @@
 """Encoding texts with a public tokenizer, with each word encoded once.
 
 Byte-pair encoding is the slow part, and most words of a text were seen before. The tokenizers that
-this serves never join characters across a single space between words, so a text's ids are
-those of its words, one after another. Texts where white space meets a space are encoded
+this serves never join characters across a single space between words, nor across the start of a line, so a text's
+ids are those of its words, one after another. Texts where white space meets a space are encoded
 as a whole, as there the tokenizer looks at the run.
 """
 
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,13 +22,17 @@ from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 #: Words that a Python worker learns before it forgets those it hasn't met since the last time.
 MOST_WORDS = 500_000
+#: Bytes of text whose new words are learned together.
+LEARNED_BYTES = 512 << 10
 #: Whether what follows a space begins a word. Otherwise the space may be part of a longer run of white space. The first
-#: word of a text has a space of its own.
-BEGINS_WORD = re.compile(rb"[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]| (?![\x09-\x0D\x1C-\x20])").match
-#: Marks that often close a word. The tokenizers cut between a letter and these, so the word needn't be learned anew.
-CLOSING = b".,;:!?"
-#: How byte-level vocabularies write a space.
-SPACE = "\u0120"
+#: word of a text has a space of its own, the first of a later line has its line feed.
+BEGINS_WORD = re.compile(rb"\n?[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]| (?![\x09-\x0D\x1C-\x20])").match
+#: What often closes a word. The tokenizers cut between a letter and these, so the word needn't be learned anew.
+CLOSING = string.punctuation.encode() + b"\r\n"
+#: How byte-level vocabularies write a space and a line feed.
+SPACE, LINE_FEED = "\u0120", "\u010A"
+#: How they write the bytes from 0x80 on that have no visible character in Latin-1. All others are written as there.
+SPELLING = {byte: 0x122 + i for i, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
 
 
 def default_folder() -> str:
@@ -50,31 +56,64 @@ class WordEncoder:
         self.marks_ends = bool(suffix)
         self.marked = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.marked[[i for token, i in self.tokenizer.get_vocab().items()
-                     if (token.endswith(suffix) if suffix else token.startswith(SPACE))]] = True
-        # Byte-level vocabularies spell ASCII letters as they are, so such words can go to the model without being
-        # taken apart and spelled anew.
+                     if (token.endswith(suffix) if suffix else token.startswith(SPACE) or token == LINE_FEED)]] = True
+        # Where nothing changes the text before it is spelled in bytes, words of letters can go to the model without being
+        # taken apart.
         self.spelled = None
         if not suffix and self.tokenizer.normalizer is None:
             self.spelled = Tokenizer(self.tokenizer.model)
             self.spelled.pre_tokenizer = CharDelimiterSplit(" ")
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split(b" ")
-        words[0] = b" " + words[0]
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            if len(self.known) > self.most_words:
-                self.earlier, self.known = self.known, {}
-                ids = [None] * len(words)
-            missing = [i for i, found in enumerate(ids) if found is None]
-            new = {words[i] for i in missing}
-            if not all(map(BEGINS_WORD, new)):
-                return self._whole(text)
-            self._learn(new)
-            known = self.known
+        return self._encode_part([text])[0]
+
+    def encode_all(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each text; new words of neighbouring texts are learned together."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= LEARNED_BYTES:
+                yield from self._encode_part(part)
+                part, size = [], 0
+        yield from self._encode_part(part)
+
+    def _encode_part(self, texts: list[bytes]) -> list[bytes]:
+        if len(self.known) > self.most_words:
+            self.earlier, self.known, self.closings = self.known, {}, {}
+        out, waiting, new = [], [], set()
+        for text in texts:
+            words = self._words(text)
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                missing = [i for i, found in enumerate(ids) if found is None]
+                unknown = {words[i] for i in missing}
+                if all(map(BEGINS_WORD, unknown)):
+                    new |= unknown
+                    waiting.append((len(out), ids, words, missing))
+                    out.append(b"")
+                else:
+                    out.append(self._whole(text))
+            else:
+                out.append(b"".join(ids))
+        self._learn(new)
+        known = self.known
+        for place, ids, words, missing in waiting:
             for i in missing:
                 ids[i] = known[words[i]]
-        return b"".join(ids)
+            out[place] = b"".join(ids)
+        return out
+
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        """Cut at spaces and before line feeds; of line feeds in a row, before the last."""
+        if b"\n" in text:
+            words = (text.replace(b"\n", b" \n") + b" ").replace(b" \n ", b"\n ").split(b" ")
+            words.pop()
+        else:
+            words = text.split(b" ")
+        words[0] = b" " + words[0]
+        return words
 
     def _whole(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
@@ -82,17 +121,15 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Fill ``known`` for the given words, encoding as few as possible."""
-        known, earlier = self.known, self.earlier
-        letters: dict[str, bytes] = {}
+        known, earlier, closings = self.known, self.earlier, self.closings
+        letters: set[bytes] = set()
         others, closed = [], []
         for word in words:
             if word in earlier:
                 known[word] = earlier[word]
                 continue
             stem = word.rstrip(CLOSING)
-            text = stem.decode(errors="replace")
-            # Some capitals, such as that of a dotted i, become a letter and a mark when the tokenizer changes their case.
-            if not (text.isalpha() and (text.isascii() or text.lower().isalpha())):
+            if not (stem.isalpha() or self._has_only_letters(stem.removeprefix(b"\n"))):
                 others.append(word)
                 continue
             if len(stem) < len(word):
@@ -100,25 +137,38 @@ class WordEncoder:
                 if stem in earlier:
                     known[stem] = earlier[stem]
             if stem not in known:
-                if self.spelled is None or text.isascii():
-                    letters[text] = stem
-                else:
-                    others.append(stem)
+                letters.add(stem)
         if letters:
             self._learn_letters(letters)
         if others:
             self._learn_others(others)
         for word, stem in closed:
-            known[word] = known[stem] + self._closing(word[len(stem):])
+            marks = word[len(stem):]
+            if marks not in closings:
+                closings[marks] = self._whole(marks)
+            known[word] = known[stem] + closings[marks]
 
-    def _learn_letters(self, words: dict[str, bytes]) -> None:
+    def _has_only_letters(self, word: bytes) -> bool:
+        text = word.decode(errors="replace")
+        # Some capitals, such as that of a dotted i, become a letter and a mark when the tokenizer changes their case.
+        return text.isalpha() and (self.spelled is not None or text.lower().isalpha())
+
+    def _learn_letters(self, words: set[bytes]) -> None:
         """Words of letters only: the tokenizer takes each as one piece, whose first or last token is marked as such."""
+        ordered = sorted(words, key=bytes.isascii)
         if self.spelled is None:
-            encoded = self._encode_fast(self.tokenizer, " " + " ".join(words))
+            encoded = self._encode_fast(self.tokenizer, (b" " + b" ".join(ordered)).replace(b"\n", b"").decode())
         else:
-            encoded = self._encode_fast(self.spelled, SPACE + f" {SPACE}".join(words))
-        if not self._learn_marked(encoded, list(words.values())):
-            self._learn_others(list(words.values()))
+            text = (b" " + b" ".join(ordered)).decode("latin-1")
+            # ASCII words come last and are spelled as they are.
+            others = bisect_left(ordered, True, key=bytes.isascii)
+            spelled = sum(map(len, ordered[:others])) + others
+            text = text[:spelled].translate(SPELLING) + text[spelled:]
+            # A line feed is a piece of its own, and the word after it has no space.
+            text = text.replace(" ", f" {SPACE}").replace(f"{SPACE}\n", f"{LINE_FEED} ")
+            encoded = self._encode_fast(self.spelled, text[1:])
+        if not self._learn_marked(encoded, ordered):
+            self._learn_others(ordered)
 
     @staticmethod
     def _encode_fast(tokenizer: Tokenizer, text: str) -> Encoding:
@@ -136,11 +186,6 @@ class WordEncoder:
         self.known.update(zip(words, map(data.__getitem__, map(slice, borders, borders[1:]))))
         return True
 
-    def _closing(self, marks: bytes) -> bytes:
-        if marks not in self.closings:
-            self.closings[marks] = self._whole(marks)
-        return self.closings[marks]
-
     def _learn_others(self, words: list[bytes]) -> None:
         plain, begins, length = [], [], 0
         for word in words:
@@ -150,7 +195,7 @@ class WordEncoder:
                 begins.append(length)
                 length += len(text) + 1
             else:
-                self.known[word] = self._whole(word[1:] if word.startswith(b" ") else b" " + word)
+                self.known[word] = self._whole(word.removeprefix(b" ") if word[:1] in b" \n" else b" " + word)
         if not plain:
             return
         text = (b" " + b" ".join(plain)).decode(errors="replace")

@@ -45,6 +45,18 @@ def test_word_by_word_encoding_equals_whole_texts(name):
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_at_line_starts_are_learned_apart_and_for_many_texts_at_once(name, monkeypatch):
+    texts = [f"{a}er.\n{b}en###\n\n{a}é {b}ß\r\n{b}" for a in "abcdefgh" for b in "ABCDEFGH"] + ["", "\nab", "ab\n", "\n"]
+    encoder, whole, learned = WordEncoder(path(name)), Tokenizer.from_file(path(name)), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.append(words), learn(words)))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(t.encode() for t in texts)]
+    assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    # Pairs of words around a line feed would be far more.
+    assert len(learned) == 1 and len(learned[0]) < 64
+
+
 def test_blocks_keep_every_value():
     rng = np.random.default_rng(0)
     for n in (1, 127, 128, 129, 3000):
