@@ -22,6 +22,8 @@ from chargewise.llm.tokens import encoder
 
 #: Lengths are planned in units of so many tokens.
 GRID = 16
+#: Words that a Python worker remembers; few, as packing shares its workers with the steps before and after it.
+LEARNED_WORDS = 200_000
 #: Pieces that are ranked together, on average.
 RANKED_ROWS = 10_000
 
@@ -37,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = 204
     columns = ["id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all = encoder(tokenizer).encode_all
+        encode_all = encoder(tokenizer, LEARNED_WORDS).encode_all
         for batch in batches:
             rows, owner = [], []
             for i, ids in enumerate(encode_all(text.as_py() for text in batch.column("text"))):

@@ -214,6 +214,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per file and Python worker; what it has learned serves later tasks too."""
-    return WordEncoder(path)
+def encoder(path: str, most_words: int = MOST_WORDS) -> WordEncoder:
+    """One encoder per file and Python worker; what it has learned serves later tasks too.
+
+    It stays in the worker's memory while other steps run there: about 160 MB with the default, 80 MB with 200,000 words.
+    """
+    return WordEncoder(path, most_words)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from chargewise.llm import packing, token_files
 from chargewise.llm.cutting_stock import cutting_plan
-from chargewise.llm.tokens import WordEncoder, default_folder
+from chargewise.llm.tokens import MOST_WORDS, WordEncoder, default_folder, encoder
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, id string, length string"
@@ -57,6 +57,16 @@ def test_words_at_line_starts_are_learned_apart_and_for_many_texts_at_once(name,
     assert len(learned) == 1 and len(learned[0]) < 64
 
 
+def test_packing_remembers_fewer_words(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(packing, "encoder", lambda *a: (asked.append(a), encoder(*a))[1])
+    docs = spark.createDataFrame(made_up_rows()[:1], SCHEMA)
+    # Run the tasks' function here, where it can be watched.
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, cut, ddl: (list(cut(iter(df.toArrow().to_batches()))), df)[1])
+    packing.token_pieces(docs, path(FILES[1]), 1)
+    assert asked == [(path(FILES[1]), packing.LEARNED_WORDS)] and packing.LEARNED_WORDS < MOST_WORDS
+
+
 def test_blocks_keep_every_value():
     rng = np.random.default_rng(0)
     for n in (1, 127, 128, 129, 3000):
