@@ -2,8 +2,9 @@
 
 Byte-pair encoding is the slow part, and most words of a text were seen before. The tokenizers that
 this serves never join characters across a single space between words, nor across the start of a line, so a text's
-ids are those of its words, one after another. Texts where white space meets a space are encoded
-as a whole, as there the tokenizer looks at the run.
+ids are those of its words, one after another. Arrow numbers the words of many texts together, so that only distinct
+words are looked up and encoded. Where white space meets a space, some tokenizers look at the run; such texts are then
+encoded as a whole.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-#: Words that a Python worker learns before it forgets those it hasn't met since the last time.
+#: Words that a Python worker remembers before it forgets all but the most frequent.
 MOST_WORDS = 500_000
-#: Bytes of text whose new words are learned together.
-LEARNED_BYTES = 512 << 10
+#: Bytes of text whose words are numbered and learned together.
+LEARNED_BYTES = 8 << 20
+#: Words that the tokenizer gets at once; it needs about a kilobyte for each.
+WORDS_AT_ONCE = 20_000
 #: Whether what follows a space begins a word. Otherwise the space may be part of a longer run of white space. The first
 #: word of a text has a space of its own, the first of a later line has its line feed.
 BEGINS_WORD = re.compile(rb"\n?[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]| (?![\x09-\x0D\x1C-\x20])").match
@@ -33,6 +38,9 @@ CLOSING = string.punctuation.encode() + b"\r\n"
 SPACE, LINE_FEED = "\u0120", "\u010A"
 #: How they write the bytes from 0x80 on that have no visible character in Latin-1. All others are written as there.
 SPELLING = {byte: 0x122 + i for i, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
+#: White space as spaces, and capitals as small letters, too.
+SPACED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
+LOWERED = SPACED.lower()
 
 
 def default_folder() -> str:
@@ -47,9 +55,8 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
-        # A text's first word has no space before it; its key has.
+        # A text's first word has no space before it; its key has, if that makes a difference.
         self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
         self.closings: dict[bytes, bytes] = {}
         # Tokens that end a word, or, where the tokenizer has no such mark, those that begin with its space.
         suffix = self.tokenizer.model.end_of_word_suffix
@@ -57,10 +64,15 @@ class WordEncoder:
         self.marked = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.marked[[i for token, i in self.tokenizer.get_vocab().items()
                      if (token.endswith(suffix) if suffix else token.startswith(SPACE) or token == LINE_FEED)]] = True
-        # Where nothing changes the text before it is spelled in bytes, words of letters can go to the model without being
-        # taken apart.
+        # Words of letters can go to the model without being taken apart, where nothing changes the text before it is spelled
+        # in bytes, or, if they are ASCII, where all that changes is their case.
+        normalizer = self.tokenizer.normalizer
+        self.changes_text = normalizer is not None
+        self.lowers = (self.marks_ends and self.changes_text
+                       and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase)
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.spelled = None
-        if not suffix and self.tokenizer.normalizer is None:
+        if self.lowers or not (self.marks_ends or self.changes_text):
             self.spelled = Tokenizer(self.tokenizer.model)
             self.spelled.pre_tokenizer = CharDelimiterSplit(" ")
 
@@ -79,41 +91,61 @@ class WordEncoder:
         yield from self._encode_part(part)
 
     def _encode_part(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > self.most_words:
-            self.earlier, self.known, self.closings = self.known, {}, {}
-        out, waiting, new = [], [], set()
-        for text in texts:
-            words = self._words(text)
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                missing = [i for i, found in enumerate(ids) if found is None]
-                unknown = {words[i] for i in missing}
-                if all(map(BEGINS_WORD, unknown)):
-                    new |= unknown
-                    waiting.append((len(out), ids, words, missing))
-                    out.append(b"")
-                else:
-                    out.append(self._whole(text))
-            else:
-                out.append(b"".join(ids))
-        self._learn(new)
-        known = self.known
-        for place, ids, words, missing in waiting:
+        if not texts:
+            return []
+        words = pc.split_pattern(pa.array(map(self._spaced, texts), pa.large_binary()), " ")
+        bounds = words.offsets.to_numpy()
+        numbered = words.flatten().dictionary_encode()
+        numbers, distinct = numbered.indices.to_numpy(), numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if not self.marks_ends:
+            numbers = numbers.copy()
+            firsts = [b" " + distinct[i] for i in numbers[bounds[:-1]]]
+            added = {word: len(distinct) + i for i, word in enumerate(dict.fromkeys(firsts))}
+            numbers[bounds[:-1]] = [added[word] for word in firsts]
+            distinct += added
+        times = np.bincount(numbers, minlength=len(distinct))
+
+        ids = list(map(self.known.get, distinct))
+        for i in np.flatnonzero(times == 0):  # words that only begin texts
+            ids[i] = b""
+        missing = [i for i, found in enumerate(ids) if found is None]
+        odd = [] if self.marks_ends else [i for i in missing if not BEGINS_WORD(distinct[i])]
+        for i in odd:
+            ids[i] = b""
+        new = {distinct[i] for i in missing if ids[i] is None}
+        if new:
+            self._learn(new)
             for i in missing:
-                ids[i] = known[words[i]]
-            out[place] = b"".join(ids)
+                if ids[i] is None:
+                    ids[i] = self.known[distinct[i]]
+
+        joined = pa.array(ids, pa.large_binary()).take(pa.array(numbers))
+        _, offsets, data = joined.buffers()
+        borders = np.frombuffer(offsets, np.int64)[bounds].tolist()
+        data = memoryview(data or b"")
+        out = [bytes(data[start:end]) for start, end in zip(borders, borders[1:])]
+        if odd:
+            is_odd = np.zeros(len(distinct), bool)
+            is_odd[odd] = True
+            for i in np.unique(np.searchsorted(bounds, np.flatnonzero(is_odd[numbers]), "right") - 1):
+                out[i] = self._whole(texts[i])
+        if len(self.known) > self.most_words:
+            times[odd] = 0
+            kept = np.argsort(-times, kind="stable")[:min(self.most_words // 2, np.count_nonzero(times))].tolist()
+            self.known, self.closings = {distinct[i]: ids[i] for i in kept}, {}
         return out
 
-    @staticmethod
-    def _words(text: bytes) -> list[bytes]:
-        """Cut at spaces and before line feeds; of line feeds in a row, before the last."""
-        if b"\n" in text:
-            words = (text.replace(b"\n", b" \n") + b" ").replace(b" \n ", b"\n ").split(b" ")
-            words.pop()
-        else:
-            words = text.split(b" ")
-        words[0] = b" " + words[0]
-        return words
+    def _spaced(self, text: bytes) -> bytes:
+        """The text with a space wherever it can be cut."""
+        if self.marks_ends:  # white space parts words and has no tokens
+            if self.lowers and b"\xCC" not in text and b"\xCD" not in text:  # no accents that join the letter before them
+                lowered = text.translate(LOWERED)
+                if not any(token in lowered for token in self.special):
+                    return lowered
+            return text.translate(SPACED)
+        if b"\n" in text:  # before line feeds; of line feeds in a row, before the last
+            return (text.replace(b"\n", b" \n") + b" ").replace(b" \n ", b"\n ")[:-1]
+        return text
 
     def _whole(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
@@ -121,21 +153,16 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Fill ``known`` for the given words, encoding as few as possible."""
-        known, earlier, closings = self.known, self.earlier, self.closings
+        known, closings = self.known, self.closings
         letters: set[bytes] = set()
         others, closed = [], []
         for word in words:
-            if word in earlier:
-                known[word] = earlier[word]
-                continue
             stem = word.rstrip(CLOSING)
             if not (stem.isalpha() or self._has_only_letters(stem.removeprefix(b"\n"))):
                 others.append(word)
                 continue
             if len(stem) < len(word):
                 closed.append((word, stem))
-                if stem in earlier:
-                    known[stem] = earlier[stem]
             if stem not in known:
                 letters.add(stem)
         if letters:
@@ -151,24 +178,32 @@ class WordEncoder:
     def _has_only_letters(self, word: bytes) -> bool:
         text = word.decode(errors="replace")
         # Some capitals, such as that of a dotted i, become a letter and a mark when the tokenizer changes their case.
-        return text.isalpha() and (self.spelled is not None or text.lower().isalpha())
+        return text.isalpha() and (not self.changes_text or text.lower().isalpha())
 
     def _learn_letters(self, words: set[bytes]) -> None:
         """Words of letters only: the tokenizer takes each as one piece, whose first or last token is marked as such."""
         ordered = sorted(words, key=bytes.isascii)
+        # ASCII words come last and are spelled as they are.
+        others = bisect_left(ordered, True, key=bytes.isascii)
+        for group, is_ascii in ((ordered[:others], False), (ordered[others:], True)):
+            for start in range(0, len(group), WORDS_AT_ONCE):
+                part = group[start:start + WORDS_AT_ONCE]
+                if not self._learn_marked(self._encode_letters(b" ".join(part), is_ascii), part):
+                    self._learn_others(part)
+
+    def _encode_letters(self, text: bytes, is_ascii: bool) -> Encoding:
+        if self.marks_ends:
+            if self.lowers and is_ascii:
+                return self._encode_fast(self.spelled, text.lower().decode())
+            return self._encode_fast(self.tokenizer, text.decode())
         if self.spelled is None:
-            encoded = self._encode_fast(self.tokenizer, (b" " + b" ".join(ordered)).replace(b"\n", b"").decode())
-        else:
-            text = (b" " + b" ".join(ordered)).decode("latin-1")
-            # ASCII words come last and are spelled as they are.
-            others = bisect_left(ordered, True, key=bytes.isascii)
-            spelled = sum(map(len, ordered[:others])) + others
-            text = text[:spelled].translate(SPELLING) + text[spelled:]
-            # A line feed is a piece of its own, and the word after it has no space.
-            text = text.replace(" ", f" {SPACE}").replace(f"{SPACE}\n", f"{LINE_FEED} ")
-            encoded = self._encode_fast(self.spelled, text[1:])
-        if not self._learn_marked(encoded, ordered):
-            self._learn_others(ordered)
+            return self._encode_fast(self.tokenizer, " " + text.replace(b"\n", b"").decode())
+        spelled = text.decode("latin-1")
+        if not is_ascii:
+            spelled = spelled.translate(SPELLING)
+        # A line feed is a piece of its own, and the word after it has no space.
+        spelled = f" {spelled}".replace(" ", f" {SPACE}").replace(f"{SPACE}\n", f"{LINE_FEED} ")
+        return self._encode_fast(self.spelled, spelled[1:])
 
     @staticmethod
     def _encode_fast(tokenizer: Tokenizer, text: str) -> Encoding:

@@ -57,6 +57,25 @@ def test_words_at_line_starts_are_learned_apart_and_for_many_texts_at_once(name,
     assert len(learned) == 1 and len(learned[0]) < 64
 
 
+def test_words_are_learned_once_whatever_their_case_and_the_space_around_them(monkeypatch):
+    # Made-up texts. The last ones hold capitals that can't be changed before the tokenizer has seen them.
+    texts = ["The  cat\n\nsat", "the Cat\tSAT ", "\r\n CAT", "cat " * 200_000, "H\u0331 h\u0331", "<|ENDOFTEXT|> <|endoftext|>"]
+    encoder, whole, learned = WordEncoder(path(FILES[1])), Tokenizer.from_file(path(FILES[1])), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.append(words), learn(words)))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(t.encode() for t in texts[:4])]
+    found += [np.frombuffer(encoder.encode(t.encode()), "<u4").tolist() for t in texts[4:]]
+    assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert learned[0] == {b"", b"the", b"cat", b"sat"}
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_only_frequent_words_are_remembered(name):
+    encoder = WordEncoder(path(name), most_words=20)
+    encoder.encode(" ".join(f"{a}{b} often" for a in "abcdefgh" for b in "abcdefgh").encode())
+    assert len(encoder.known) == 10 and b"often" in encoder.known
+
+
 def test_packing_remembers_fewer_words(spark, monkeypatch):
     asked = []
     monkeypatch.setattr(packing, "encoder", lambda *a: (asked.append(a), encoder(*a))[1])
