@@ -26,9 +26,9 @@ from tokenizers.pre_tokenizers import CharDelimiterSplit
 #: Words that a Python worker remembers before it forgets all but the most frequent.
 MOST_WORDS = 500_000
 #: Bytes of text whose words are numbered and learned together.
-LEARNED_BYTES = 8 << 20
+LEARNED_BYTES = 2 << 20
 #: Words that the tokenizer gets at once; it needs about a kilobyte for each.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 4_000
 #: Whether what follows a space begins a word. Otherwise the space may be part of a longer run of white space. The first
 #: word of a text has a space of its own, the first of a later line has its line feed.
 BEGINS_WORD = re.compile(rb"\n?[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]| (?![\x09-\x0D\x1C-\x20])").match
@@ -252,6 +252,6 @@ class WordEncoder:
 def encoder(path: str, most_words: int = MOST_WORDS) -> WordEncoder:
     """One encoder per file and Python worker; what it has learned serves later tasks too.
 
-    It stays in the worker's memory while other steps run there: about 160 MB with the default, 80 MB with 200,000 words.
+    It stays in the worker's memory while other steps run there: about 150 MB with the default, 100 MB with 200,000 words.
     """
     return WordEncoder(path, most_words)
